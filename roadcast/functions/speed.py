@@ -27,6 +27,22 @@ def speed_values(texts: Column) -> Column:
     return F.transform(texts.try_cast("array<double>"), finite_or_null)
 
 
+# A cell holding any letter ('NaN', 'err', 'Infinity', '1e5') is not a decimal number.
+_LETTER_CELL = r"[^,]*[A-Za-z][^,]*"
+
+
+def speed_values_from_text(values_text: Column) -> Column:
+    """Parse a comma-separated run of cells into an array of doubles in one pass.
+
+    Cells holding a letter are blanked by one regular expression over the whole text,
+    and the split cells are cast as one array, which keeps the work in generated code
+    instead of a per-element lambda.  Equal to ``speed_values`` except that exponent
+    notation (``1e5``) is read as missing, not as a number.
+    """
+    cleaned = F.regexp_replace(values_text, _LETTER_CELL, "")
+    return F.split(cleaned, ",", -1).try_cast("array<double>")
+
+
 def count_present(values: Column) -> Column:
     """Number of non-NULL elements of an array."""
     return F.size(F.array_compact(values))

@@ -31,8 +31,8 @@ def classify_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS) -> DataFrame
         "period", "line",
         F.coalesce(F.size("_parts") - 1, F.lit(0)).alias("_tabs"),
         F.split(F.get("_parts", 0), ",", -1).alias("_ids"),
-        F.split(F.get("_parts", 1), ",", -1).alias("_texts"),
-    )
+        F.get("_parts", 1).alias("_body"),
+    ).withColumn("_texts", F.split("_body", ",", -1))
     ids_ok = (F.size("_ids") == 2) & (F.get("_ids", 0) != "") & (F.get("_ids", 1) != "")
     n_values = F.size("_texts")
     expected = cal.expected_values(F.col("period"), periods)
@@ -48,6 +48,7 @@ def classify_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS) -> DataFrame
         F.get("_ids", 0).alias("start_id"),
         F.get("_ids", 1).alias("end_id"),
         F.col("_texts").alias("texts"),
+        F.col("_body").alias("body"),
     )
 
 
@@ -63,7 +64,7 @@ def parse_speed_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS, keep_text
         "period",
         sp.segment_id(F.col("start_id"), F.col("end_id")).alias("segment_id"),
         "start_id", "end_id",
-        sp.speed_values(F.col("texts")).alias("speeds"),
+        sp.speed_values_from_text(F.col("body")).alias("speeds"),
     ]
     if keep_text:
         cols.append("texts")

@@ -12,8 +12,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer tasks than cores.
+
+    Export lines are tens of kilobytes of text each and costly to parse, so a file
+    that arrives as one split would otherwise be parsed by one task.  A large input
+    already has many splits and is left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def speed_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "speed_exports")
+    return spread(read_table(spark, tables_dir, "speed_exports"))
 
 
 def segment_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
