@@ -40,31 +40,39 @@ def forecast_errors(df: DataFrame, keys, score_from: str, score_until: str, miss
     )
 
 
-def error_histogram(errors: DataFrame, value: str = "root_sse", bins: int = 20, by=()) -> DataFrame:
-    """Equal-width histogram of non-NULL values, per group of ``by`` columns.
+def error_histogram(errors: DataFrame, value: str = "root_sse", bins: int = 20, by=(), per=()) -> DataFrame:
+    """Equal-width histogram of non-NULL values: one range per ``by`` group, counts per
+    ``by + per`` group.
 
     Bin ``k`` (1..bins) covers ``[lo + (k-1)w, lo + kw)`` with ``w = (hi - lo)/bins``;
     the last bin also holds ``hi``.  Equal ``lo`` and ``hi`` widen to ``lo - 0.5 ..
-    hi + 0.5``.  All bins are returned, empty ones with ``n = 0``; a group without
-    values has no rows.  The range is one small aggregate per group, joined back.
+    hi + 0.5``.  All bins of every group holding a value are returned, empty ones with
+    ``n = 0``; without values there are no rows.
     """
-    by = list(by)
-    vals = errors.filter(F.col(value).isNotNull()).select(*by, F.col(value).alias("_v"))
-    rng = vals.groupBy(*by).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    by, per = list(by), list(per)
+    vals = errors.filter(F.col(value).isNotNull()).select(*by, *per, F.col(value).alias("_v"))
+    if not by:
+        vals = vals.withColumn("_all", F.lit(0))
+    keys = by or ["_all"]
+    rng = vals.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     same = F.col("_lo") == F.col("_hi")
     rng = rng.select(
-        *by,
+        *keys,
         F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("lo"),
         F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    # One row per group: small by construction.
-    binned = vals.join(F.broadcast(rng), by) if by else vals.crossJoin(F.broadcast(rng))
+    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins).drop("hi")
+    # The range table has one row per group (a handful): attaching it is a broadcast of
+    # a few scalars, not a pairing of rows.
+    binned = vals.join(F.broadcast(rng), keys)
     k = F.least(F.floor((F.col("_v") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)).cast("int")
-    counts = binned.groupBy(*by, k.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    spine = rng.select(*by, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    out = spine.join(counts, by + ["bin"], "left")
+    counts = binned.groupBy(*keys, *per, k.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    groups = vals.groupBy(*keys, *per).agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+    spine = groups.join(F.broadcast(rng), keys).select(
+        *keys, *per, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
+    )
+    out = spine.join(counts, keys + per + ["bin"], "left")
     return out.select(
-        *by, "bin",
+        *by, *per, "bin",
         (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_lo"),
         (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_hi"),
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
