@@ -70,24 +70,62 @@ def weather_report_rejects(reports: DataFrame, year: str = "2019") -> DataFrame:
     return long.filter(bad).select("station", "obs_time", "field", "raw")
 
 
-def _intensity(token: str, level: str) -> list:
+_MEASURE_SOURCES = {"temp": "temp", "precipitation": "precip", "visibility": "visibility",
+                    "wind_gust": "wind_gust", "wind_speed": "wind_speed"}
+_FLAGS = ("mist", "fog", "haze", "freezing")
+_INTENSITIES = (("RA", "rain"), ("SN", "snow"))
+
+
+def hourly_partials(clean: DataFrame) -> DataFrame:
+    """Mergeable per-(station, hour) state of a set of cleaned reports.
+
+    Sums and counts of each measure, the maximum of each flag, and for rain and snow the
+    largest per-report level, the earliest time of a report holding the token with no
+    sign and the latest time of one holding both '-' and '+'.  Partials of disjoint
+    report sets merge with ``merge_hourly_partials``; ``finish_hourly`` turns them into
+    hourly rows.  Every piece is algebraic, so the groupBy combines map-side.
+    """
     code = F.coalesce(F.col("present_weather"), F.lit(""))
-    has = code.contains(token)
     minus, plus = code.contains("-"), code.contains("+")
-    return [
-        F.min(F.when(has & ~minus & ~plus, F.col("obs_time"))).alias(f"_{level}_plain_first"),
-        F.max(F.when(has & minus & plus, F.col("obs_time"))).alias(f"_{level}_mixed_last"),
-        F.max(F.col(level)).alias(f"_{level}_max"),
-    ]
-
-
-def _intensity_result(level: str):
-    plain_first, mixed_last = F.col(f"_{level}_plain_first"), F.col(f"_{level}_mixed_last")
-    return (
-        F.when(plain_first < mixed_last, F.lit(3))
-        .otherwise(F.coalesce(F.col(f"_{level}_max"), F.lit(0)))
-        .cast("int")
-        .alias(level)
+    aggs = []
+    for m, src in _MEASURE_SOURCES.items():
+        aggs += [F.sum(src).alias(f"{m}_sum"), F.count(src).alias(f"{m}_n")]
+    for token, level in _INTENSITIES:
+        has = code.contains(token)
+        aggs += [
+            F.min(F.when(has & ~minus & ~plus, F.col("obs_time"))).alias(f"{level}_plain_first"),
+            F.max(F.when(has & minus & plus, F.col("obs_time"))).alias(f"{level}_mixed_last"),
+            F.max(level).alias(f"{level}_max"),
+        ]
+    aggs += [F.max(f).alias(f) for f in _FLAGS]
+    return clean.groupBy("station", "hour").agg(*aggs)
+
+
+def merge_hourly_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial rows of the same station and hour."""
+    aggs = []
+    for m in _MEASURE_SOURCES:
+        aggs += [F.sum(f"{m}_sum").alias(f"{m}_sum"), F.sum(f"{m}_n").alias(f"{m}_n")]
+    for _, level in _INTENSITIES:
+        aggs += [
+            F.min(f"{level}_plain_first").alias(f"{level}_plain_first"),
+            F.max(f"{level}_mixed_last").alias(f"{level}_mixed_last"),
+            F.max(f"{level}_max").alias(f"{level}_max"),
+        ]
+    aggs += [F.max(f).alias(f) for f in _FLAGS]
+    return partials.groupBy("station", "hour").agg(*aggs)
+
+
+def finish_hourly(partials: DataFrame) -> DataFrame:
+    """Hourly rows from merged partials: rounded means, levels and flags."""
+    def level(name):
+        first, last = F.col(f"{name}_plain_first"), F.col(f"{name}_mixed_last")
+        return F.when(first < last, F.lit(3)).otherwise(F.coalesce(F.col(f"{name}_max"), F.lit(0))).cast("int").alias(name)
+    return partials.select(
+        "station", F.col("hour").alias("ds"),
+        *[F.round(F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_n")), 2).alias(m) for m in HOURLY_WEATHER_MEASURES],
+        level("rain"), level("snow"),
+        *[F.col(f).cast("int").alias(f) for f in _FLAGS],
     )
 
 
@@ -99,21 +137,7 @@ def hourly_weather(reports: DataFrame, year: str = "2019") -> DataFrame:
     the maximum.  Rain (and snow) is 3 when a report with neither sign precedes one
     holding both '-' and '+', otherwise the largest per-report level.
     """
-    clean = clean_weather_reports(reports, year, keep_code=True)
-    sources = {"temp": "temp", "precipitation": "precip", "visibility": "visibility",
-               "wind_gust": "wind_gust", "wind_speed": "wind_speed"}
-    agg = clean.groupBy("station", "hour").agg(
-        *[F.round(F.avg(sources[m]), 2).alias(m) for m in HOURLY_WEATHER_MEASURES],
-        *_intensity("RA", "rain"),
-        *_intensity("SN", "snow"),
-        *[F.max(f).alias(f) for f in ("mist", "fog", "haze", "freezing")],
-    )
-    return agg.select(
-        "station", F.col("hour").alias("ds"),
-        *HOURLY_WEATHER_MEASURES,
-        _intensity_result("rain"), _intensity_result("snow"),
-        *[F.col(f).cast("int").alias(f) for f in ("mist", "fog", "haze", "freezing")],
-    )
+    return finish_hourly(hourly_partials(clean_weather_reports(reports, year, keep_code=True)))
 
 
 def forward_fill(hourly: DataFrame, columns=tuple(HOURLY_WEATHER_MEASURES), key: str = "station",
