@@ -116,6 +116,16 @@ def merge_hourly_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy("station", "hour").agg(*aggs)
 
 
+def _round_half_up(mean):
+    """Two decimals, half-up, of a mean of readings with few decimals.
+
+    The mean goes through a decimal with ten places first, so a binary value just
+    below a tie (5.8149999... for the mean of 5.81 and 5.82) rounds like the exact
+    decimal mean it stands for (5.82).
+    """
+    return F.round(mean.cast("decimal(38,10)"), 2).cast("double")
+
+
 def finish_hourly(partials: DataFrame) -> DataFrame:
     """Hourly rows from merged partials: rounded means, levels and flags."""
     def level(name):
@@ -123,7 +133,7 @@ def finish_hourly(partials: DataFrame) -> DataFrame:
         return F.when(first < last, F.lit(3)).otherwise(F.coalesce(F.col(f"{name}_max"), F.lit(0))).cast("int").alias(name)
     return partials.select(
         "station", F.col("hour").alias("ds"),
-        *[F.round(F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_n")), 2).alias(m) for m in HOURLY_WEATHER_MEASURES],
+        *[_round_half_up(F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_n"))).alias(m) for m in HOURLY_WEATHER_MEASURES],
         level("rain"), level("snow"),
         *[F.col(f).cast("int").alias(f) for f in _FLAGS],
     )
