@@ -4,21 +4,20 @@
 ``seasonal_fit.fit_series`` on each group with ``applyInPandas``; a group is one
 series' training days, so its size is bounded by the training window whatever the
 panel size.  The result is a table of model rows.  ``predict``, ``forecast_intervals``
-and ``forecast_components`` join model rows to dated frames and evaluate the model with
-built-in array functions, so forecasting any dates never refits and never leaves the JVM.
+and ``forecast_components`` cogroup dated frames with stored model rows and evaluate
+each series with vectorised NumPy, so forecasting any dates never refits.  (The same
+evaluation as column expressions unrolls into generated code too large for the JIT
+compiler and ran an order of magnitude slower.)
 """
 
 from __future__ import annotations
 
-import math
-from statistics import NormalDist
-
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadcast.operators import seasonal_fit
-from roadcast.operators.seasonal_fit import MODEL_FIELDS, SETTING_FIELDS, WEEK, YEAR
+from roadcast.operators.seasonal_fit import MODEL_FIELDS, SETTING_FIELDS
 
 # The fit runs in Python workers that may not have this package on their path.
 cloudpickle.register_pickle_by_value(seasonal_fit)
@@ -50,73 +49,51 @@ def fit_models(train: DataFrame, keys, regressors_by_variant: dict, **options) -
 
     ``train`` holds the keys, ``variant``, the three settings, ``ds``, ``y`` and the
     regressor columns; rows must already be the ones to fit on (no NULL ``y`` or
-    regressor).  Only the needed columns reach Python.  A group with fewer than two
+    regressor).  Only the needed columns reach Python, hash-partitioned by series into
+    ``spark.sql.shuffle.partitions`` tasks.  A group with fewer than two
     rows yields a row with ``status = 'too_few_rows'`` and NULL coefficients.
     """
     keys = list(keys)
     regs = sorted({r for names in regressors_by_variant.values() for r in names})
     cols = keys + ["variant"] + SETTING_FIELDS + ["ds", "y"] + regs
-    data = train.select(*cols)
+    spark = train.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # Fits are CPU-heavy but their input is small: a fixed partition count keeps
+    # adaptive execution from coalescing all series into a few tasks.
+    data = train.select(*cols).repartition(parts, *keys, "variant")
     fn = seasonal_fit.fit_group(keys, {k: list(v) for k, v in regressors_by_variant.items()}, options)
     return data.groupBy(*keys, "variant").applyInPandas(fn, model_schema(keys))
 
 
-def _sum(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
-
-
-def _seasonal(beta: Column, day: Column, period: float) -> Column:
-    """sum_i beta[i] * (sin or cos)(2 pi (i div 2 + 1) day / period), interleaved."""
-    def term(b, i):
-        angle = F.lit(2.0 * math.pi / period) * (F.floor(i / 2) + 1) * day
-        return b * F.when(i % 2 == 0, F.sin(angle)).otherwise(F.cos(angle))
-    return _sum(F.transform(beta, term))
-
-
-def model_terms(regressors) -> dict:
-    """Column expressions of the scaled model terms, for a frame joined to model rows.
+def _evaluate(models: DataFrame, frame: DataFrame, keys, regressors, output: str, width: float = 0.95) -> DataFrame:
+    """Frame rows with forecast columns, from the model rows of their series and variant.
 
-    Keys: ``t``, ``trend`` (scaled), ``weekly``, ``yearly``, one per regressor effect,
-    ``effects`` (their sum, NULL if a used regressor is NULL), ``mul`` and ``add``.
+    Frame and models are cogrouped by ``keys + variant`` and each group is evaluated
+    with NumPy using the same feature code as the fit, so stored models forecast
+    exactly as fitted.  A group is one series' dates, bounded by the calendar.
     """
-    t = F.datediff(F.col("ds"), F.col("t0")) / F.col("t_span")
-    hinge = F.zip_with("changepoints", "delta", lambda c, d: d * F.greatest(t - c, F.lit(0.0)))
-    trend = F.col("m") + F.col("k") * t + _sum(hinge)
-    day = F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).cast("double")
-    weekly = _seasonal(F.col("beta_weekly"), day, WEEK)
-    yearly = _seasonal(F.col("beta_yearly"), day, YEAR)
-    used = F.size("beta_reg") > 0
-    effects = {}
-    for i, r in enumerate(regressors):
-        e = F.get("beta_reg", i) * (F.col(r).cast("double") - F.get("reg_mean", i)) / F.get("reg_scale", i)
-        effects[r] = F.when(used, e)
-    total = F.when(used, sum(effects[r] for r in regressors)).otherwise(F.lit(0.0)) if regressors else F.lit(0.0)
-    season = weekly + yearly
-    s_mul = F.col("seasonality_mode") == "multiplicative"
-    r_mul = F.col("regressor_mode") == "multiplicative"
-    zero = F.lit(0.0)
-    mul = F.when(s_mul, season).otherwise(zero) + F.when(r_mul, total).otherwise(zero)
-    add = F.when(~s_mul, season).otherwise(zero) + F.when(~r_mul, total).otherwise(zero)
-    return {"t": t, "trend": trend, "weekly": weekly, "yearly": yearly, "effects": total,
-            "mul": mul, "add": add, **{f"effect_{r}": e for r, e in effects.items()}}
-
-
-def _joined(models: DataFrame, frame: DataFrame, keys) -> DataFrame:
-    return frame.join(models, list(keys) + ["variant"], "left")
-
-
-def _yhat(terms: dict) -> Column:
-    ok = F.col("status") == "ok"
-    return F.when(ok, F.col("y_scale") * (terms["trend"] * (1 + terms["mul"]) + terms["add"]))
+    keys = list(keys) + ["variant"]
+    regressors = list(regressors)
+    frame_cols = frame.columns
+    fields = {f.name: f.dataType.simpleString() for f in frame.schema.fields}
+    if output == "components":
+        extra = [("trend", "double"), ("weekly", "double"), ("yearly", "double")]
+        extra += [(r, "double") for r in regressors] + [("yhat", "double")]
+        base = [(c, fields[c]) for c in frame_cols if c not in regressors]
+    else:
+        extra = [("yhat", "double")] + ([("yhat_lower", "double"), ("yhat_upper", "double")] if output == "intervals" else [])
+        base = [(c, fields[c]) for c in frame_cols]
+    schema = ", ".join(f"`{c}` {t}" for c, t in base + extra)
+    fn = seasonal_fit.evaluate_group(keys, regressors, frame_cols, output, width)
+    model_cols = [c for c in models.columns if c not in ("growth",)]
+    return frame.groupBy(*keys).cogroup(models.select(*model_cols).groupBy(*keys)).applyInPandas(fn, schema)
 
 
 def predict(models: DataFrame, frame: DataFrame, keys, regressors=()) -> DataFrame:
     """Every frame row (keys, variant, ds, the regressor columns and any others) with
     ``yhat``.  ``yhat`` is NULL without a fitted model or with a NULL regressor the
     model uses."""
-    keys = list(keys)
-    terms = model_terms(list(regressors))
-    return _joined(models, frame, keys).select(*frame.columns, _yhat(terms).alias("yhat"))
+    return _evaluate(models, frame, keys, regressors, "predict")
 
 
 def forecast_intervals(models: DataFrame, frame: DataFrame, keys, regressors=(), width: float = 0.95) -> DataFrame:
@@ -128,19 +105,7 @@ def forecast_intervals(models: DataFrame, frame: DataFrame, keys, regressors=(),
     ``v = 2 S lam^2 h^3 / 3`` at ``h`` time units past the training end.  Within the
     training period ``v = 0`` and the half-width is constant.
     """
-    keys = list(keys)
-    terms = model_terms(list(regressors))
-    z = NormalDist().inv_cdf(0.5 + width / 2.0)
-    n_cp = F.size("changepoints").cast("double")
-    lam = F.when(n_cp > 0, _sum(F.transform("delta", F.abs)) / n_cp).otherwise(F.lit(0.0))
-    h = F.greatest(terms["t"] - 1, F.lit(0.0))
-    v = 2.0 * n_cp * lam * lam * F.pow(h, 3) / 3.0
-    half = F.lit(z) * F.col("y_scale") * F.sqrt(F.pow("sigma", 2) + F.pow(1 + terms["mul"], 2) * v)
-    yhat = _yhat(terms)
-    half = F.when(yhat.isNotNull(), half)
-    return _joined(models, frame, keys).select(
-        *frame.columns, yhat.alias("yhat"), (yhat - half).alias("yhat_lower"), (yhat + half).alias("yhat_upper")
-    )
+    return _evaluate(models, frame, keys, regressors, "intervals", width)
 
 
 def forecast_components(models: DataFrame, frame: DataFrame, keys, regressors=()) -> DataFrame:
@@ -150,21 +115,4 @@ def forecast_components(models: DataFrame, frame: DataFrame, keys, regressors=()
     trend, one in additive mode is in speed units, so
     ``yhat = trend * (1 + sum of multiplicative terms) + sum of additive terms``.
     """
-    keys = list(keys)
-    regressors = list(regressors)
-    terms = model_terms(regressors)
-    ok = F.col("status") == "ok"
-    scale = F.col("y_scale")
-
-    def unit(term: Column, mode_col: str) -> Column:
-        return F.when(ok, F.when(F.col(mode_col) == "multiplicative", term).otherwise(scale * term))
-
-    cols = [
-        *[c for c in frame.columns if c not in regressors],
-        F.when(ok, scale * terms["trend"]).alias("trend"),
-        unit(terms["weekly"], "seasonality_mode").alias("weekly"),
-        unit(terms["yearly"], "seasonality_mode").alias("yearly"),
-        *[unit(terms[f"effect_{r}"], "regressor_mode").alias(r) for r in regressors],
-        _yhat(terms).alias("yhat"),
-    ]
-    return _joined(models, frame, keys).select(*cols)
+    return _evaluate(models, frame, keys, regressors, "components")

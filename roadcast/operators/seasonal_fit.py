@@ -239,3 +239,106 @@ def fit_group(keys: list, regressors_by_variant: dict, options: dict):
         return pd.DataFrame([row])
 
     return run
+
+
+def evaluate_model(model, days: np.ndarray, regs: np.ndarray, width: float = 0.95) -> dict:
+    """Terms of a stored model at the given days (days since 1970-01-01).
+
+    ``model`` is a model row (mapping); ``regs`` is n x R in the model's regressor order
+    (NaN where missing, which makes ``yhat`` missing).  Returns arrays ``trend`` (speed
+    units), ``weekly``, ``yearly``, ``effects`` (n x R), ``mul``, ``add`` (scaled),
+    ``yhat`` and the interval half-width ``half``.
+    """
+    n = len(days)
+    if model is None or model["status"] != "ok":
+        nan = np.full(n, np.nan)
+        return {"trend": nan, "weekly": nan, "yearly": nan, "effects": np.full((n, regs.shape[1]), np.nan),
+                "mul": nan, "add": nan, "yhat": nan, "half": nan}
+    days = days.astype(float)
+    d0 = float((pd.Timestamp(model["t0"]) - EPOCH).days)
+    t = (days - d0) / model["t_span"]
+    cps = np.asarray(model["changepoints"], float)
+    delta = np.asarray(model["delta"], float)
+    trend = model["m"] + model["k"] * t + np.maximum(t[:, None] - cps[None, :], 0.0) @ delta
+    bw = np.asarray(model["beta_weekly"], float)
+    by = np.asarray(model["beta_yearly"], float)
+    weekly = fourier(days, WEEK, len(bw) // 2) @ bw
+    yearly = fourier(days, YEAR, len(by) // 2) @ by
+    br = np.asarray(model["beta_reg"] if model["beta_reg"] is not None else [], float)
+    if len(br):
+        mean = np.asarray(model["reg_mean"], float)
+        scale = np.asarray(model["reg_scale"], float)
+        effects = br[None, :] * (regs[:, : len(br)] - mean[None, :]) / scale[None, :]
+        total = effects.sum(axis=1)
+    else:
+        effects = np.zeros((n, regs.shape[1]))
+        total = np.zeros(n)
+    season = weekly + yearly
+    s_mul = model["seasonality_mode"] == "multiplicative"
+    r_mul = model["regressor_mode"] == "multiplicative"
+    mul = (season if s_mul else 0.0) + (total if r_mul else 0.0)
+    add = (0.0 if s_mul else season) + (0.0 if r_mul else total)
+    scale_y = model["y_scale"]
+    yhat = scale_y * (trend * (1.0 + mul) + add)
+    lam = float(np.mean(np.abs(delta))) if len(delta) else 0.0
+    h = np.maximum(t - 1.0, 0.0)
+    v = 2.0 * len(cps) * lam * lam * h ** 3 / 3.0
+    z = _normal_quantile(0.5 + width / 2.0)
+    half = z * scale_y * np.sqrt(model["sigma"] ** 2 + (1.0 + mul) ** 2 * v)
+    return {"trend": scale_y * trend, "weekly": weekly, "yearly": yearly, "effects": effects,
+            "mul": mul, "add": add, "yhat": yhat, "half": half}
+
+
+def _normal_quantile(p: float) -> float:
+    from statistics import NormalDist
+    return NormalDist().inv_cdf(p)
+
+
+def evaluate_group(keys: list, regressors: list, frame_columns: list, output: str, width: float):
+    """A function for cogrouped ``applyInPandas``: frame rows of one series and variant
+    with its model row, returned with forecast columns.
+
+    ``output``: 'predict' adds ``yhat``; 'intervals' adds ``yhat``, ``yhat_lower``,
+    ``yhat_upper``; 'components' replaces the regressor values by their effects and adds
+    ``trend``, ``weekly``, ``yearly`` and ``yhat``.  Multiplicative terms are relative
+    to the trend, additive ones in speed units.
+    """
+
+    def run(frame: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+        if frame.empty:
+            return pd.DataFrame(columns=_output_columns(frame_columns, regressors, output))
+        model = models.iloc[0] if len(models) else None
+        days = (pd.to_datetime(frame["ds"]) - EPOCH).dt.days.to_numpy()
+        regs = frame[regressors].to_numpy(dtype=float) if regressors else np.zeros((len(frame), 0))
+        res = evaluate_model(model, days, regs, width)
+        out = frame[[c for c in frame_columns if output != "components" or c not in regressors]].copy()
+        yhat = pd.Series(res["yhat"], index=frame.index)
+        if output == "predict":
+            out["yhat"] = yhat
+        elif output == "intervals":
+            out["yhat"] = yhat
+            out["yhat_lower"] = yhat - res["half"]
+            out["yhat_upper"] = yhat + res["half"]
+        else:
+            rel_s = model is not None and model["seasonality_mode"] == "multiplicative"
+            rel_r = model is not None and model["regressor_mode"] == "multiplicative"
+            y_scale = model["y_scale"] if model is not None and model["status"] == "ok" else np.nan
+            out["trend"] = res["trend"]
+            out["weekly"] = res["weekly"] if rel_s else y_scale * res["weekly"]
+            out["yearly"] = res["yearly"] if rel_s else y_scale * res["yearly"]
+            for i, r in enumerate(regressors):
+                e = res["effects"][:, i]
+                out[r] = e if rel_r else y_scale * e
+            out["yhat"] = yhat
+        return out[_output_columns(frame_columns, regressors, output)]
+
+    return run
+
+
+def _output_columns(frame_columns, regressors, output):
+    if output == "predict":
+        return list(frame_columns) + ["yhat"]
+    if output == "intervals":
+        return list(frame_columns) + ["yhat", "yhat_lower", "yhat_upper"]
+    kept = [c for c in frame_columns if c not in regressors]
+    return kept + ["trend", "weekly", "yearly"] + list(regressors) + ["yhat"]

@@ -129,12 +129,19 @@ def unpivot_hours(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = cal.
 
 
 def _day_spans_column(periods, tz: str, clock: str):
+    """Per line, the (local date, first slot, slot count) spans of its period's days.
+
+    Built as one SQL expression: the spans are constants of the calendar, at most one
+    per day of a period.
+    """
     def spans(p):
-        return F.array(*[
-            F.struct(F.lit(day).alias("ds"), F.lit(first + 1).alias("start"), F.lit(n).alias("len"))
+        items = ", ".join(
+            f"named_struct('ds', DATE'{day}', 'start', {first + 1}, 'len', {n})"
             for day, first, n in cal.day_spans(p, tz, clock)
-        ])
-    return cal.by_period(F.col("period"), periods, spans)
+        )
+        return f"array({items})"
+    cases = " ".join(f"WHEN period = '{p.name}' THEN {spans(p)}" for p in periods)
+    return F.expr(f"CASE {cases} END")
 
 
 def daily_line_sums(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = cal.DEFAULT_TZ,

@@ -1,8 +1,9 @@
 """Model jobs: fit, forecast, score and compare the seasonal model over the panel.
 
 The feature panel (daily speeds with split and regressors) is built once per job and
-written to the session's checkpoint folder, so the fit, the forecast frame and the
-scoring all read the same materialised table instead of recomputing it from raw lines.
+written as a table below the session's checkpoint folder, so the screen, the fit, the
+forecast frame and the scoring all read the same files instead of recomputing them from
+raw lines.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from roadcast.operators import panel as pnl
 from roadcast.operators import scoring
 from roadcast.operators.covariates import REGRESSORS
 from roadcast.plans import feature_jobs
-from roadcast.session import fresh_dir
+from roadcast.session import fresh_dir, materialize
 from roadcast.sources import tables
 
 SPLIT_DATE = "2020-01-01"
@@ -30,10 +31,10 @@ KEYS = ["segment_id", "fit_key"]
 def features(spark: SparkSession, tables_dir: str, screened: bool = True) -> DataFrame:
     """The feature panel, optionally restricted to series that pass the flatness screen,
     materialised in the checkpoint folder."""
-    feats = feature_jobs.feature_panel_table(spark, tables_dir)
+    feats = materialize(feature_jobs.feature_panel_table(spark, tables_dir), "features")
     if screened:
         feats = pnl.kept_series(feats, MIN_CV)
-    return feats.checkpoint(eager=True)
+    return feats
 
 
 def _backtest(spark, tables_dir, configs, screened=True, variants=("baseline", "regressors")):
@@ -122,7 +123,7 @@ def paired_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_error_histograms(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
     """Error histograms: both variants on shared bins, the regressor model on its own."""
-    scores = model_comparison(spark, tables_dir).checkpoint(eager=True)
+    scores = materialize(model_comparison(spark, tables_dir), "model-comparison")
     shared = scoring.error_histogram(scores.withColumn("scope", F.lit("shared")), "root_sse", bins,
                                      by=["scope"], per=["variant"])
     own = scoring.error_histogram(

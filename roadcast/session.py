@@ -33,3 +33,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the shared folder, for one job run."""
     return f"{shared_dir(spark)}/roadcast/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table below the shared folder and read it back.
+
+    Cuts the lineage: later steps and retries after a lost executor read the written
+    files instead of recomputing the whole plan.  Computes ``df`` once (a reliable
+    checkpoint would compute it twice unless it were cached first).
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
