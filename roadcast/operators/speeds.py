@@ -158,7 +158,7 @@ def daily_line_sums(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = ca
             F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x).alias("total"),
             F.size(present).cast("long").alias("n"),
         )
-    return parsed.select("segment_id", F.inline(F.transform(_day_spans_column(periods, tz, clock), day_sum)))
+    return parsed.select("segment_id", "period", F.inline(F.transform(_day_spans_column(periods, tz, clock), day_sum)))
 
 
 def daily_mean_speed(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = cal.DEFAULT_TZ,
@@ -169,10 +169,16 @@ def daily_mean_speed(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = c
     that contributed.  Partial sums are combined map-side before the shuffle, so a
     segment exported many times does not concentrate rows in one task.
     """
+    return _daily_with_periods(parsed, periods, tz, clock).select("segment_id", "ds", "y", "n_hours")
+
+
+def _daily_with_periods(parsed, periods, tz, clock, first=FIRST, second=SECOND):
     sums = daily_line_sums(parsed, periods, tz, clock)
     return sums.groupBy("segment_id", "ds").agg(
         F.try_divide(F.sum("total"), F.sum("n")).alias("y"),
         F.sum("n").alias("n_hours"),
+        F.max(F.col("period") == first).alias("_first"),
+        F.max(F.col("period") == second).alias("_second"),
     )
 
 
@@ -269,6 +275,15 @@ def _pairs_by_index(numbered: DataFrame, first: str, second: str, keep_text: boo
     return pairs.select(*out)
 
 
+def _periods_tile(periods) -> bool:
+    """True when the periods cover their date range day after day without gaps, so a
+    segment with lines in every period has a daily row for every day."""
+    spans = sorted((p.start_date, p.end_date) for p in periods)
+    return all(a[1] == b[0] for a, b in zip(spans, spans[1:])) and all(
+        p.start.endswith("00:00:00") and p.end.endswith("00:00:00") for p in periods
+    )
+
+
 def daily_speed_panel(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = cal.DEFAULT_TZ,
                       split_date: str = "2020-01-01", first: str = FIRST, second: str = SECOND) -> DataFrame:
     """Dense daily panel of matched segments over all periods, with a train/test label.
@@ -279,10 +294,21 @@ def daily_speed_panel(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str =
     """
     start = min(p.start_date for p in periods)
     end = max(p.end_date for p in periods)
-    keys = matched_segments(parsed, first, second).select("segment_id")
-    days = F.sequence(F.lit(start), F.date_sub(F.lit(end), 1))
-    spine = keys.select("segment_id", F.explode(days).alias("ds"))
-    daily = daily_mean_speed(parsed, periods, tz).select("segment_id", "ds", "y")
-    panel = spine.join(daily, ["segment_id", "ds"], "left")
+    # Every line yields a row for each day of its period, so the daily table also tells
+    # which segments have lines in both periods: the raw lines are scanned once, and
+    # the check is a window over the small daily table.
+    daily = _daily_with_periods(parsed, periods, tz, "elapsed", first, second)
+    w = Window.partitionBy("segment_id")
+    matched = daily.select(
+        "segment_id", "ds", "y",
+        F.max("_first").over(w).alias("_a"), F.max("_second").over(w).alias("_b"),
+    ).filter(F.col("_a") & F.col("_b")).select("segment_id", "ds", "y")
+    if _periods_tile(periods):
+        panel = matched
+    else:
+        days = F.sequence(F.lit(start), F.date_sub(F.lit(end), 1))
+        keys = matched.select("segment_id").distinct()
+        spine = keys.select("segment_id", F.explode(days).alias("ds"))
+        panel = spine.join(matched, ["segment_id", "ds"], "left")
     split = F.when(F.col("ds") < F.lit(split_date).cast("date"), F.lit("train")).otherwise(F.lit("test"))
     return panel.select("segment_id", "ds", split.alias("split"), "y")
