@@ -20,7 +20,7 @@ def weekday_trend_forecast(panel: DataFrame, origin: str = "2019-01-01", key: st
     train = (F.col("split") == "train") & F.col("y").isNotNull()
     by_day = Window.partitionBy(key, "_w")
     by_series = Window.partitionBy(key)
-    df = panel.repartition(key).select(
+    df = panel.select(
         key, "ds", "split", "y", t.alias("_t"), F.dayofweek("ds").alias("_w"), train.alias("_train")
     )
     df = df.select(
