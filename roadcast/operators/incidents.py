@@ -34,3 +34,16 @@ def daily_crash_counts(incidents: DataFrame, min_year: int = 2019, before: str |
 def incident_date_rejects(incidents: DataFrame) -> DataFrame:
     """Rows whose crash date cannot be read (no date window applies)."""
     return dated_incidents(incidents).filter(F.col("ds").isNull()).select("crash_id", "crash_date")
+
+
+def segment_daily_crashes(incidents: DataFrame, min_year: int = 2019, before: str | None = "2020-04-01") -> DataFrame:
+    """Collisions per road segment and date (dated rows in the window with a segment).
+
+    Partial counts are combined map-side, so a notorious location holding a large share
+    of all reports still reaches the shuffle as one row per task and day.
+    """
+    d = dated_incidents(incidents).filter(F.col("segment_id").isNotNull())
+    keep = F.col("ds").isNotNull() & (F.year("ds") >= min_year)
+    if before is not None:
+        keep = keep & (F.col("ds") < F.lit(before).cast("date"))
+    return d.filter(keep).groupBy("segment_id", "ds").agg(F.count(F.lit(1)).alias("crashes"))

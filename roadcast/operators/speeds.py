@@ -312,3 +312,12 @@ def daily_speed_panel(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str =
         panel = spine.join(matched, ["segment_id", "ds"], "left")
     split = F.when(F.col("ds") < F.lit(split_date).cast("date"), F.lit("train")).otherwise(F.lit("test"))
     return panel.select("segment_id", "ds", split.alias("split"), "y")
+
+
+def weekly_profile(hourly: DataFrame) -> DataFrame:
+    """Typical week per segment: mean speed and present hours by ISO weekday (1 = Monday)
+    and local hour, over hourly rows of any clock."""
+    weekday = ((F.dayofweek("ts_local") + 5) % 7 + 1).alias("weekday")
+    return hourly.groupBy("segment_id", weekday, F.hour("ts_local").alias("hour")).agg(
+        F.avg("speed").alias("mean_speed"), F.count("speed").alias("n_hours")
+    )

@@ -80,10 +80,10 @@ daily_weather AS (
 
 _DATED = r"""
 stripped AS (
-    SELECT crash_id, crash_date, regexp_replace(crash_date, '^\s+|\s+$', '', 'g') AS t FROM incidents
+    SELECT crash_id, crash_date, segment_id, regexp_replace(crash_date, '^\s+|\s+$', '', 'g') AS t FROM incidents
 ),
 dated AS (
-    SELECT crash_id, crash_date,
+    SELECT crash_id, crash_date, segment_id,
            CASE WHEN regexp_full_match(t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
                 THEN CAST(try_strptime(t, '%m/%d/%Y') AS DATE) END AS ds
     FROM stripped

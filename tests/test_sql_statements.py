@@ -8,7 +8,17 @@ from collections import Counter
 import duckdb
 import pytest
 
-from roadcast.plans import feature_jobs, feature_sql, incident_jobs, speed_jobs, speed_sql, weather_jobs, weather_sql
+from roadcast.plans import (
+    feature_jobs,
+    feature_sql,
+    incident_jobs,
+    profile_jobs,
+    profile_sql,
+    speed_jobs,
+    speed_sql,
+    weather_jobs,
+    weather_sql,
+)
 
 CASES = {
     "parsed_speed_lines": (speed_jobs.parsed_speed_lines, speed_sql.PARSED_SPEED_LINES_SQL),
@@ -44,16 +54,19 @@ CASES = {
     "daily_counts_readback": (incident_jobs.daily_counts_readback, weather_sql.DAILY_CRASH_COUNTS_SQL),
     "daily_covariates": (feature_jobs.daily_covariates, weather_sql.DAILY_COVARIATES_SQL),
     "daily_feature_panel": (feature_jobs.daily_feature_panel, feature_sql.DAILY_FEATURE_PANEL_SQL),
+    "segment_weekly_profile": (profile_jobs.segment_weekly_profile, profile_sql.SEGMENT_WEEKLY_PROFILE_SQL),
+    "segment_daily_crashes": (profile_jobs.segment_daily_crashes, profile_sql.SEGMENT_DAILY_CRASHES_SQL),
+    "segment_crash_speed": (profile_jobs.segment_crash_speed, profile_sql.SEGMENT_CRASH_SPEED_SQL),
 }
 
 TABLES = ["speed_exports", "segment_lists", "weather_reports", "incidents", "model_grid"]
 
 
-def norm(v):
+def norm(v, digits=6):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else (round(v, digits) if digits is not None else v)
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, digits) for x in v)
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat(sep=" ") if isinstance(v, dt.datetime) else v.isoformat()
     return v
@@ -63,6 +76,37 @@ def bag(rows):
     return Counter(tuple(norm(x) for x in r) for r in rows)
 
 
+def exact_part(row):
+    return tuple(v for v in row if not isinstance(v, float))
+
+
+def close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got, want):
+    """Equal as multisets, floats compared with a relative tolerance."""
+    a, b = bag(got), bag(want)
+    if a == b:
+        return True
+    groups = {}
+    for row in [tuple(norm(x, None) for x in r) for r in got]:
+        groups.setdefault(exact_part(row), [[], []])[0].append(row)
+    for row in [tuple(norm(x, None) for x in r) for r in want]:
+        groups.setdefault(exact_part(row), [[], []])[1].append(row)
+    for g, w in groups.values():
+        if len(g) != len(w):
+            return False
+        key = lambda r: tuple((v is None, v if v is not None else 0) if not isinstance(v, tuple) else (False, 0) for v in r)
+        if not all(close(x, y) for x, y in zip(sorted(g, key=key), sorted(w, key=key))):
+            return False
+    return True
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
@@ -77,4 +121,4 @@ def test_job_matches_sql(spark, tables_dir, name):
     want = con.sql(sql)
     cols = want.columns
     got = job(spark, tables_dir).select(*cols).collect()
-    assert bag(got) == bag(want.fetchall())
+    assert same_rows(got, want.fetchall())
