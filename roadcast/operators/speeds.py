@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadcast.functions import calendar as cal
 from roadcast.functions import speed as sp
+from roadcast.session import materialize
 
 REJECT_REASONS = ("no_tab", "bad_ids", "value_count")
 
@@ -255,7 +256,9 @@ def first_n_pairs(parsed: DataFrame, n: int = 1000, first: str = FIRST, second:
     lines = parsed.join(F.broadcast(chosen), "segment_id", "inner")
     order = F.xxhash64("start_id", "end_id", "speeds")
     idx = F.row_number().over(Window.partitionBy("segment_id", "period").orderBy(order))
-    numbered = lines.withColumn("_idx", idx).filter(F.col("_idx") <= n)
+    # The chosen ids' lines (at most n per id and period) are written once, so the two
+    # sides of the pairing read them instead of scanning the raw lines again.
+    numbered = materialize(lines.withColumn("_idx", idx).filter(F.col("_idx") <= n), "first-n-lines")
     return _pairs_by_index(numbered, first, second, keep_text)
 
 

@@ -75,6 +75,14 @@ _MEASURE_SOURCES = {"temp": "temp", "precipitation": "precip", "visibility": "vi
 _FLAGS = ("mist", "fog", "haze", "freezing")
 _INTENSITIES = (("RA", "rain"), ("SN", "snow"))
 
+HOURLY_PARTIALS_SCHEMA = ", ".join(
+    ["station string", "hour timestamp_ntz"]
+    + [f"{m}_{s} {t}" for m in _MEASURE_SOURCES for s, t in (("sum", "double"), ("n", "bigint"))]
+    + [f"{lv}_{s} {t}" for _, lv in _INTENSITIES
+       for s, t in (("plain_first", "string"), ("mixed_last", "string"), ("max", "int"))]
+    + [f"{f} int" for f in _FLAGS]
+)
+
 
 def hourly_partials(clean: DataFrame) -> DataFrame:
     """Mergeable per-(station, hour) state of a set of cleaned reports.

@@ -164,12 +164,13 @@ def segment_forecast_scores(spark: SparkSession, tables_dir: str, as_of: str | N
     feats = feature_jobs.feature_panel_table(spark, tables_dir).withColumn(
         "_chunk", F.pmod(F.xxhash64("segment_id"), F.lit(n_chunks)).cast("int")
     )
-    staged = f"{path}/_features"
-    if not _exists(spark, staged + "/_SUCCESS"):
-        feats.write.mode("overwrite").partitionBy("_chunk").parquet(staged)
-    for chunk in range(n_chunks):
-        if chunk in done:
-            continue
+    todo = [c for c in range(n_chunks) if c not in done]
+    staged = None
+    if todo:
+        # Features of this run, written once and read per chunk through partition pruning.
+        staged = fresh_dir(spark, "scoring-features")
+        feats.write.partitionBy("_chunk").parquet(staged)
+    for chunk in todo:
         part = spark.read.parquet(staged).filter(F.col("_chunk") == chunk).drop("_chunk")
         models, frame = ev.backtest(part, [DEFAULT_CONFIG], SPLIT_DATE, HORIZON_DAYS, REGRESSORS, ("regressors",))
         pred = fc.predict(models, frame, KEYS, REGRESSORS)

@@ -10,12 +10,15 @@ any time:
 * hourly weather and daily collision counts depend on reports that may arrive days or
   weeks late.  Each micro-batch writes the mergeable partial aggregates of its rows to
   a folder named after its batch id (a replayed batch overwrites its own folder, so
-  nothing is counted twice), and the current table merges all partials on read.  A
-  late report therefore updates its own hour or day.
+  nothing is counted twice), and the current table merges the partials on read.  A
+  late report therefore updates its own hour or day.  A batch replayed after a stop
+  writes a second attempt folder; readers take one committed attempt per batch id.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +64,41 @@ def read_hourly_speeds(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _partials_writer(state: str, build):
+    """Write a micro-batch's partials to a new attempt folder of its batch id.
+
+    A batch replayed after a stop holds the same rows, so any committed attempt of a
+    batch id is as good as another; readers take exactly one.  Nothing is overwritten.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        build(batch).write.mode("errorifexists").parquet(f"{state}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
 
+def _committed_partials(spark: SparkSession, state: str) -> list:
+    """One committed attempt folder per batch id (the first in name order)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(state)
+    fs = root.getFileSystem(conf)
+    chosen = []
+    if not fs.exists(root):
+        return chosen
+    for batch in sorted(st.getPath().toString() for st in fs.listStatus(root) if st.isDirectory()):
+        attempts = sorted(st.getPath().toString() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(batch))
+                          if st.isDirectory())
+        done = [a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a + "/_SUCCESS"))]
+        if done:
+            chosen.append(done[0])
+    return chosen
+
+
+def _read_partials(spark: SparkSession, state: str, schema: str) -> DataFrame:
+    paths = _committed_partials(spark, state)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*paths)
+
+
 def maintain_hourly_weather(spark: SparkSession, landing: str, state: str, checkpoint: str, year: str = "2019",
                             glob: str | None = None, max_files: int | None = None, wait: bool = True):
     """Stream weather reports into per-batch partial aggregates of station hours."""
@@ -79,8 +112,8 @@ def maintain_hourly_weather(spark: SparkSession, landing: str, state: str, check
 
 
 def read_hourly_weather(spark: SparkSession, state: str) -> DataFrame:
-    """The current hourly weather table: all batch partials merged."""
-    return wo.finish_hourly(wo.merge_hourly_partials(spark.read.parquet(state).drop("batch_id")))
+    """The current hourly weather table: one attempt of every batch, partials merged."""
+    return wo.finish_hourly(wo.merge_hourly_partials(_read_partials(spark, state, wo.HOURLY_PARTIALS_SCHEMA)))
 
 
 def maintain_crash_counts(spark: SparkSession, landing: str, state: str, checkpoint: str, min_year: int = 2019,
@@ -97,5 +130,6 @@ def maintain_crash_counts(spark: SparkSession, landing: str, state: str, checkpo
 
 
 def read_crash_counts(spark: SparkSession, state: str) -> DataFrame:
-    """The current daily counts: all batch counts summed per date."""
-    return spark.read.parquet(state).groupBy("ds").agg(F.sum("crashes").alias("crashes"))
+    """The current daily counts: one attempt of every batch, counts summed per date."""
+    parts = _read_partials(spark, state, "ds date, crashes bigint")
+    return parts.groupBy("ds").agg(F.sum("crashes").alias("crashes"))

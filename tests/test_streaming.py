@@ -73,3 +73,14 @@ def test_crash_stream_takes_late_reports(spark, small_dir, scratch):
     _two_runs(spark, src, scratch, "reported_at",
               lambda landing: ingest.maintain_crash_counts(spark, landing, state, ckpt, max_files=1))
     assert same(ingest.read_crash_counts(spark, state), inc.daily_crash_counts(src))
+
+
+def test_replayed_batch_counts_once(spark, small_dir, scratch):
+    src = tables.read_table(spark, small_dir, "incidents")
+    state = scratch + "/state"
+    write = ingest._partials_writer(state, lambda b: inc.daily_crash_counts(b))
+    halves = src.randomSplit([0.5, 0.5], seed=3)
+    write(halves[0], 0)
+    write(halves[1], 1)
+    write(halves[1], 1)  # the same batch again, as after a stop before its commit
+    assert same(ingest.read_crash_counts(spark, state), inc.daily_crash_counts(src))
