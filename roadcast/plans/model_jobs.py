@@ -104,9 +104,19 @@ def actual_vs_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _comparison(spark, tables_dir, configs, screened=True):
-    _, models, frame = _backtest(spark, tables_dir, configs, screened)
+    """Errors of every series, configuration and variant; a series without any
+    forecast (no training value) gets n = 0 and NULL errors."""
+    feats, models, frame = _backtest(spark, tables_dir, configs, screened)
     pred = fc.predict(models, frame, KEYS, REGRESSORS)
-    return scoring.forecast_errors(pred, ["segment_id", "config", "variant"], SPLIT_DATE, SCORE_UNTIL)
+    errors = scoring.forecast_errors(pred, ["segment_id", "config", "variant"], SPLIT_DATE, SCORE_UNTIL)
+    labels = sorted({ev.config_label(*c) for c in configs})
+    combos = F.array(*[F.struct(F.lit(c).alias("config"), F.lit(v).alias("variant"))
+                       for c in labels for v in ("baseline", "regressors")])
+    series = feats.groupBy("segment_id").agg(F.count(F.lit(1)).alias("_rows")).select("segment_id")
+    every = series.select("segment_id", F.inline(combos))
+    out = every.join(errors, ["segment_id", "config", "variant"], "left")
+    return out.select("segment_id", "config", "variant", "root_sse", "rmse",
+                      F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def model_comparison(spark: SparkSession, tables_dir: str, growth: str = "linear",

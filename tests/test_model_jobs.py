@@ -3,7 +3,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from roadcast.plans import model_jobs
+from roadcast.plans import model_jobs, speed_jobs
 
 
 def test_scoring_resumes_without_scoring_twice(spark, small_dir, scratch):
@@ -30,3 +30,12 @@ def test_grid_losses_share_the_baseline(spark, small_dir):
     b = rows[("linear_additive_multiplicative", "baseline")]
     assert a == b
     assert losses.filter(F.col("mean_error").isNull()).count() == 0
+
+
+def test_comparison_has_every_kept_series(spark, odd_dir):
+    mc = model_jobs.model_comparison(spark, odd_dir)
+    kept = speed_jobs.flat_series_screen(spark, odd_dir).filter("kept")
+    assert mc.count() == 2 * kept.count()
+    assert mc.select("segment_id", "variant").distinct().count() == mc.count()
+    assert mc.filter((F.col("n") == 0) & F.col("root_sse").isNotNull()).count() == 0
+    assert model_jobs.paired_errors(spark, odd_dir).count() == kept.count()
