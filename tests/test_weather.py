@@ -38,7 +38,7 @@ def reports_df(spark, rows=REPORTS, station="S1"):
         rec = {f: None for f in WEATHER_REPORT_TEXT_FIELDS}
         rec.update(station=station, obs_time=t, report_type=typ, temp=temp, precip=precip, present_weather=code,
                    visibility=vis, wind_gust=gust, wind_speed=wind)
-        out.append(tuple(rec[f] for f in WEATHER_REPORT_TEXT_FIELDS) + (dt.datetime(2019, 3, 1, 0, 0, i),))
+        out.append(tuple(rec[f] for f in WEATHER_REPORT_TEXT_FIELDS) + (dt.datetime(2019, 3, 1) + dt.timedelta(seconds=i),))
     return spark.createDataFrame(out, WEATHER_REPORTS)
 
 
@@ -95,3 +95,34 @@ def test_hourly_files_round_trip(spark, scratch):
     back = weather_files.read_hourly_weather(spark, scratch + "/w")
     assert back.select(*hourly.columns).exceptAll(hourly).count() == 0
     assert hourly.exceptAll(back.select(*hourly.columns)).count() == 0
+
+
+def brute_level(reports, token):
+    """The intensity rule read literally, by checking every pair of reports."""
+    having = [(t, code) for t, code in reports if token in code]
+    if not having:
+        return 0
+    plain = [t for t, c in having if "-" not in c and "+" not in c]
+    mixed = [t for t, c in having if "-" in c and "+" in c]
+    if any(p < m for p in plain for m in mixed):
+        return 3
+    return max(1 if "-" in c else 3 if "+" in c else 2 for _, c in having)
+
+
+def test_intensity_rule_against_brute_force(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up present-weather codes mixing light, heavy and unsigned rain and snow.
+    codes = ["", "RA", "-RA", "+RA", "+RA -SN", "-RA +SN", "SN", "RA SN", "+SN", "BR", "-SN BR", "RA:02 |RA |"]
+    rows, expected = [], {}
+    for h in range(300):
+        hour = f"2019-05-{1 + h // 24:02d}T{h % 24:02d}"
+        reports = []
+        for _ in range(rng.randint(1, 6)):
+            t = f"{hour}:{rng.randint(0, 59):02d}:{rng.randint(0, 59):02d}"
+            reports.append((t, rng.choice(codes)))
+        for t, code in reports:
+            rows.append((t, "FM-15", "50", "", code, "10", "", "5"))
+        expected[hour.replace("T", " ") + ":00:00"] = (brute_level(reports, "RA"), brute_level(reports, "SN"))
+    got = {r.ds.strftime("%Y-%m-%d %H:%M:%S"): (r.rain, r.snow) for r in wo.hourly_weather(reports_df(spark, rows)).collect()}
+    assert got == expected
