@@ -141,3 +141,16 @@ def test_daily_panel_is_dense(spark, small_dir):
     n_seg = spd.matched_segments(parsed).count()
     assert panel.count() == 456 * n_seg
     assert panel.filter("split = 'train'").count() == 365 * n_seg
+
+
+def test_results_ignore_partitioning_and_order(spark, odd_dir):
+    from roadcast.operators import weekday_trend as wt
+    ex = tables.read_table(spark, odd_dir, "speed_exports")
+    shuffled = ex.repartition(7).sortWithinPartitions(F.xxhash64("line"))
+    a = spd.daily_speed_panel(spd.parse_speed_lines(ex))
+    b = spd.daily_speed_panel(spd.parse_speed_lines(shuffled))
+    rows = lambda df: sorted((r.segment_id, r.ds, r.split, None if r.y is None else round(r.y, 9)) for r in df.collect())
+    assert rows(a) == rows(b)
+    fa = wt.weekday_trend_forecast(a).select("segment_id", "ds", F.round("yhat", 9).alias("yhat"))
+    fb = wt.weekday_trend_forecast(b.repartition(3)).select("segment_id", "ds", F.round("yhat", 9).alias("yhat"))
+    assert fa.exceptAll(fb).count() == 0 and fb.exceptAll(fa).count() == 0
