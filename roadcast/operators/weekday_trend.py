@@ -5,7 +5,7 @@ Per series, ``y = a_w + b t`` is fitted by least squares on the training days, w
 ``b = sum (t - tbar_w)(y - ybar_w) / sum (t - tbar_w)^2`` and
 ``yhat = ybar_w + b (t - tbar_w)``.  It needs only two window passes over a panel
 partitioned by series, so it runs entirely in the JVM with one shuffle.  It is the
-reference point for the full seasonal model and a cheap baseline for huge panels.
+yardstick for the full seasonal model and a cheap baseline for huge panels.
 """
 
 from __future__ import annotations

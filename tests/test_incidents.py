@@ -5,6 +5,7 @@ from roadcast.operators import incidents as inc
 from roadcast.sources import counts_file
 from roadcast.sources.schemas import INCIDENTS
 
+# Made-up crash dates: padded, unpadded, padded with spaces, impossible, ISO and missing.
 DATES = ["12/31/2018", "01/02/2019", "1/2/2019", " 12/31/2019 ", "01/01/2020", "04/01/2020", "02/30/2019",
          "2019-03-07", None]
 
