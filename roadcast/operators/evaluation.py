@@ -35,6 +35,13 @@ def read_configs(grid: DataFrame):
     return sorted((r[0], r[1], r[2]) for r in rows)
 
 
+def check_configs(configs) -> None:
+    """Refuse configurations the model does not know."""
+    for g, sm, rm in configs:
+        if g not in fc.GROWTHS or sm not in fc.MODES or rm not in fc.MODES:
+            raise ValueError(f"unknown configuration {(g, sm, rm)!r}")
+
+
 def _fits(configs, variant: str):
     """(config, fit_key, growth, seasonality_mode, regressor_mode) per fit of a variant."""
     out = []
@@ -61,6 +68,7 @@ def backtest(features: DataFrame, configs, split_date: str = "2020-01-01", horiz
     ``split_date``, with ``config``, ``variant``, ``fit_key``, ``split``, ``y`` and the
     regressors), ready for ``forecast.predict`` and friends.
     """
+    check_configs(configs)
     split = F.lit(split_date).cast("date")
     base = features.filter((F.col("ds") < split) & F.col("y").isNotNull())
     reg_ok = F.lit(True)
@@ -89,9 +97,3 @@ def backtest(features: DataFrame, configs, split_date: str = "2020-01-01", horiz
     for p in per_variant[1:]:
         out = out.unionByName(p)
     return models, out
-
-
-def forecasts(features: DataFrame, configs, **kwargs) -> DataFrame:
-    """Point forecasts of a backtest: the frame rows with ``yhat``."""
-    models, frame = backtest(features, configs, **kwargs)
-    return fc.predict(models, frame, ["segment_id", "fit_key"], kwargs.get("regressors", REGRESSORS))

@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(seasonal_fit)
 
 VARIANTS = ("baseline", "regressors")
 MODES = ("additive", "multiplicative")
+GROWTHS = ("linear", "flat")
 
 
 def model_schema(keys) -> str:
@@ -32,18 +33,6 @@ def model_schema(keys) -> str:
     return ", ".join(names + [f"{name} {dtype}" for name, dtype in MODEL_FIELDS])
 
 
-def with_settings(df: DataFrame, growth: str = "linear", seasonality_mode: str = "multiplicative",
-                  regressor_mode: str = "multiplicative") -> DataFrame:
-    """Attach one configuration to every row."""
-    for v in (seasonality_mode, regressor_mode):
-        if v not in MODES:
-            raise ValueError(f"mode must be one of {MODES}, got {v!r}")
-    return df.withColumns({
-        "growth": F.lit(growth), "seasonality_mode": F.lit(seasonality_mode),
-        "regressor_mode": F.lit(regressor_mode),
-    })
-
-
 def fit_models(train: DataFrame, keys, regressors_by_variant: dict, **options) -> DataFrame:
     """One model row per group of ``keys + variant``.
 
