@@ -40,3 +40,12 @@ def forecast_frame(panel: DataFrame, split_date: str = "2020-01-01", horizon_day
     days = F.sequence(split, F.date_add(split, horizon_days - 1))
     test = keys.select(key, F.explode(days).alias("ds"), F.lit("test").alias("split"))
     return train.withColumn("split", F.lit("train")).unionByName(test)
+
+
+def densify_days(daily: DataFrame, start: str, end_inclusive: str, key: str = "segment_id") -> DataFrame:
+    """One row per key and day from ``start`` to ``end_inclusive``; days without data get
+    NULL values.  The day list is generated per key (bounded by the range), then joined."""
+    days = F.sequence(F.lit(start).cast("date"), F.lit(end_inclusive).cast("date"))
+    keys = daily.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).select(key)
+    spine = keys.select(key, F.explode(days).alias("ds"))
+    return spine.join(daily, [key, "ds"], "left")

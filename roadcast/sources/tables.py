@@ -43,3 +43,15 @@ def incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_grid")
+
+
+def register_views(spark: SparkSession, tables_dir: str, names=None) -> list:
+    """Expose raw tables to SQL as temporary views under their own names.
+
+    ``spark.sql("SELECT ... FROM speed_exports ...")`` then reads the Parquet files with
+    the declared schemas; filters and projections still reach the scan.
+    """
+    names = list(names or schemas.RAW_TABLES)
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return names

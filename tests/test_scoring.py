@@ -88,3 +88,17 @@ def test_weekday_trend_matches_least_squares(spark):
             d = origin + dt.timedelta(days=i)
             want = beta[0] * i + beta[1 + d.weekday()]
             assert abs(got[(s, d)] - want) < 1e-6
+
+
+def test_densify_days(spark):
+    daily = spark.createDataFrame([("a", dt.date(2019, 1, 2), 5.0), ("b", dt.date(2019, 1, 1), None)],
+                                  "segment_id string, ds date, y double")
+    out = sorted((r.segment_id, str(r.ds), r.y) for r in pnl.densify_days(daily, "2019-01-01", "2019-01-03").collect())
+    assert out == [("a", "2019-01-01", None), ("a", "2019-01-02", 5.0), ("a", "2019-01-03", None),
+                   ("b", "2019-01-01", None), ("b", "2019-01-02", None), ("b", "2019-01-03", None)]
+
+
+def test_register_views(spark, small_dir):
+    from roadcast.sources import tables
+    tables.register_views(spark, small_dir, ["model_grid"])
+    assert spark.sql("SELECT count(*) AS n FROM model_grid").first().n == 4
