@@ -1,4 +1,4 @@
-"""Panel forecasting on Spark: one grouped fit per series, forecasts as column expressions.
+"""Panel forecasting on Spark: one grouped fit per series, forecasts from stored model rows.
 
 ``fit_models`` groups training rows by series (and configuration and variant) and runs
 ``seasonal_fit.fit_series`` on each group with ``applyInPandas``; a group is one

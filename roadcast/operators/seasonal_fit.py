@@ -16,8 +16,8 @@ Model (after Taylor and Letham, "Forecasting at Scale", 2018), on a scaled serie
 The fit is the posterior mode: damped Gauss-Newton steps on all coefficients at once,
 with the Laplace prior handled by iteratively reweighted ridge penalties and ``sigma``
 updated in closed form after each step.  It is deterministic.  Everything a forecast
-needs is returned as one flat model row, and forecasts are computed from those rows by
-Spark expressions, never here.
+needs is returned as one flat model row; ``evaluate_model`` forecasts from such a row
+with the same feature code, so a stored model predicts exactly as fitted.
 
 This module only needs NumPy and pandas, so it can be shipped to workers by value.
 """

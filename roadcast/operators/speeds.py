@@ -8,11 +8,14 @@ outputs explode them into one row per slot.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions import calendar as cal
 from roadcast.functions import speed as sp
+from roadcast.operators.panel import densify_days
 from roadcast.session import materialize
 
 REJECT_REASONS = ("no_tab", "bad_ids", "value_count")
@@ -120,13 +123,12 @@ def unpivot_hours(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = cal.
     period = F.col("period")
     last = cal.by_period(period, periods, lambda p: F.lit(cal.n_slots(p, tz, clock)))
     ts = cal.by_period(period, periods, lambda p: cal.slot_time(F.col("slot"), p, tz, clock))
-    return exploded.filter(F.col("slot") < last).select(
-        "segment_id", "period",
-        F.col("slot").cast("int").alias("slot"),
-        ts.alias("ts_local"),
-        ts.cast("date").alias("local_date"),
-        "speed",
+    hours = exploded.filter(F.col("slot") < last).select(
+        "segment_id", "period", F.col("slot").cast("int").alias("slot"), ts.alias("ts_local"), "speed"
     )
+    # The date comes from the computed local time, so each zone conversion runs once.
+    return hours.select("segment_id", "period", "slot", "ts_local",
+                        F.col("ts_local").cast("date").alias("local_date"), "speed")
 
 
 def _day_spans_column(periods, tz: str, clock: str):
@@ -309,10 +311,7 @@ def daily_speed_panel(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str =
     if _periods_tile(periods):
         panel = matched
     else:
-        days = F.sequence(F.lit(start), F.date_sub(F.lit(end), 1))
-        keys = matched.select("segment_id").distinct()
-        spine = keys.select("segment_id", F.explode(days).alias("ds"))
-        panel = spine.join(matched, ["segment_id", "ds"], "left")
+        panel = densify_days(matched, str(start), str(end - dt.timedelta(days=1)))
     split = F.when(F.col("ds") < F.lit(split_date).cast("date"), F.lit("train")).otherwise(F.lit("test"))
     return panel.select("segment_id", "ds", split.alias("split"), "y")
 

@@ -154,3 +154,14 @@ def test_results_ignore_partitioning_and_order(spark, odd_dir):
     fa = wt.weekday_trend_forecast(a).select("segment_id", "ds", F.round("yhat", 9).alias("yhat"))
     fb = wt.weekday_trend_forecast(b.repartition(3)).select("segment_id", "ds", F.round("yhat", 9).alias("yhat"))
     assert fa.exceptAll(fb).count() == 0 and fb.exceptAll(fa).count() == 0
+
+
+def test_panel_fills_days_between_periods(spark):
+    # Two made-up periods with a two-day gap between them.
+    gap = (cal.ExportPeriod("A", "2019-01-01 00:00:00", "2019-01-03 00:00:00", 48),
+           cal.ExportPeriod("B", "2019-01-05 00:00:00", "2019-01-06 00:00:00", 24))
+    df = lines(spark, [("A", "1,2\t" + ",".join(["10"] * 48)), ("B", "1,2\t" + ",".join(["20"] * 24))])
+    panel = spd.daily_speed_panel(spd.parse_speed_lines(df, gap), gap, split_date="2019-01-05", first="A", second="B")
+    got = sorted((str(r.ds), r.split, r.y) for r in panel.collect())
+    assert got == [("2019-01-01", "train", 10.0), ("2019-01-02", "train", 10.0), ("2019-01-03", "train", None),
+                   ("2019-01-04", "train", None), ("2019-01-05", "test", 20.0)]
