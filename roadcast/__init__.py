@@ -3,7 +3,8 @@
 The package turns raw hourly speed exports, station weather reports and collision logs
 into daily panels and covariates, fits a trend-and-seasonality model to every series in
 parallel, and scores the forecasts.  Every operator is a DataFrame -> DataFrame (or
-Column -> Column) function; only the per-series model fit runs Python inside tasks.
+Column -> Column) function; only the per-series model fit and forecast evaluation run
+Python (NumPy) inside tasks.
 
 Sub-packages:
   functions  column expressions (value parsing, calendars, weather field cleaning)
