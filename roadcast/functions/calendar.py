@@ -74,14 +74,36 @@ def n_slots(period: ExportPeriod, tz: str = DEFAULT_TZ, clock: str = "elapsed")
     return int(min(hours, period.n_values))
 
 
+def offset_changes(period: ExportPeriod, tz: str = DEFAULT_TZ):
+    """[(first_slot, minutes)]: from ``first_slot`` on, local time runs ``minutes`` ahead
+    of the period start's offset (daylight-saving changes within the period)."""
+    origin = _utc_instant(period.start, tz)
+    zone = zoneinfo.ZoneInfo(tz)
+    base = origin.astimezone(zone).utcoffset()
+    changes, last = [], base
+    for slot in range(n_slots(period, tz, "elapsed") + 1):
+        off = (origin + dt.timedelta(hours=slot)).astimezone(zone).utcoffset()
+        if off != last:
+            changes.append((slot, int((off - base).total_seconds() // 60)))
+            last = off
+    return changes
+
+
 def slot_time(slot: Column, period: ExportPeriod, tz: str = DEFAULT_TZ, clock: str = "elapsed") -> Column:
-    """Local wall time (TIMESTAMP_NTZ) of a 0-based slot of ``period``."""
+    """Local wall time (TIMESTAMP_NTZ) of a 0-based slot of ``period``.
+
+    Elapsed clock: the period start plus ``slot`` hours plus the zone's offset change
+    since the start, which is a step function of the slot read off the zone rules once.
+    Plain arithmetic, so it stays in generated code.
+    """
     _check_clock(clock)
     start = F.lit(period.start).cast("timestamp_ntz")
     if clock == "wall":
         return F.timestamp_add("HOUR", slot, start)
-    start_utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), start)
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), F.timestamp_add("HOUR", slot, start_utc))
+    shift = F.lit(0)
+    for first, minutes in offset_changes(period, tz):
+        shift = F.when(slot >= first, F.lit(minutes)).otherwise(shift)
+    return F.timestamp_add("MINUTE", slot * 60 + shift, start)
 
 
 def by_period(period_col: Column, periods, build) -> Column:
