@@ -238,7 +238,8 @@ def first_n_pairs(parsed: DataFrame, n: int = 1000, first: str = FIRST, second:
     numbered per (segment, period) with a per-group limit of ``n``, and pairs are
     enumerated by index, so a segment exported thousands of times never produces its
     full cross product.  Which pairs of the boundary id are kept is arbitrary but
-    deterministic.
+    deterministic.  The chosen ids' lines are written below the shared folder when this
+    is called, so both sides of the pairing read them once.
     """
     keys = matched_segments(parsed, first, second).orderBy("segment_id").limit(n)
     before = F.coalesce(
