@@ -154,14 +154,17 @@ def daily_line_sums(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = ca
     Each local day is a contiguous slot range, so a line yields one row per day instead
     of one per hour: 24 times fewer rows to shuffle than exploding hours first.
     """
-    def day_sum(s):
-        present = F.array_compact(F.slice("speeds", s["start"], s["len"]))
-        return F.struct(
-            s["ds"].alias("ds"),
-            F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x).alias("total"),
-            F.size(present).cast("long").alias("n"),
-        )
-    return parsed.select("segment_id", "period", F.inline(F.transform(_day_spans_column(periods, tz, clock), day_sum)))
+    def day_values(s):
+        return F.struct(s["ds"].alias("ds"), F.array_compact(F.slice("speeds", s["start"], s["len"])).alias("_v"))
+
+    # One row per line and day holding that day's present values, each slice compacted
+    # once; the sum and count are then plain projections of the row.
+    days = parsed.select("segment_id", "period", F.inline(F.transform(_day_spans_column(periods, tz, clock), day_values)))
+    return days.select(
+        "segment_id", "period", "ds",
+        F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + x).alias("total"),
+        F.size("_v").cast("long").alias("n"),
+    )
 
 
 def daily_mean_speed(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = cal.DEFAULT_TZ,
