@@ -104,7 +104,7 @@ class Vocabulary:
 
     def encode_word(self, word: str) -> list[int]:
         ids = []
-        for piece in self.split(word):
+        for piece in (word,) if word[1:].isalpha() and word[0] == " " else self.split(word):  # most words are one piece
             data = piece.encode()
             slot = self.whole.slot(data)
             if slot >= 0:
