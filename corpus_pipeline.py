@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadcast.llm import exact_dedup, near_duplicates, packing, toxicity
 from roadcast.llm.token_counts import tokenizer_file
-from roadcast.session import materialize
+from roadcast.session import materialize, ship_package
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -26,6 +26,7 @@ def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that resemble those labelled toxic; empty texts stay."""
+    ship_package(spark)
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < 0.5)
 

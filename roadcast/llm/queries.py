@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from roadcast.llm import byte_bpe, exact_dedup, license_scan, near_duplicates, neighbour_search, packing, token_counts, token_files, toxicity, warc
 from roadcast.llm.token_counts import tokenizer_file
+from roadcast.session import ship_package
 
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 1024
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
