@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from roadcast.operators import forecast as fc
 from roadcast.operators.covariates import REGRESSORS
 
-MAX_CONFIGS = 64
-
 
 def config_label(growth, seasonality_mode, regressor_mode) -> str:
     return "_".join([growth, seasonality_mode, regressor_mode])
@@ -26,12 +24,15 @@ def config_label(growth, seasonality_mode, regressor_mode) -> str:
 def read_configs(grid: DataFrame):
     """The distinct configurations of a grid table, as (growth, seasonality, regressor).
 
-    A grid is a handful of settings, not data; more than ``MAX_CONFIGS`` rows is refused
-    so a wrong table cannot multiply the panel.
+    Settings are checked before anything is collected, so at most all combinations of the
+    known ones come back; an unknown setting raises an error that names it.
     """
-    rows = grid.select("growth", "seasonality_mode", "regressor_mode").distinct().limit(MAX_CONFIGS + 1).collect()
-    if len(rows) > MAX_CONFIGS:
-        raise ValueError(f"a model grid may hold at most {MAX_CONFIGS} configurations")
+    known = {"growth": fc.GROWTHS, "seasonality_mode": fc.MODES, "regressor_mode": fc.MODES}
+    for name, values in known.items():
+        unknown = grid.filter(~F.coalesce(F.col(name).isin(*values), F.lit(False))).select(name).first()
+        if unknown:
+            raise ValueError(f"unknown {name} {unknown[0]!r} in the model grid; known are {', '.join(values)}")
+    rows = grid.select(*known).distinct().collect()
     return sorted((r[0], r[1], r[2]) for r in rows)
 
 
@@ -58,6 +59,16 @@ def _explode(df: DataFrame, items, names) -> DataFrame:
     return df.select("*", F.inline(arr))
 
 
+def forecast_rows(features: DataFrame, split_date: str, horizon_days: int, regressors) -> DataFrame:
+    """The days to forecast of every series with a training value: those days and the horizon."""
+    split = F.lit(split_date).cast("date")
+    trained = features.filter((F.col("ds") < split) & F.col("y").isNotNull())
+    horizon = (F.col("ds") >= split) & (F.col("ds") < F.date_add(split, horizon_days))
+    rows = features.filter((F.col("split") == "train") & F.col("y").isNotNull() & (F.col("ds") < split) | horizon)
+    series = trained.select("segment_id").distinct()
+    return rows.join(series, "segment_id", "left_semi").select("segment_id", "ds", "split", "y", *regressors)
+
+
 def backtest(features: DataFrame, configs, split_date: str = "2020-01-01", horizon_days: int = 91,
              regressors=REGRESSORS, variants=("baseline", "regressors"), **options):
     """Fit and forecast every series of ``features`` for each configuration and variant.
@@ -85,10 +96,7 @@ def backtest(features: DataFrame, configs, split_date: str = "2020-01-01", horiz
         train = train.unionByName(p)
     models = fc.fit_models(train, ["segment_id", "fit_key"], {"baseline": [], "regressors": list(regressors)}, **options)
 
-    horizon = (F.col("ds") >= split) & (F.col("ds") < F.date_add(split, horizon_days))
-    trained = base.groupBy("segment_id").agg(F.count(F.lit(1)).alias("_n")).select("segment_id")
-    frame = features.filter((F.col("split") == "train") & F.col("y").isNotNull() & (F.col("ds") < split) | horizon)
-    frame = frame.join(trained, "segment_id", "left_semi").select("segment_id", "ds", "split", "y", *regressors)
+    frame = forecast_rows(features, split_date, horizon_days, regressors)
     per_variant = [
         _explode(frame.withColumn("variant", F.lit(v)), [f[:2] for f in _fits(configs, v)], names[:2])
         for v in variants

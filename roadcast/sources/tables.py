@@ -9,24 +9,21 @@ from roadcast.sources import schemas
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table of a tables folder with its declared schema."""
-    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    path, schema = f"{tables_dir.rstrip('/')}/{name}.parquet", schemas.RAW_TABLES[name]
+    missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the scan yields fewer tasks than cores.
+def speed_exports(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """The raw export lines, as the scan splits them.
 
-    Export lines are tens of kilobytes of text each and costly to parse, so a file
-    that arrives as one split would otherwise be parsed by one task.  A large input
-    already has many splits and is left as it is (no shuffle).
+    Lines are tens of kilobytes of text and costly to parse: for a table that arrives as one small
+    file, ``partitions`` deals them to that many tasks first, at the cost of a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def speed_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "speed_exports"))
+    lines = read_table(spark, tables_dir, "speed_exports")
+    return lines.repartition(partitions) if partitions else lines
 
 
 def segment_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
