@@ -9,7 +9,6 @@ from roadcast.operators import covariates as cov
 from roadcast.operators import speeds as spd
 from roadcast.operators import weather as wo
 from roadcast.plans import incident_jobs, speed_jobs, weather_jobs
-from roadcast.session import fresh_dir
 from roadcast.sources import tables
 
 STATION = "ZZW00010001"
@@ -30,7 +29,7 @@ def daily_feature_panel(spark: SparkSession, tables_dir: str, station: str = STA
 
     Malformed speed lines are written to a quarantine folder.
     """
-    speed_jobs.write_quarantine(spark, tables_dir, quarantine or fresh_dir(spark, "speed-quarantine"))
+    speed_jobs.write_quarantine(spark, tables_dir, quarantine)
     return feature_panel_table(spark, tables_dir, station)
 
 

@@ -8,6 +8,8 @@ raw lines.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from roadcast.operators import forecast as fc
 from roadcast.operators import panel as pnl
 from roadcast.operators import scoring
 from roadcast.operators.covariates import REGRESSORS
-from roadcast.plans import feature_jobs
+from roadcast.plans import feature_jobs, speed_jobs
 from roadcast.session import fresh_dir, materialize
 from roadcast.sources import tables
 
@@ -50,7 +52,8 @@ def _config(growth, seasonality_mode, regressor_mode):
 def baseline_fit(spark: SparkSession, tables_dir: str, growth: str = "linear",
                  seasonality_mode: str = "multiplicative") -> DataFrame:
     """One baseline model row (trend, weekly and yearly seasonality) per kept series."""
-    _, models, _ = _backtest(spark, tables_dir, _config(growth, seasonality_mode, "additive"), variants=("baseline",))
+    panel = pnl.kept_series(materialize(speed_jobs.daily_speed_panel(spark, tables_dir), "speed-panel"), MIN_CV)
+    models, _ = ev.backtest(panel, _config(growth, seasonality_mode, "additive"), SPLIT_DATE, HORIZON_DAYS, [], ("baseline",))
     return models.drop("fit_key")
 
 
@@ -62,16 +65,35 @@ def regressor_fit(spark: SparkSession, tables_dir: str, growth: str = "linear",
 
 
 def predict_from_models(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Store the fitted model rows as a table, read them back and forecast from them.
+    """Forecasts of stored models over the training days and the holdout, without fitting.
 
-    Forecasting from stored rows needs no refit: the table holds every coefficient.
+    ``path`` is a table of model rows stored by an earlier call; where it is new or not given,
+    the models are fitted and stored there first.
     """
     path = path or fresh_dir(spark, "models")
-    _, models, frame = _backtest(spark, tables_dir, [DEFAULT_CONFIG])
-    models.write.mode("errorifexists").parquet(path)
+    if not _committed(spark, path):
+        _, models, _ = _backtest(spark, tables_dir, [DEFAULT_CONFIG])
+        models.write.parquet(path)
     stored = spark.read.parquet(path)
-    out = fc.predict(stored, frame, KEYS, REGRESSORS)
-    return out.select("segment_id", "variant", "ds", "yhat")
+    feats = features(spark, tables_dir)
+    frame = ev.forecast_rows(feats, SPLIT_DATE, HORIZON_DAYS, REGRESSORS)
+    frame = frame.join(stored.select(*KEYS, "variant"), "segment_id")
+    return fc.predict(stored, frame, KEYS, REGRESSORS).select("segment_id", "variant", "ds", "yhat")
+
+
+def stored_model_outlook(spark: SparkSession, tables_dir: str, models_path: str | None = None,
+                         first_day: str = "2020-01-01", last_day: str = "2020-06-30") -> DataFrame:
+    """Forecast every stored baseline model for each day of a range, without fitting.
+
+    ``models_path`` is a table of ``baseline_fit`` rows; without it, one is stored first.
+    """
+    if models_path is None:
+        models_path = fresh_dir(spark, "models")
+        baseline_fit(spark, tables_dir).write.parquet(models_path)
+    models = spark.read.parquet(models_path).filter(F.col("variant") == "baseline")
+    days = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    frame = models.select("segment_id", "variant", F.explode(days).alias("ds"))
+    return fc.predict(models, frame, ["segment_id"]).select("segment_id", "ds", "yhat")
 
 
 def segment_forecasts(spark: SparkSession, tables_dir: str, growth: str = "linear",
@@ -81,9 +103,10 @@ def segment_forecasts(spark: SparkSession, tables_dir: str, growth: str = "linea
     return fc.predict(models, frame, KEYS, REGRESSORS).select("segment_id", "variant", "ds", "yhat")
 
 
-def forecast_intervals(spark: SparkSession, tables_dir: str, width: float = 0.95) -> DataFrame:
+def forecast_intervals(spark: SparkSession, tables_dir: str, width: float = 0.95, growth: str = "linear",
+                       seasonality_mode: str = "multiplicative", regressor_mode: str = "multiplicative") -> DataFrame:
     """Regressor-model forecasts with their uncertainty interval."""
-    _, models, frame = _backtest(spark, tables_dir, [DEFAULT_CONFIG], variants=("regressors",))
+    _, models, frame = _backtest(spark, tables_dir, _config(growth, seasonality_mode, regressor_mode), variants=("regressors",))
     out = fc.forecast_intervals(models, frame, KEYS, REGRESSORS, width)
     return out.select("segment_id", "ds", "yhat", "yhat_lower", "yhat_upper")
 
@@ -157,32 +180,32 @@ def config_grid_losses(spark: SparkSession, tables_dir: str, path: str | None =
     )
     path = path or fresh_dir(spark, "grid-losses")
     losses.write.mode("errorifexists").partitionBy("config").parquet(path)
-    return spark.read.parquet(path).select("config", "variant", "mean_error", "n_series")
+    return spark.read.schema(losses.schema).parquet(path).select("config", "variant", "mean_error", "n_series")
+
 
+SCORES = "segment_id string, root_sse double, rmse double, n long, training_date date"
 
-def segment_forecast_scores(spark: SparkSession, tables_dir: str, as_of: str | None = None,
-                            path: str | None = None, n_chunks: int = 4) -> DataFrame:
+
+def segment_forecast_scores(spark: SparkSession, tables_dir: str, as_of: str | None = None, path: str | None = None,
+                            n_chunks: int = 4, growth: str = "linear", seasonality_mode: str = "multiplicative",
+                            regressor_mode: str = "multiplicative") -> DataFrame:
     """Scoring job: regressor-model holdout scores of every segment, stamped and written.
 
-    No flatness screen.  Segments are scored in ``n_chunks`` hash chunks, each appended
-    to the Parquet table as one committed write; a rerun on the same ``path`` skips the
-    chunks already written, so a stopped job resumes without scoring a segment twice.
+    No flatness screen.  Segments are scored in ``n_chunks`` hash chunks, each written to a
+    folder of its own that counts once its write committed.  A rerun on the same ``path``
+    scores the segments that no committed folder holds, in any number of chunks, and
+    keeps the first run's date.
     """
     path = path or fresh_dir(spark, "segment-scores")
-    stamp = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    done = _written_chunks(spark, path)
-    feats = feature_jobs.feature_panel_table(spark, tables_dir).withColumn(
-        "_chunk", F.pmod(F.xxhash64("segment_id"), F.lit(n_chunks)).cast("int")
-    )
-    todo = [c for c in range(n_chunks) if c not in done]
-    staged = None
-    if todo:
-        # Features of this run, written once and read per chunk through partition pruning.
-        staged = fresh_dir(spark, "scoring-features")
-        feats.write.partitionBy("_chunk").parquet(staged)
-    for chunk in todo:
-        part = spark.read.parquet(staged).filter(F.col("_chunk") == chunk).drop("_chunk")
-        models, frame = ev.backtest(part, [DEFAULT_CONFIG], SPLIT_DATE, HORIZON_DAYS, REGRESSORS, ("regressors",))
+    config = _config(growth, seasonality_mode, regressor_mode)
+    done = _committed_scores(spark, path)
+    first = done.agg(F.min("training_date")).first()[0]
+    stamp = F.lit(first or as_of).cast("date") if first or as_of else F.current_date()
+    feats = feature_jobs.feature_panel_table(spark, tables_dir).join(done.select("segment_id"), "segment_id", "left_anti")
+    feats = materialize(feats.withColumn("_chunk", F.pmod(F.xxhash64("segment_id"), F.lit(n_chunks)).cast("int")), "scoring-features")
+    for chunk in sorted(r[0] for r in feats.select("_chunk").distinct().collect()):
+        part = feats.filter(F.col("_chunk") == chunk).drop("_chunk")
+        models, frame = ev.backtest(part, config, SPLIT_DATE, HORIZON_DAYS, REGRESSORS, ("regressors",))
         pred = fc.predict(models, frame, KEYS, REGRESSORS)
         errors = scoring.forecast_errors(pred, ["segment_id"], SPLIT_DATE, SCORE_UNTIL)
         everyone = part.select("segment_id").distinct()
@@ -190,31 +213,18 @@ def segment_forecast_scores(spark: SparkSession, tables_dir: str, as_of: str | N
             "segment_id", "root_sse", "rmse", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
             stamp.alias("training_date"),
         )
-        scored.write.mode("errorifexists").parquet(f"{path}/scores/chunk={chunk}")
-    return spark.read.parquet(f"{path}/scores").select("segment_id", "root_sse", "rmse", "n", "training_date")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _written_chunks(spark: SparkSession, path: str) -> set:
-    """Chunks whose score write committed (its folder holds the success marker)."""
-    folder = f"{path}/scores"
-    return {c for c in _chunk_dirs(spark, folder) if _exists(spark, f"{folder}/chunk={c}/_SUCCESS")}
-
-
-def _chunk_dirs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("chunk="):
-            out.append(int(name.split("=", 1)[1]))
-    return out
+        scored.write.parquet(f"{path}/scores/{uuid.uuid4().hex}")
+    return _committed_scores(spark, path)
+
+
+def _committed_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Scores of all chunks whose write committed (the folder holds the success marker)."""
+    chunks = _committed(spark, f"{path}/scores/*")
+    return spark.read.schema(SCORES).parquet(*chunks) if chunks else spark.createDataFrame([], SCORES)
+
+
+def _committed(spark: SparkSession, folders: str) -> list[str]:
+    """The folders of a pattern whose write committed."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folders}/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [m.getPath().getParent().toString() for m in files.globStatus(pattern) or []]

@@ -26,21 +26,23 @@ def _parsed(spark, tables_dir, keep_text=False):
     return spd.parse_speed_lines(tables.speed_exports(spark, tables_dir), keep_text=keep_text)
 
 
-def parsed_speed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed export lines as ids and a vector of hourly speeds."""
+def parsed_speed_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Well-formed export lines as ids and a vector of hourly speeds; the others go to a quarantine folder."""
+    write_quarantine(spark, tables_dir, quarantine)
     return _parsed(spark, tables_dir)
 
 
-def speed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed export lines with the reason they were rejected."""
-    return spd.speed_line_rejects(tables.speed_exports(spark, tables_dir))
+def speed_line_rejects(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Malformed export lines with the reason they were rejected, from the quarantine folder they are written to."""
+    return write_quarantine(spark, tables_dir, quarantine)
 
 
-def write_quarantine(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+def write_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write rejected lines to a quarantine folder partitioned by reason; return them."""
+    path = path or fresh_dir(spark, "speed-quarantine")
     rejects = spd.speed_line_rejects(tables.speed_exports(spark, tables_dir))
     rejects.write.mode("errorifexists").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("period", "reason", "n_values", "line")
+    return spark.read.schema(rejects.schema).parquet(path).select("period", "reason", "n_values", "line")
 
 
 def speed_export_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,13 +75,14 @@ def first_n_segments(spark: SparkSession, tables_dir: str, n: int = 1000) -> Dat
     return spd.first_n_segments(spd.matched_segments(_parsed(spark, tables_dir)), n)
 
 
-def speed_extract_first_n(spark: SparkSession, tables_dir: str, n: int = 1000, path: str | None = None) -> DataFrame:
+def speed_extract_first_n(spark: SparkSession, tables_dir: str, n: int = 1000, path: str | None = None,
+                          quarantine: str | None = None) -> DataFrame:
     """Extract job: match both periods, keep the first n pairs by id, write the extract.
 
-    Malformed lines go to a quarantine folder next to the extract.
+    Malformed lines go to a quarantine folder, a new one unless given.
     """
     path = path or fresh_dir(spark, "extract-first-n")
-    write_quarantine(spark, tables_dir, path + "-quarantine")
+    write_quarantine(spark, tables_dir, quarantine)
     pairs = spd.first_n_pairs(_parsed(spark, tables_dir, keep_text=True), n, keep_text=True)
     extract.write_series_extract(pairs, path)
     return extract.read_series_extract(spark, path)

@@ -26,18 +26,15 @@ def hourly_weather_table(spark: SparkSession, tables_dir: str, year: str = YEAR)
 
 
 def hourly_weather(spark: SparkSession, tables_dir: str, year: str = YEAR, path: str | None = None) -> DataFrame:
-    """Weather job: reduce reports to station hours and write the hourly files."""
+    """Weather job: reduce reports to station hours, write the hourly files and return them."""
     path = path or fresh_dir(spark, "hourly-weather")
-    hourly = hourly_weather_table(spark, tables_dir, year)
-    weather_files.write_hourly_weather(hourly, path)
-    return hourly
+    weather_files.write_hourly_weather(hourly_weather_table(spark, tables_dir, year), path)
+    return weather_files.read_hourly_weather(spark, path)
 
 
 def hourly_weather_readback(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:
     """Write the hourly files, then read them back into a typed table."""
-    path = fresh_dir(spark, "hourly-weather")
-    weather_files.write_hourly_weather(hourly_weather_table(spark, tables_dir, year), path)
-    return weather_files.read_hourly_weather(spark, path)
+    return hourly_weather(spark, tables_dir, year)
 
 
 def hourly_weather_filled(spark: SparkSession, tables_dir: str, year: str = YEAR) -> DataFrame:

@@ -7,8 +7,10 @@ from the session and only pick our own folder in a local session where none is s
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,19 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application.
+
+    Functions that run on workers import it there; executors need no installation.
+    """
+    sc = spark.sparkContext
+    if "roadcast.zip" in {Path(str(p)).name for p in sc._python_includes}:
+        return
+    home = Path(__file__).parent
+    target = Path(tempfile.mkdtemp(prefix="roadcast-package-")) / "roadcast"
+    sc.addPyFile(shutil.make_archive(str(target), "zip", home.parent, home.name))
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the shared folder, for one job run."""
     return f"{shared_dir(spark)}/roadcast/{name}-{uuid.uuid4().hex}"

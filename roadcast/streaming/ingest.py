@@ -28,6 +28,10 @@ from roadcast.operators import weather as wo
 from roadcast.sources import schemas
 
 
+#: ``period`` is a partition folder's name; read without a schema, "2019" alone would become a number.
+HOURLY_SPEEDS = "segment_id string, slot int, ts_local timestamp_ntz, local_date date, speed double, period string"
+
+
 def _source(spark: SparkSession, landing: str, schema, glob: str | None, max_files: int | None):
     reader = spark.readStream.schema(schema)
     if glob:
@@ -60,7 +64,7 @@ def load_speed_exports(spark: SparkSession, landing: str, output: str, quarantin
 
 def read_hourly_speeds(spark: SparkSession, output: str) -> DataFrame:
     """The hourly table written by ``load_speed_exports`` (committed files only)."""
-    return spark.read.parquet(output).select("segment_id", "period", "slot", "ts_local", "local_date", "speed")
+    return spark.read.schema(HOURLY_SPEEDS).parquet(output).select("segment_id", "period", "slot", "ts_local", "local_date", "speed")
 
 
 def _partials_writer(state: str, build):
