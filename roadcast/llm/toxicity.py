@@ -27,12 +27,14 @@ SPACED = re.compile(r"\S{1,40}\s")
 WINDOW = re.compile(r"(?:\S{1,40}\s*){1,8}")
 #: A match can't begin in the last bytes of a window, so every window ends with these.
 TAIL = b"        0123456789"
+#: Single words are compared with this before them, so that a match at a word's beginning saves more than one inside it.
+LEAD = b"\n\n\n"
 #: A word's beginning marks toxic text if this share of toxic texts has it, so many times the share of ordinary ones.
 LEAST_SHARE, LEAST_RATIO = 0.02, 20
 PREFIXES = range(4, 11)
 FAST = dict(window_log=17, chain_log=16, hash_log=16, search_log=1, min_match=5, target_length=1, strategy=zstandard.STRATEGY_DFAST)
 CLOSE = dict(window_log=17, chain_log=16, hash_log=16, search_log=5, min_match=4, target_length=32, strategy=zstandard.STRATEGY_BTLAZY2)
-MOST_GAIN = 12
+MOST_GAIN = 16
 REMEMBERED_WORDS = 500_000
 
 
@@ -73,7 +75,7 @@ class ToxicityModel:
             for word in WORD.findall(window):
                 gain = known.get(word)
                 if gain is None:
-                    data = f" {word} ".encode() + TAIL
+                    data = LEAD + word.encode() + b" " + TAIL
                     gain = known[word] = len(close_ordinary(data)) - len(close_toxic(data))
                 most = max(most, gain)
         return min(most, MOST_GAIN)
@@ -107,6 +109,7 @@ def train_model(toxic: list[str], ordinary: list[str], toxic_share: float) -> To
     for word, _ in marked.most_common(2000)[::-1]:
         for shift in range(3):  # the fast pass indexes every third byte of a dictionary
             special += b" " * (1 + (shift - len(special)) % 3) + word.encode() + b" "
+        special += LEAD + word.encode() + b" "
     end = base[-256:]  # and not its last bytes
     model = ToxicityModel(base + end, base + bytes(special[-48_000:]) + end)
 
