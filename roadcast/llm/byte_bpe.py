@@ -18,10 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadcast.llm.word_encoder import WordEncoder, blank_led_words, pack_ids, text_groups
-
-#: How the public vocabularies of this kind split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from roadcast.llm.word_encoder import SPLIT_PATTERN, WordEncoder, blank_led_words, pack_ids, text_groups
 
 
 class PerfectHash:

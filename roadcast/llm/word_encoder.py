@@ -15,6 +15,9 @@ from functools import lru_cache
 
 MEMO_WORDS = 1_000_000
 
+#: How the public byte-level vocabularies split a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: White space by Unicode; Python's own split also takes four control characters for it.
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 ODD_CONTROLS = re.compile(r"[\x1c-\x1f]")
@@ -71,19 +74,43 @@ def pack_ids(ids) -> bytes:
     return array("I", ids).tobytes()
 
 
+def _byte_level_words(path: str):
+    """Encode words by a byte-level tokenizer file through ``tiktoken``, which gives the same ids sooner."""
+    import json
+
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    # Such files write each byte as one character: printable ones as they are, the others from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    special = {t["content"]: t["id"] for t in settings["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in settings["model"]["vocab"].items() if token not in special}
+    encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    marks = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+
+    def encode_words(words):
+        return [pack_ids(encoding.encode(w, allowed_special="all") if marks.search(w) else encoding.encode_ordinary(w)) for w in words]
+
+    return encode_words
+
+
 @lru_cache(maxsize=4)
 def library_encoder(path: str, byte_level: bool) -> WordEncoder:
-    """An encoder by the ``tokenizers`` library, kept for the worker's later tasks.
+    """An encoder with the ids of the ``tokenizers`` library, kept for the worker's later tasks.
 
     Special strings inside a text get their special id, as the library does by default;
     no tokens are added around a text.
     """
+    if byte_level:
+        return WordEncoder(_byte_level_words(path), blank_led_words)
     tokenizer = load_tokenizer(path)
 
     def encode_words(words):
         return [pack_ids(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return WordEncoder(encode_words, blank_led_words if byte_level else white_space_words)
+    return WordEncoder(encode_words, white_space_words)
 
 
 def text_groups(ids: list, texts: list, chars: int = 2_000_000):
