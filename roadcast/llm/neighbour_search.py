@@ -43,10 +43,10 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, links: int) -> np.ndarray:
     """For each vector, the ``links`` others with the largest inner product."""
     out = []
-    for at in range(0, len(vectors), 1000):
-        scores = vectors[at : at + 1000] @ vectors.T
+    for at in range(0, len(vectors), 500):
+        scores = vectors[at : at + 500] @ vectors.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
-        out.append(np.argpartition(-scores, links - 1, axis=1)[:, :links])
+        out.append(np.argpartition(-scores, links - 1, axis=1)[:, :links].copy())  # a view would keep all of it
     return np.concatenate(out)
 
 
