@@ -87,15 +87,19 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Vocabulary:
+def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks of a file with one base64 token and its rank per line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+
+
+class Vocabulary:
+    """Encodes text by the ranks of a file."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+        self.ranks = read_ranks(path)
         self.whole = PerfectHash(list(self.ranks))
         self.id_at = [self.ranks[k] for k in self.whole.keys]
-        self.bytes_of = dict(zip(self.ranks.values(), self.ranks.keys(), strict=True))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.encode_texts = WordEncoder(lambda words: [pack_ids(self.encode_word(w)) for w in words], blank_led_words)
 
@@ -110,15 +114,17 @@ class Vocabulary:
                 ids += merge_bytes(data, self.ranks)
         return ids
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I")))
-
 
 @lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+@lru_cache(maxsize=2)
+def load_token_bytes(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` of each whole ``text``, without special tokens.
 
@@ -143,7 +149,7 @@ def decode_ids(ids, ranks_path: str):
 
     @F.pandas_udf("binary")
     def decode(column: pd.Series) -> pd.Series:
-        vocabulary = load_vocabulary(ranks_path)
-        return column.map(lambda data: None if data is None else vocabulary.decode(data))
+        token = load_token_bytes(ranks_path).__getitem__
+        return column.map(lambda ids: None if ids is None else b"".join(map(token, memoryview(ids).cast("I"))))
 
     return decode(ids)

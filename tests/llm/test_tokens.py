@@ -34,7 +34,8 @@ def test_word_by_word_ids_equal_the_library(text):
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     ours = byte_bpe.load_vocabulary(RANKS)
     assert ours.encode_texts([text]) == [packed(library.encode_ordinary(text))]
-    assert ours.decode(ours.encode_texts([text])[0]) == text.encode()
+    token = byte_bpe.load_token_bytes(RANKS)
+    assert b"".join(token[i] for i in memoryview(ours.encode_texts([text])[0]).cast("I")) == text.encode()
 
 
 def test_perfect_hash_has_one_slot_a_key():
