@@ -8,10 +8,14 @@ library encodes the others in batches.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
+
+import numpy as np
+import regex
 
 MEMO_WORDS = 1_000_000
 
@@ -22,6 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 ODD_CONTROLS = re.compile(r"[\x1c-\x1f]")
 LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
+#: Latin, Greek and Cyrillic words without the beginning of a special string.
+PLAIN_WORD = re.compile(r"(?:[!-;=-~\xa1-\u052f]|<(?!\|))+")
 BLANK_BEFORE_WORD = re.compile(r"(?= \S)")
 
 
@@ -74,17 +80,21 @@ def pack_ids(ids) -> bytes:
     return array("I", ids).tobytes()
 
 
-def _byte_level_words(path: str):
-    """Encode words by a byte-level tokenizer file through ``tiktoken``, which gives the same ids sooner."""
-    import json
-
-    import tiktoken
-
+def _read_settings(path: str) -> tuple[dict, dict[str, int]]:
+    """A tokenizer file's settings, and the byte that each character of its tokens stands for."""
     with open(path, encoding="utf-8") as file:
         settings = json.load(file)
     # Such files write each byte as one character: printable ones as they are, the others from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    rest = [b for b in range(256) if b not in printable]
+    return settings, {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
+def _byte_level_words(path: str):
+    """Encode words by a byte-level tokenizer file through ``tiktoken``, which gives the same ids sooner."""
+    import tiktoken
+
+    settings, byte_of = _read_settings(path)
     special = {t["content"]: t["id"] for t in settings["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in settings["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
@@ -96,6 +106,38 @@ def _byte_level_words(path: str):
     return encode_words
 
 
+def _word_end_words(path: str):
+    """Encode words by a file whose tokens mark word ends, many at once.
+
+    The end mark becomes a zero byte, which such words never hold, so ``tiktoken`` merges
+    them by the same ranks; the id of a lone blank parts the words.  Words with other
+    characters than those of ``PLAIN_WORD`` go to the ``tokenizers`` library.
+    """
+    import tiktoken
+
+    tokenizer = load_tokenizer(path)
+    settings, byte_of = _read_settings(path)
+    mark = settings["model"]["end_of_word_suffix"]
+    ranks = {}
+    for token, i in settings["model"]["vocab"].items():
+        body = token.removesuffix(mark)
+        ranks[bytes(byte_of[c] for c in body) + b"\0" * (body != token)] = i
+    encoding = tiktoken.Encoding(path, pat_str=r"[^ \x00]+\x00| ", mergeable_ranks=ranks, special_tokens={})
+    end_pieces = partial(regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).sub, "\\g<0>\0")
+
+    def encode_words(words):
+        plain = [w for w in words if PLAIN_WORD.fullmatch(w)]
+        ids = np.array(encoding.encode_ordinary(end_pieces(tokenizer.normalizer.normalize_str(" ".join(plain)))), "<u4")
+        cuts = 4 * np.flatnonzero(ids == ranks[b" "])
+        data = ids.tobytes()
+        of = {w: data[a:b] for w, a, b in zip(plain, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)], strict=bool(plain))}
+        others = [w for w in words if w not in of]
+        of |= zip(others, (pack_ids(e.ids) for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True)
+        return [of[w] for w in words]
+
+    return encode_words
+
+
 @lru_cache(maxsize=4)
 def library_encoder(path: str, byte_level: bool) -> WordEncoder:
     """An encoder with the ids of the ``tokenizers`` library, kept for the worker's later tasks.
@@ -105,12 +147,7 @@ def library_encoder(path: str, byte_level: bool) -> WordEncoder:
     """
     if byte_level:
         return WordEncoder(_byte_level_words(path), blank_led_words)
-    tokenizer = load_tokenizer(path)
-
-    def encode_words(words):
-        return [pack_ids(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    return WordEncoder(encode_words, white_space_words)
+    return WordEncoder(_word_end_words(path), white_space_words)
 
 
 def text_groups(ids: list, texts: list, chars: int = 2_000_000):
