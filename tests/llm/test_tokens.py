@@ -114,3 +114,10 @@ def test_packing(odd_docs, no_docs):
         pieces.sort(key=lambda r: r.offset)
         assert [r.offset for r in pieces] == [sum(x.length for x in pieces[:k]) for k in range(len(pieces))]
         assert sum(r.length for r in pieces) <= 1024
+
+
+def test_every_plain_character_encodes_as_the_library_does():
+    characters = map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x530)])
+    texts = [text for c in characters for text in (c, f"a{c}B", f"Σ{c}'LL1")]
+    texts += ["<|endoftext|>", "a<|endoftext|>b", "<|ENDOFTEXT|>", "a<", "<<|", "a\0b", "语言"]
+    assert library_encoder(WORD, False)(texts) == [packed(ids) for ids in library_ids(WORD, texts)]
