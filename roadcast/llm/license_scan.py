@@ -4,7 +4,8 @@ Every run of three words of a text is joined, by hash, to the places where a tem
 the same three words.  A match votes for the diagonal "place in the text minus place in
 the template".  A copied notice puts its votes on one diagonal, or on neighbouring ones
 where words were added or dropped, so neighbouring diagonals are merged and the span is
-accepted when enough of the template is there.  Only SQL functions are used.
+accepted when enough of the template is there.  Phrases and short notices must stand in
+full.  Only SQL functions are used.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ NOTICES = {
     "licensed under the apache license version 2 0 you may not use this file except in compliance with the license": "apache-2",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "licensed under the gnu general public license": "gpl",
+    "released under the gnu general public license": "gpl",
+    "distributed under the gnu general public license": "gpl",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
     "this work is licensed under a creative commons attribution noncommercial": "cc-by-nc",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
@@ -36,6 +40,8 @@ NOTICES = {
 NEIGHBOUR_WORDS = 3
 #: Share of a notice's word runs that a span must hold.
 LEAST_SHARE = 0.6
+#: A notice with at most so many word runs says too little in part; it must stand in full.
+SHORT_RUNS = 6
 
 
 def text_words(text: Column) -> Column:
@@ -81,19 +87,20 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     runs = texts.select(*key, F.posexplode(word_runs(F.col("words"))).alias("place", "run"))
     runs = runs.withColumn("hash", F.xxhash64("run.w0", "run.w1", "run.w2"))
     templates = F.broadcast(template_runs(docs.sparkSession, phrases, notices))
+    in_full = F.col("base") | (F.col("n_runs") <= SHORT_RUNS)
     votes = runs.join(templates, "hash").where("run.w0 = template_run.w0 AND run.w1 = template_run.w1 AND run.w2 = template_run.w2")
     template = ["template", "label", "base", "n_runs"]
     diagonals = votes.groupBy(*key, *template, (F.col("place") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("ats"))
 
     order = Window.partitionBy(*key, "template").orderBy("diagonal")
-    apart = F.col("base") | (F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOUR_WORDS)
+    apart = in_full | (F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOUR_WORDS)
     spans = (
         diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("apart").over(order))
         .groupBy(*key, *template, "span")
         .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("found"))
         .withColumn("share", F.col("found") / F.col("n_runs"))
-        .where(F.when(F.col("base"), F.col("share") == 1).otherwise(F.col("share") >= LEAST_SHARE))
+        .where(F.when(in_full, F.col("share") == 1).otherwise(F.col("share") >= LEAST_SHARE))
     )
     base_start = F.when(F.col("base"), F.col("start")).cast("long")
     found = spans.groupBy(*key).agg(

@@ -116,6 +116,22 @@ def test_licenses(shipped, odd_docs, no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def license_labels(spark, texts):
+    """Labels and score of each text."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [(r.labels, r.score) for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_short_license_notices_stand_in_full(shipped):
+    texts = [
+        "Text. This work is licensed under the GNU General Public License, version 3.",
+        "Released under the GNU General Public License.",
+        "Licensed under the GNU General Public Radio License.",
+        "Licensed under the GNU General. The GNU General Public License",
+    ]
+    assert license_labels(shipped, texts) == [("gpl", 1.0), ("gpl", 1.0), ("", 0.0), ("", 0.0)]
+
+
 def test_archives(shipped, scratch):
     # Made-up pages.
     pages = [(1, "http://a/ b\r\n", "same"), (2, None, "same"), (3, "u", None), (4, "v", ""), (5, "w", "é\r\n\r\nWARC/1.1" * 9), (6, "z", "x" * 2_500_000)]
