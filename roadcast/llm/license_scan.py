@@ -4,8 +4,8 @@ Every run of three words of a text is joined, by hash, to the places where a tem
 the same three words.  A match votes for the diagonal "place in the text minus place in
 the template".  A copied notice puts its votes on one diagonal, or on neighbouring ones
 where words were added or dropped, so neighbouring diagonals are merged and the span is
-accepted when enough of the template is there.  Phrases and short notices must stand in
-full.  Only SQL functions are used.
+accepted when enough of the template is there, with the words that tell its license from
+others.  Phrases and short notices must stand in full.  Only SQL functions are used.
 """
 
 from __future__ import annotations
@@ -28,14 +28,44 @@ NOTICES = {
     "licensed under the apache license version 2 0 you may not use this file except in compliance with the license": "apache-2",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu gpl": "gpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu public license": "gpl",
     "licensed under the gnu general public license": "gpl",
     "released under the gnu general public license": "gpl",
     "distributed under the gnu general public license": "gpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu library general public license": "lgpl",
+    "licensed under the gnu lesser general public license": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
+    "licensed under the gnu affero general public license": "agpl",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "this work is licensed under a creative commons attribution noncommercial": "cc-by-nc",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
 }
 
+#: Creative Commons licenses differ in what follows this notice, which is written in several ways.
+CREATIVE_COMMONS = "this work is licensed under a creative commons attribution"
+NONCOMMERCIAL = {"": "", " noncommercial": "-nc", " non commercial": "-nc"}
+ADAPTATIONS = {"": "", " sharealike": "-sa", " share alike": "-sa", " noderivatives": "-nd", " noderivs": "-nd", " no derivative": "-nd", " no derivatives": "-nd", " no derivs": "-nd"}
+COMMONS_NOTICES = {f"{CREATIVE_COMMONS}{use}{change}": f"cc-by{nc}{end}" for use, nc in NONCOMMERCIAL.items() for change, end in ADAPTATIONS.items()}
+NOTICES |= COMMONS_NOTICES | {"licensed under a creative commons attribution": "cc-by"}
+
+#: Word runs that tell a license from others with a similar notice.  A copy of a notice
+#: must hold all of these that the notice has.
+DECIDING = {
+    "of this software",
+    "under the apache",
+    "and binary forms",
+    "the gnu general",
+    "the gnu gpl",
+    "the gnu public",
+    "the gnu lesser",
+    "the gnu library",
+    "the gnu affero",
+    "the mozilla public",
+    "any purpose with",
+    *(" ".join(notice.split(" ")[-GRAM_WORDS:]) for notice in COMMONS_NOTICES),
+}
+
 #: Diagonals at most this many words apart belong to one copy of a notice.
 NEIGHBOUR_WORDS = 3
 #: Share of a notice's word runs that a span must hold.
@@ -58,14 +88,34 @@ def word_runs(words: Column) -> Column:
     return F.arrays_zip(*shifted)
 
 
+def next_words(notice: str, notices: dict[str, str]) -> list[str]:
+    """Words with which notices of other licenses go on after the last word run of this one."""
+    end = " ".join(notice.split(" ")[-GRAM_WORDS:]) + " "
+    return sorted({other.split(end, 1)[1].split(" ")[0] for other, label in notices.items() if label != notices[notice] and end in other})
+
+
 def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """One row per word run of a template: a table as small as the templates."""
-    rows = [(t, label, base) for part, base in ((phrases, True), (notices, False)) for t, label in part.items()]
-    templates = F.array(*[F.struct(F.lit(t).alias("template"), F.lit(label).alias("label"), F.lit(base).alias("base")) for t, label, base in rows])
+    """One row per word run of a template: a table as small as the templates.
+
+    ``decides`` marks the runs that a copy must hold, ``n_deciding`` in all.  Runs that lead
+    from the end of a notice into another license come after its own, ``at`` ``n_runs``.
+    """
+    rows = [(t, label, True, "") for t, label in phrases.items()] + [(t, label, False, " ".join(next_words(t, notices))) for t, label in notices.items()]
+    names = ["template", "label", "base", "next_words"]
+    templates = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row, strict=True)]) for row in rows])
     runs = spark.range(1).select(F.inline(templates)).withColumn("words", F.split("template", " "))
-    runs = runs.withColumn("n_runs", F.size("words") - GRAM_WORDS + 1)
-    return runs.select("template", "label", "base", "n_runs", F.posexplode(word_runs(F.col("words"))).alias("at", "run")).select(
-        "template", "label", "base", "n_runs", "at", F.xxhash64("run.w0", "run.w1", "run.w2").alias("hash"), F.col("run").alias("template_run")
+    runs = runs.withColumn("n_runs", F.size("words") - GRAM_WORDS + 1).withColumn("own", word_runs(F.col("words")))
+
+    def decides(run: Column) -> Column:
+        return ~F.col("base") & F.concat_ws(" ", run["w0"], run["w1"], run["w2"]).isin(*sorted(DECIDING))
+
+    last = [F.element_at("words", -2).alias("w0"), F.element_at("words", -1).alias("w1")]
+    others = F.transform(F.array_remove(F.split("next_words", " "), ""), lambda word: F.struct(*last, word.alias("w2")))
+    runs = runs.withColumn("n_deciding", F.size(F.filter("own", decides)))
+    runs = runs.select("template", "label", "base", "n_runs", "n_deciding", F.posexplode(F.concat("own", others)).alias("at", "run"))
+    return runs.select(
+        "template", "label", "base", "n_runs", "n_deciding", F.least("at", "n_runs").alias("at"), ((F.col("at") < F.col("n_runs")) & decides(F.col("run"))).alias("decides"),
+        F.xxhash64("run.w0", "run.w1", "run.w2").alias("hash"), F.col("run").alias("template_run"),
     )
 
 
@@ -89,8 +139,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     templates = F.broadcast(template_runs(docs.sparkSession, phrases, notices))
     in_full = F.col("base") | (F.col("n_runs") <= SHORT_RUNS)
     votes = runs.join(templates, "hash").where("run.w0 = template_run.w0 AND run.w1 = template_run.w1 AND run.w2 = template_run.w2")
-    template = ["template", "label", "base", "n_runs"]
-    diagonals = votes.groupBy(*key, *template, (F.col("place") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("ats"))
+    template = ["template", "label", "base", "n_runs", "n_deciding"]
+    own = F.col("at") < F.col("n_runs")
+    diagonals = votes.groupBy(*key, *template, (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.collect_set(F.when(own, F.col("at"))).alias("ats"),
+        ((F.size(F.collect_set(F.when(F.col("decides"), F.col("at")))) == F.col("n_deciding")) & F.every(own)).alias("decided"),
+    )
 
     order = Window.partitionBy(*key, "template").orderBy("diagonal")
     apart = in_full | (F.col("diagonal") - F.lag("diagonal").over(order) > NEIGHBOUR_WORDS)
@@ -98,8 +152,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
         diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("apart").over(order))
         .groupBy(*key, *template, "span")
-        .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("found"))
+        .agg(F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("found"), F.max("decided").alias("decided"))
         .withColumn("share", F.col("found") / F.col("n_runs"))
+        .where("decided")
         .where(F.when(in_full, F.col("share") == 1).otherwise(F.col("share") >= LEAST_SHARE))
     )
     base_start = F.when(F.col("base"), F.col("start")).cast("long")

@@ -132,6 +132,37 @@ def test_short_license_notices_stand_in_full(shipped):
     assert license_labels(shipped, texts) == [("gpl", 1.0), ("gpl", 1.0), ("", 0.0), ("", 0.0)]
 
 
+def test_similar_license_notices_are_told_apart(shipped):
+    gnu = "This {} is free software: you can redistribute it and/or modify it under the terms of the {} as published by"
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    want = {
+        commons.format("Attribution"): "cc-by",
+        "Text licensed under a Creative Commons Attribution 3.0 license": "cc-by",
+        commons.format("Attribution-ShareAlike"): "cc-by-sa",
+        commons.format("Attribution-Share Alike"): "cc-by-sa",
+        commons.format("Attribution-NoDerivatives"): "cc-by-nd",
+        commons.format("Attribution-NonCommercial"): "cc-by-nc",
+        commons.format("Attribution-Non-Commercial-ShareAlike"): "cc-by-nc-sa",
+        commons.format("Attribution-NonCommercial-NoDerivs"): "cc-by-nc-nd",
+        commons.format("Attribution") + " " + commons.format("Attribution-ShareAlike"): "cc-by,cc-by-sa",
+        gnu.format("program", "GNU General Public License"): "gpl",
+        gnu.format("program", "GNU GPL"): "gpl",
+        gnu.format("library", "GNU Lesser General Public License"): "lgpl",
+        gnu.format("program", "GNU Lesser General Public License"): "lgpl",
+        gnu.format("library", "GNU Library General Public License"): "lgpl",
+        gnu.format("program", "GNU Affero General Public License"): "agpl",
+        gnu.format("program", "Artistic License"): "",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use": "",
+        'Licensed under the Educational Community License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.': "",
+    }
+    assert dict(zip(want, [labels for labels, _ in license_labels(shipped, list(want))], strict=True)) == want
+
+
+def test_each_license_notice_has_its_own_label(shipped):
+    notices = license_scan.NOTICES
+    assert license_labels(shipped, list(notices)) == [(label, 1.0) for label in notices.values()]
+
+
 def test_archives(shipped, scratch):
     # Made-up pages.
     pages = [(1, "http://a/ b\r\n", "same"), (2, None, "same"), (3, "u", None), (4, "v", ""), (5, "w", "é\r\n\r\nWARC/1.1" * 9), (6, "z", "x" * 2_500_000)]
