@@ -148,15 +148,17 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, sample_rows: i
     ``vec_id``.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     inner product in double precision; ties go to the smaller ``vec_id``.  Vectors that are null or zero,
     or hold a null or non-finite component, take no part, nor do rows
-    without ``vec_id`` and vectors of another length than the sample's first.  Rows that repeat an id count once, by their largest score.
+    without ``vec_id`` and vectors of another length than most have.  Rows that repeat an id count once, by their largest score.
     The router is fitted on at most ``sample_rows`` rows, chosen by a hash of their id.
     """
     spark = vectors.sparkSession
     valid = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where("vec_id IS NOT NULL").where(valid)
+    usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size = usual["size"] if usual else 0
+    rows = rows.where(F.size("vector") == size)
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()
-    size = len(sample[0]["vector"]) if sample else 0
-    known = np.array([r["vector"] for r in sample if len(r["vector"]) == size]).reshape(-1, max(size, 1))
+    known = np.array([r["vector"] for r in sample]).reshape(-1, max(size, 1))
     router = fit_router(known, min(MOST_PARTS, len(known) // 250), recall)
 
     def place(batches):
@@ -165,7 +167,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, sample_rows: i
             packed = [x.tobytes() for x in data.astype("<f8")]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(router.order(data).astype(np.int32).tolist(), pa.list_(pa.int32()))], ["vec_id", "vector", "parts"])
 
-    placed = materialize(rows.where(F.size("vector") == size).mapInArrow(place, "vec_id long, vector binary, parts array<int>"), "vector-parts")
+    placed = materialize(rows.mapInArrow(place, "vec_id long, vector binary, parts array<int>"), "vector-parts")
     index = placed.select("vec_id", "vector", F.col("parts")[0].alias("part"))
     sizes = dict(index.groupBy("part").count().collect())  # one row per part
     queries = placed.where(is_query)

@@ -202,6 +202,14 @@ def test_neighbours(shipped):
     assert neighbour_search.nearest_neighbours(table.where("vec_id < 5"), F.col("vec_id") == 0).count() == 4
 
 
+def test_one_short_vector_leaves_the_others(shipped):
+    ids = shipped.range(50).withColumnRenamed("id", "vec_id")
+    first = ids.orderBy(F.xxhash64("vec_id")).first().vec_id  # the first row of the sample
+    data = [(i, [1.0] if i == first else [1.0, float(i)]) for i in range(50)]
+    found = neighbour_search.nearest_neighbours(shipped.createDataFrame(data, "vec_id long, embedding array<double>"), F.lit(True), k=3)
+    assert {r.query_id for r in found.collect()} == set(range(50)) - {first}
+
+
 def test_toxicity_on_held_out_labels(shipped, odd_docs, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
     docs, labels = (shipped.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
