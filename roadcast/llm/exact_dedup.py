@@ -101,6 +101,11 @@ class DigestBucket:
             self._rebuild()
         return True
 
+    def count(self, digest: bytes, size: int) -> None:
+        """Add documents without an id to a live digest; others are left out."""
+        if digest in self.filter and (known := self.content.get(digest)):
+            known[1] += size
+
     def delete(self, digest: bytes) -> bool:
         """Remove a digest with all its documents; False if it was not live."""
         if digest not in self.filter or digest not in self.content:
@@ -147,25 +152,32 @@ def _with_bucket(digests: DataFrame, n_buckets: int) -> DataFrame:
 def insert_digests(digests: DataFrame, index: DataFrame | None = None, n_buckets: int | None = None) -> DataFrame:
     """The index after the documents of ``digests`` (``doc_id``, ``digest``) came in.
 
-    Documents are counted per digest before any digest moves, so a text that fills a
-    third of the table is one row.  ``n_buckets`` must be that of ``index``; a new index
-    gets about ``BUCKET_DIGESTS`` digests a bucket.
+    Documents are counted per digest in each partition before any digest moves, so a text
+    that fills a third of the table is one row per partition; the bucket's filter and
+    content find the copies among those.  ``n_buckets`` must be that of ``index``; a new
+    index gets about ``BUCKET_DIGESTS`` digests a bucket.
     """
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("n"))
+    groups = digests.withColumn("part", F.spark_partition_id()).groupBy("digest", "part").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("n"))
     if index is None:
         if n_buckets is None:
             groups = materialize(groups, "digest-groups")
-            n_buckets = max(1, -(-groups.count() // BUCKET_DIGESTS))
+            n_buckets = max(1, -(-groups.agg(F.approx_count_distinct("digest")).first()[0] // BUCKET_DIGESTS))
         index = digests.sparkSession.createDataFrame([], INDEX)
 
     def insert(key, stored, incoming):
         rows = stored.to_dict("records")
-        bucket = DigestBucket(rows[0] if rows else None, len(incoming))
-        for digest, keep_id, n in zip(incoming.digest, incoming.keep_id.tolist(), incoming.n.tolist(), strict=True):
+        bucket = DigestBucket(rows[0] if rows else None, incoming.digest.nunique())
+        named = incoming[incoming.named]
+        for digest, keep_id, n in zip(named.digest, named.keep_id.tolist(), named.n.tolist(), strict=True):
             bucket.insert(bytes(digest), keep_id, n)
+        unnamed = incoming[~incoming.named]
+        for digest, n in zip(unnamed.digest, unnamed.n.tolist(), strict=True):
+            bucket.count(bytes(digest), n)
         return pd.DataFrame([bucket.row(key[0])])
 
-    incoming = _with_bucket(groups.where("keep_id IS NOT NULL"), n_buckets)
+    # A null would turn the ids of a bucket into floating-point numbers.
+    groups = groups.select("digest", F.coalesce("keep_id", F.lit(0)).alias("keep_id"), F.col("keep_id").isNotNull().alias("named"), "n")
+    incoming = _with_bucket(groups, n_buckets)
     return index.groupBy("bucket").cogroup(incoming.groupBy("bucket")).applyInPandas(insert, INDEX)
 
 

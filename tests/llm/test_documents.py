@@ -46,6 +46,28 @@ def test_index_takes_later_inserts_and_deletes(shipped, odd_docs):
     assert left.count() == len(live) - 1 and left.where("keep_id = 1").count() == 0
 
 
+def test_index_finds_copies_from_other_partitions(shipped, monkeypatch):
+    copies = shipped.sparkContext.accumulator(0)
+
+    class Watched(exact_dedup.DigestBucket):
+        def insert(self, digest, keep_id, size):
+            new = super().insert(digest, keep_id, size)
+            copies.add(not new)
+            return new
+
+    monkeypatch.setattr(exact_dedup, "DigestBucket", Watched)
+    large = 2**62 + 1
+    docs = shipped.range(0, 40, 1, 4).selectExpr(f"IF(id % 10 = 3, NULL, id + {large}) AS doc_id", "CAST(id % 10 AS string) AS text")
+    live = exact_dedup.live_digests(exact_dedup.insert_digests(exact_dedup.text_digests(docs), n_buckets=2)).collect()
+    assert sorted((r.keep_id - large, r.group_size) for r in live) == [(i, 4) for i in range(10) if i != 3]
+    assert copies.value == 27  # nine texts, each in four partitions
+
+
+def test_ids_missing_in_one_partition_still_count(shipped):
+    docs = shipped.range(0, 4, 1, 4).selectExpr("IF(id < 3, NULL, id) AS doc_id", "'same' AS text")
+    assert {tuple(r)[1:3] for r in exact_dedup.exact_duplicates(docs).collect()} == {(3, 4)}
+
+
 def test_components(shipped):
     rng = random.Random(4)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(1000, 1040)] + [(7, 7)]
