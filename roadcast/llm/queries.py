@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcast.llm import byte_bpe, exact_dedup, license_scan, near_duplicates, neighbour_search, packing, token_counts, token_files, toxicity, warc
+from roadcast.llm import byte_bpe, exact_dedup, license_scan, near_duplicates, neighbour_search, packing, simhash, token_counts, token_files, toxicity, warc
 from roadcast.llm.token_counts import tokenizer_file
 from roadcast.session import ship_package
 
@@ -82,3 +82,8 @@ def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
         _table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1, folder=token_files.token_folder(spark)
     )
     return token_files.read_token_files(manifest)
+
+
+def document_simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most two bits."""
+    return simhash.simhash_duplicates(_table(spark, sf_dir, "documents"))
