@@ -11,7 +11,6 @@ import base64
 import heapq
 from functools import lru_cache
 
-import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
@@ -100,6 +99,7 @@ class Vocabulary:
         self.ranks = read_ranks(path)
         self.whole = PerfectHash(list(self.ranks))
         self.id_at = [self.ranks[k] for k in self.whole.keys]
+        self.token_bytes = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.encode_texts = WordEncoder(lambda words: [pack_ids(self.encode_word(w)) for w in words], blank_led_words)
 
@@ -114,42 +114,31 @@ class Vocabulary:
                 ids += merge_bytes(data, self.ranks)
         return ids
 
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed ids stand for."""
+        return b"".join(map(self.token_bytes.__getitem__, memoryview(ids).cast("I")))
+
 
 @lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-@lru_cache(maxsize=2)
-def load_token_bytes(path: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(path).items()}
-
-
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id`` and ``ids`` of each whole ``text``, without special tokens.
+    """``doc_id`` and ``ids`` of each whole ``text``, without special tokens, and the text ``decoded`` from them.
 
-    ``ids`` is binary: little-endian unsigned 32-bit integers, four bytes a token.  Each
-    input row gives one row; a null or empty text gives empty ``ids``; other columns are
-    ignored.
+    Both are binary: ``ids`` holds little-endian unsigned 32-bit integers, four bytes a
+    token.  Each input row gives one row; a null or empty text gives empty ``ids``; other
+    columns are ignored.
     """
 
     def encode(batches):
         vocabulary = load_vocabulary(ranks_path)
         for batch in batches:
             for doc_ids, texts in text_groups(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = vocabulary.encode_texts(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, pa.int64()), pa.array(vocabulary.encode_texts(texts), pa.binary())], ["doc_id", "ids"]
+                    [pa.array(doc_ids, pa.int64()), pa.array(ids, pa.binary()), pa.array(map(vocabulary.decode, ids), pa.binary())], ["doc_id", "ids", "decoded"]
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary")
-
-
-def decode_ids(ids, ranks_path: str):
-    """A column with the bytes that packed ``ids`` stand for; null for null."""
-
-    @F.pandas_udf("binary")
-    def decode(column: pd.Series) -> pd.Series:
-        token = load_token_bytes(ranks_path).__getitem__
-        return column.map(lambda ids: None if ids is None else b"".join(map(token, memoryview(ids).cast("I"))))
-
-    return decode(ids)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary, decoded binary")

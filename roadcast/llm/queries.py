@@ -41,13 +41,12 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    path = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_documents(_table(spark, sf_dir, "documents"), path)
+    encoded = byte_bpe.encode_documents(_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,8 +2,8 @@
 
 Both tokenizers here decide every token within a stretch of text that a blank can end, so
 the ids of a text are those of its stretches in a row.  Words repeat, so a worker keeps
-the ids of those it has seen (at most ``MEMO_WORDS``, then it starts anew) and the
-library encodes the others in batches.
+the ids of those it has seen (up to ``MEMO_BYTES``, then only those of the latest texts) and the library encodes the
+others in batches.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from functools import lru_cache, partial
 import numpy as np
 import regex
 
-MEMO_WORDS = 1_000_000
+#: Memory for remembered words, and what each takes besides its own bytes and ids.
+MEMO_BYTES, ENTRY_BYTES = 48_000_000, 190
 
 #: How the public byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,19 +63,27 @@ class WordEncoder:
     """Encodes texts to ids packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, encode_words, split):
-        self.encode_words, self.split, self.memo = encode_words, split, {}
+        self.encode_words, self.split, self.memo, self.size = encode_words, split, {}, 0
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split_texts = [self.split(t) for t in texts]
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
+        used = set().union(*split_texts)
+        if self.size > MEMO_BYTES:
+            self.memo = {w: self.memo[w] for w in used if w in self.memo}
+            self.size = self._bytes(self.memo, self.memo.values())
         memo = self.memo
-        new = [w for w in set().union(*split_texts) if w not in memo]
+        new = [w for w in used if w not in memo]
         for at in range(0, len(new), 20_000):
             words = new[at : at + 20_000]
-            memo.update(zip(words, self.encode_words(words), strict=True))
+            ids = self.encode_words(words)
+            memo.update(zip(words, ids, strict=True))
+            self.size += self._bytes(words, ids)
         return [b"".join(map(memo.__getitem__, words)) for words in split_texts]
 
+    @staticmethod
+    def _bytes(words, ids) -> int:
+        return sum(map(len, words)) + sum(map(len, ids)) + ENTRY_BYTES * len(words)
+
 
 def pack_ids(ids) -> bytes:
     return array("I", ids).tobytes()

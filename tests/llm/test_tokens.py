@@ -5,10 +5,9 @@ import numpy as np
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadcast.llm import byte_bpe, packing, token_counts, token_files
+from roadcast.llm import byte_bpe, packing, token_counts, token_files, word_encoder
 from roadcast.llm.word_encoder import library_encoder
 
 from .conftest import ODD_TEXTS, vocabulary
@@ -34,8 +33,16 @@ def test_word_by_word_ids_equal_the_library(text):
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     ours = byte_bpe.load_vocabulary(RANKS)
     assert ours.encode_texts([text]) == [packed(library.encode_ordinary(text))]
-    token = byte_bpe.load_token_bytes(RANKS)
-    assert b"".join(token[i] for i in memoryview(ours.encode_texts([text])[0]).cast("I")) == text.encode()
+    assert ours.decode(ours.encode_texts([text])[0]) == text.encode()
+
+
+def test_memory_for_words_is_bounded(monkeypatch):
+    monkeypatch.setattr(word_encoder, "MEMO_BYTES", 5_000)
+    encode = word_encoder.WordEncoder(lambda words: [w.encode() for w in words], str.split)
+    for at in range(50):
+        words = [f"w{i}" for i in range(at, at + 20)]
+        assert encode([" ".join(words)]) == ["".join(words).encode()]
+        assert len(encode.memo) < 50
 
 
 def test_perfect_hash_has_one_slot_a_key():
@@ -55,7 +62,7 @@ def test_counts(odd_docs, no_docs):
 
 def test_byte_level_round_trip(odd_docs, no_docs):
     encoded = byte_bpe.encode_documents(odd_docs, RANKS)
-    rows = encoded.select("doc_id", byte_bpe.decode_ids(F.col("ids"), RANKS)).collect()
+    rows = encoded.select("doc_id", "decoded").collect()
     assert sorted((i, bytes(b)) for i, b in rows) == sorted((i, (t or "").encode()) for i, t in ODD_TEXTS)
     assert byte_bpe.encode_documents(no_docs, RANKS).count() == 0
 
