@@ -43,7 +43,7 @@ def check_configs(configs) -> None:
             raise ValueError(f"unknown configuration {(g, sm, rm)!r}")
 
 
-def _fits(configs, variant: str):
+def fits_of(configs, variant: str):
     """(config, fit_key, growth, seasonality_mode, regressor_mode) per fit of a variant."""
     out = []
     for g, s, r in configs:
@@ -76,8 +76,8 @@ def backtest(features: DataFrame, configs, split_date: str = "2020-01-01", horiz
     ``features``: ``segment_id, ds, split, y`` and the regressor columns.  Returns
     ``(models, frame)``: the model rows keyed by ``segment_id, fit_key, variant`` and the
     forecast frame (each series' training days with y plus the ``horizon_days`` days from
-    ``split_date``, with ``config``, ``variant``, ``fit_key``, ``split``, ``y`` and the
-    regressors), ready for ``forecast.predict`` and friends.
+    ``split_date``, with ``variant``, ``fit_key``, ``split``, ``y`` and the regressors, once per
+    fit), ready for ``forecast.predict`` and friends.
     """
     check_configs(configs)
     split = F.lit(split_date).cast("date")
@@ -85,12 +85,12 @@ def backtest(features: DataFrame, configs, split_date: str = "2020-01-01", horiz
     reg_ok = F.lit(True)
     for r in regressors:
         reg_ok = reg_ok & F.col(r).isNotNull()
-    names = ["config", "fit_key", "growth", "seasonality_mode", "regressor_mode"]
+    names = ["fit_key", "growth", "seasonality_mode", "regressor_mode"]
     parts = []
     for v in variants:
         rows = base if v == "baseline" else base.filter(reg_ok)
-        fits = sorted({f[1:] for f in _fits(configs, v)})
-        parts.append(_explode(rows.withColumn("variant", F.lit(v)), fits, names[1:]))
+        fits = sorted({f[1:] for f in fits_of(configs, v)})
+        parts.append(_explode(rows.withColumn("variant", F.lit(v)), fits, names))
     train = parts[0]
     for p in parts[1:]:
         train = train.unionByName(p)
@@ -98,7 +98,7 @@ def backtest(features: DataFrame, configs, split_date: str = "2020-01-01", horiz
 
     frame = forecast_rows(features, split_date, horizon_days, regressors)
     per_variant = [
-        _explode(frame.withColumn("variant", F.lit(v)), [f[:2] for f in _fits(configs, v)], names[:2])
+        _explode(frame.withColumn("variant", F.lit(v)), sorted({f[1:2] for f in fits_of(configs, v)}), ["fit_key"])
         for v in variants
     ]
     out = per_variant[0]

@@ -28,7 +28,7 @@ GROWTHS = ("linear", "flat")
 
 
 def model_schema(keys) -> str:
-    """DDL of a model row: keys, variant, settings, status and coefficients."""
+    """DDL of a model row: keys, variant, settings and coefficients."""
     names = [f"{k} string" for k in keys] + ["variant string"] + [f"{s} string" for s in SETTING_FIELDS]
     return ", ".join(names + [f"{name} {dtype}" for name, dtype in MODEL_FIELDS])
 
@@ -40,7 +40,7 @@ def fit_models(train: DataFrame, keys, regressors_by_variant: dict, **options) -
     regressor columns; rows must already be the ones to fit on (no NULL ``y`` or
     regressor).  Only the needed columns reach Python, hash-partitioned by series into
     ``spark.sql.shuffle.partitions`` tasks.  A group with fewer than two
-    rows yields a row with ``status = 'too_few_rows'`` and NULL coefficients.
+    rows yields a row with ``n_train`` and NULL coefficients.
     """
     keys = list(keys)
     regs = sorted({r for names in regressors_by_variant.values() for r in names})

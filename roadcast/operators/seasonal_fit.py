@@ -31,6 +31,8 @@ import pandas as pd
 
 EPOCH = pd.Timestamp("1970-01-01")
 WEEK, YEAR = 7.0, 365.25
+#: Sine and cosine pairs of the weekly and the yearly seasonality.
+WEEKLY_ORDER, YEARLY_ORDER = 3, 10
 
 
 def fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
@@ -65,14 +67,13 @@ def _standardise(x: np.ndarray):
 
 def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, seasonality_mode: str,
                regressor_mode: str, growth: str = "linear", n_changepoints: int = 25,
-               changepoint_range: float = 0.8, weekly_order: int = 3, yearly_order: int = 10,
-               changepoint_prior: float = 0.05, seasonality_prior: float = 10.0,
-               regressor_prior: float = 10.0, trend_prior: float = 5.0, sigma_prior: float = 0.5,
+               changepoint_range: float = 0.8, changepoint_prior: float = 0.05,
+               seasonality_prior: float = 10.0, regressor_prior: float = 10.0, trend_prior: float = 5.0, sigma_prior: float = 0.5,
                max_iter: int = 200, tol: float = 1e-7) -> dict:
     """Fit one series; ``days`` are days since 1970-01-01, ``regs`` is n x R."""
     n, r = len(y), regs.shape[1]
     if n < 2:
-        return {"status": "too_few_rows", "n_train": n}
+        return {"n_train": n}
     order = np.argsort(days, kind="stable")
     days, y, regs = days[order].astype(float), y[order].astype(float), regs[order].astype(float)
     y_scale = float(np.max(np.abs(y))) or 1.0
@@ -82,7 +83,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, seasonality_mo
     t = (days - d0) / span
     cps = changepoint_positions(t, n_changepoints, changepoint_range) if growth == "linear" else np.zeros(0)
     hinge = np.maximum(t[:, None] - cps[None, :], 0.0)
-    season = np.hstack([fourier(days, WEEK, weekly_order), fourier(days, YEAR, yearly_order)])
+    season = np.hstack([fourier(days, WEEK, WEEKLY_ORDER), fourier(days, YEAR, YEARLY_ORDER)])
     stats = [_standardise(regs[:, i]) for i in range(r)]
     reg_mean = np.array([s[0] for s in stats])
     reg_scale = np.array([s[1] for s in stats])
@@ -90,7 +91,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, seasonality_mo
     xr = (regs - reg_mean) / reg_scale if r else np.zeros((n, 0))
     xr[:, ~active] = 0.0
 
-    n_season, n_trend = season.shape[1], 2 + len(cps)
+    n_trend = 2 + len(cps)
     mul_blocks, add_blocks = [], []
     (mul_blocks if seasonality_mode == "multiplicative" else add_blocks).append(("season", season))
     (mul_blocks if regressor_mode == "multiplicative" else add_blocks).append(("reg", xr))
@@ -185,9 +186,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, seasonality_mo
     for name, b in add_blocks:
         beta[name] = ba[offset_a:offset_a + b.shape[1]]
         offset_a += b.shape[1]
-    season_beta = beta["season"]
     return {
-        "status": "ok",
         "n_train": n,
         "t0": (EPOCH + pd.Timedelta(days=d0)).date(),
         "t_span": span,
@@ -197,21 +196,23 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, seasonality_mo
         "sigma": float(sigma),
         "changepoints": [float(v) for v in cps],
         "delta": [float(v) for v in delta],
-        "beta_weekly": [float(v) for v in season_beta[: 2 * weekly_order]],
-        "beta_yearly": [float(v) for v in season_beta[2 * weekly_order: n_season]],
-        "beta_reg": [float(v) for v in beta["reg"]],
-        "reg_mean": [float(v) for v in reg_mean],
-        "reg_scale": [float(v) for v in reg_scale],
+        "beta": [float(v) for v in np.concatenate([beta["season"], beta["reg"]])],
+        "reg_mean": [float(v) for v in reg_mean] if r else None,
+        "reg_scale": [float(v) for v in reg_scale] if r else None,
     }
 
 
+#: A model row after its keys, variant and settings.  With u days since 1970-01-01 and
+#: t = (day - t0) / t_span, trend = m + k t + sum of delta[j] max(t - changepoints[j], 0).
+#: ``beta`` holds one coefficient per term: sine and cosine of 2 pi i u / 7 for i = 1..3, of
+#: 2 pi i u / 365.25 for i = 1..10, then (x - reg_mean) / reg_scale of each regressor.  With M and A
+#: the sums over multiplicative and additive terms, yhat = y_scale (trend (1 + M) + A), and
+#: the noise's standard deviation is sigma y_scale.  Below two rows only n_train is set.
 MODEL_FIELDS = [
-    ("status", "string"), ("n_train", "int"), ("t0", "date"), ("t_span", "double"),
+    ("n_train", "bigint"), ("t0", "date"), ("t_span", "double"),
     ("y_scale", "double"), ("k", "double"), ("m", "double"), ("sigma", "double"),
     ("changepoints", "array<double>"), ("delta", "array<double>"),
-    ("beta_weekly", "array<double>"), ("beta_yearly", "array<double>"),
-    ("regressors", "array<string>"), ("beta_reg", "array<double>"),
-    ("reg_mean", "array<double>"), ("reg_scale", "array<double>"),
+    ("beta", "array<double>"), ("reg_mean", "array<double>"), ("reg_scale", "array<double>"),
 ]
 
 SETTING_FIELDS = ["growth", "seasonality_mode", "regressor_mode"]
@@ -235,12 +236,15 @@ def fit_group(keys: list, regressors_by_variant: dict, options: dict):
         row = {c: first[c] for c in keys + ["variant"] + SETTING_FIELDS}
         for name, _ in MODEL_FIELDS:
             row[name] = res.get(name)
-        row["regressors"] = names
         return pd.DataFrame([row])
 
     return run
 
 
+def is_fitted(model) -> bool:
+    return model is not None and model["n_train"] >= 2
+
+
 def evaluate_model(model, days: np.ndarray, regs: np.ndarray, width: float = 0.95) -> dict:
     """Terms of a stored model at the given days (days since 1970-01-01).
 
@@ -250,7 +254,7 @@ def evaluate_model(model, days: np.ndarray, regs: np.ndarray, width: float = 0.9
     ``yhat`` and the interval half-width ``half``.
     """
     n = len(days)
-    if model is None or model["status"] != "ok":
+    if not is_fitted(model):
         nan = np.full(n, np.nan)
         return {"trend": nan, "weekly": nan, "yearly": nan, "effects": np.full((n, regs.shape[1]), np.nan),
                 "mul": nan, "add": nan, "yhat": nan, "half": nan}
@@ -260,11 +264,9 @@ def evaluate_model(model, days: np.ndarray, regs: np.ndarray, width: float = 0.9
     cps = np.asarray(model["changepoints"], float)
     delta = np.asarray(model["delta"], float)
     trend = model["m"] + model["k"] * t + np.maximum(t[:, None] - cps[None, :], 0.0) @ delta
-    bw = np.asarray(model["beta_weekly"], float)
-    by = np.asarray(model["beta_yearly"], float)
-    weekly = fourier(days, WEEK, len(bw) // 2) @ bw
-    yearly = fourier(days, YEAR, len(by) // 2) @ by
-    br = np.asarray(model["beta_reg"] if model["beta_reg"] is not None else [], float)
+    bw, by, br = np.split(np.asarray(model["beta"], float), [2 * WEEKLY_ORDER, 2 * (WEEKLY_ORDER + YEARLY_ORDER)])
+    weekly = fourier(days, WEEK, WEEKLY_ORDER) @ bw
+    yearly = fourier(days, YEAR, YEARLY_ORDER) @ by
     if len(br):
         mean = np.asarray(model["reg_mean"], float)
         scale = np.asarray(model["reg_scale"], float)
@@ -322,7 +324,7 @@ def evaluate_group(keys: list, regressors: list, frame_columns: list, output: st
         else:
             rel_s = model is not None and model["seasonality_mode"] == "multiplicative"
             rel_r = model is not None and model["regressor_mode"] == "multiplicative"
-            y_scale = model["y_scale"] if model is not None and model["status"] == "ok" else np.nan
+            y_scale = model["y_scale"] if is_fitted(model) else np.nan
             out["trend"] = res["trend"]
             out["weekly"] = res["weekly"] if rel_s else y_scale * res["weekly"]
             out["yearly"] = res["yearly"] if rel_s else y_scale * res["yearly"]

@@ -33,6 +33,6 @@ def daily_feature_panel(spark: SparkSession, tables_dir: str, station: str = STA
     return feature_panel_table(spark, tables_dir, station)
 
 
-def feature_panel_table(spark: SparkSession, tables_dir: str, station: str = STATION) -> DataFrame:
-    panel = speed_jobs.daily_speed_panel(spark, tables_dir)
+def feature_panel_table(spark: SparkSession, tables_dir: str, station: str = STATION, only: DataFrame | None = None) -> DataFrame:
+    panel = speed_jobs.daily_speed_panel(spark, tables_dir, only)
     return cov.feature_panel(panel, daily_covariates(spark, tables_dir, station))

@@ -30,17 +30,17 @@ DEFAULT_CONFIG = ("linear", "multiplicative", "multiplicative")
 KEYS = ["segment_id", "fit_key"]
 
 
-def features(spark: SparkSession, tables_dir: str, screened: bool = True) -> DataFrame:
-    """The feature panel, optionally restricted to series that pass the flatness screen,
-    materialised in the checkpoint folder."""
-    feats = materialize(feature_jobs.feature_panel_table(spark, tables_dir), "features")
+def features(spark: SparkSession, tables_dir: str, screened: bool = True, only: DataFrame | None = None) -> DataFrame:
+    """The feature panel, optionally restricted to series that pass the flatness screen and
+    to the segment ids of ``only``, materialised in the checkpoint folder."""
+    feats = materialize(feature_jobs.feature_panel_table(spark, tables_dir, only=only), "features")
     if screened:
         feats = pnl.kept_series(feats, MIN_CV)
     return feats
 
 
-def _backtest(spark, tables_dir, configs, screened=True, variants=("baseline", "regressors")):
-    feats = features(spark, tables_dir, screened)
+def _backtest(spark, tables_dir, configs, variants=fc.VARIANTS):
+    feats = features(spark, tables_dir)
     models, frame = ev.backtest(feats, configs, SPLIT_DATE, HORIZON_DAYS, REGRESSORS, variants)
     return feats, models, frame
 
@@ -49,43 +49,65 @@ def _config(growth, seasonality_mode, regressor_mode):
     return [(growth, seasonality_mode, regressor_mode)]
 
 
-def baseline_fit(spark: SparkSession, tables_dir: str, growth: str = "linear",
-                 seasonality_mode: str = "multiplicative") -> DataFrame:
-    """One baseline model row (trend, weekly and yearly seasonality) per kept series."""
+def _model_rows(series: DataFrame, models: DataFrame, config, variants) -> DataFrame:
+    """A row in the stored format for every series and variant, also where there was nothing to fit on."""
+    settings = [F.lit(value).alias(name) for name, value in zip(fc.SETTING_FIELDS, config)]
+    every = series.select("segment_id").distinct().select("segment_id", F.explode(F.array(*map(F.lit, variants))).alias("variant"), *settings)
+    fields = [name for name, _ in fc.MODEL_FIELDS]
+    rows = every.join(models.select("segment_id", "variant", *fields), ["segment_id", "variant"], "left")
+    return rows.withColumn("n_train", F.coalesce("n_train", F.lit(0).cast("long")))
+
+
+def baseline_fit(spark: SparkSession, tables_dir: str, growth: str = "linear", seasonality_mode: str = "multiplicative",
+                 regressor_mode: str = "multiplicative") -> DataFrame:
+    """One baseline model row (trend, weekly and yearly seasonality) per kept series; reads speed exports only."""
     panel = pnl.kept_series(materialize(speed_jobs.daily_speed_panel(spark, tables_dir), "speed-panel"), MIN_CV)
-    models, _ = ev.backtest(panel, _config(growth, seasonality_mode, "additive"), SPLIT_DATE, HORIZON_DAYS, [], ("baseline",))
-    return models.drop("fit_key")
+    config = (growth, seasonality_mode, regressor_mode)
+    models, _ = ev.backtest(panel, [config], SPLIT_DATE, HORIZON_DAYS, [], ("baseline",))
+    return _model_rows(panel, models, config, ("baseline",))
 
 
 def regressor_fit(spark: SparkSession, tables_dir: str, growth: str = "linear",
                   seasonality_mode: str = "multiplicative", regressor_mode: str = "multiplicative") -> DataFrame:
     """One regressor-model row per kept series (five daily regressors)."""
-    _, models, _ = _backtest(spark, tables_dir, _config(growth, seasonality_mode, regressor_mode), variants=("regressors",))
-    return models.drop("fit_key")
+    config = (growth, seasonality_mode, regressor_mode)
+    feats, models, _ = _backtest(spark, tables_dir, [config], ("regressors",))
+    return _model_rows(feats, models, config, ("regressors",))
+
+
+def stored_models(spark: SparkSession, tables_dir: str, growth: str = "linear", seasonality_mode: str = "multiplicative",
+                  regressor_mode: str = "multiplicative", path: str | None = None) -> DataFrame:
+    """Fit both models of every kept series and store them as a table that other runs can forecast from.
+
+    The columns are fixed; ``seasonal_fit.MODEL_FIELDS`` states what each means and how a
+    forecast follows from them.  Fails if ``path`` exists.
+    """
+    path, config = path or fresh_dir(spark, "models"), (growth, seasonality_mode, regressor_mode)
+    feats, models, _ = _backtest(spark, tables_dir, [config])
+    rows = _model_rows(feats, models, config, fc.VARIANTS)
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def predict_from_models(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Forecasts of stored models over the training days and the holdout, without fitting.
 
-    ``path`` is a table of model rows stored by an earlier call; where it is new or not given,
+    ``path`` is a table of model rows stored by an earlier run; where it is new or not given,
     the models are fitted and stored there first.
     """
     path = path or fresh_dir(spark, "models")
     if not _committed(spark, path):
-        _, models, _ = _backtest(spark, tables_dir, [DEFAULT_CONFIG])
-        models.write.parquet(path)
-    stored = spark.read.parquet(path)
-    feats = features(spark, tables_dir)
-    frame = ev.forecast_rows(feats, SPLIT_DATE, HORIZON_DAYS, REGRESSORS)
-    frame = frame.join(stored.select(*KEYS, "variant"), "segment_id")
-    return fc.predict(stored, frame, KEYS, REGRESSORS).select("segment_id", "variant", "ds", "yhat")
+        stored_models(spark, tables_dir, path=path)
+    frame = ev.forecast_rows(features(spark, tables_dir), SPLIT_DATE, HORIZON_DAYS, REGRESSORS)
+    frame = frame.withColumn("variant", F.explode(F.array(*map(F.lit, fc.VARIANTS))))
+    return fc.predict(spark.read.parquet(path), frame, ["segment_id"], REGRESSORS).select("segment_id", "variant", "ds", "yhat")
 
 
 def stored_model_outlook(spark: SparkSession, tables_dir: str, models_path: str | None = None,
                          first_day: str = "2020-01-01", last_day: str = "2020-06-30") -> DataFrame:
     """Forecast every stored baseline model for each day of a range, without fitting.
 
-    ``models_path`` is a table of ``baseline_fit`` rows; without it, one is stored first.
+    ``models_path`` is a table of stored model rows; without it, baseline models are stored first.
     """
     if models_path is None:
         models_path = fresh_dir(spark, "models")
@@ -126,18 +148,18 @@ def actual_vs_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return actual.join(pred, ["segment_id", "ds"], "full").select("segment_id", "ds", "split", "y", "yhat")
 
 
-def _comparison(spark, tables_dir, configs, screened=True):
-    """Errors of every series, configuration and variant; a series without any
-    forecast (no training value) gets n = 0 and NULL errors."""
-    feats, models, frame = _backtest(spark, tables_dir, configs, screened)
-    pred = fc.predict(models, frame, KEYS, REGRESSORS)
-    errors = scoring.forecast_errors(pred, ["segment_id", "config", "variant"], SPLIT_DATE, SCORE_UNTIL)
-    labels = sorted({ev.config_label(*c) for c in configs})
-    combos = F.array(*[F.struct(F.lit(c).alias("config"), F.lit(v).alias("variant"))
-                       for c in labels for v in ("baseline", "regressors")])
-    series = feats.groupBy("segment_id").agg(F.count(F.lit(1)).alias("_rows")).select("segment_id")
-    every = series.select("segment_id", F.inline(combos))
-    out = every.join(errors, ["segment_id", "config", "variant"], "left")
+def compare(feats: DataFrame, configs) -> DataFrame:
+    """Holdout errors of every series of a feature panel, for each configuration and variant.
+
+    A series without any forecast (no training value) gets n = 0 and NULL errors.  A fit
+    that several configurations share is scored once, so their errors are equal to the last bit.
+    """
+    models, frame = ev.backtest(feats, configs, SPLIT_DATE, HORIZON_DAYS, REGRESSORS)
+    errors = scoring.forecast_errors(fc.predict(models, frame, KEYS, REGRESSORS), [*KEYS, "variant"], SPLIT_DATE, SCORE_UNTIL)
+    fits = sorted({(fit[0], v, fit[1]) for v in fc.VARIANTS for fit in ev.fits_of(configs, v)})
+    combos = F.array(*[F.struct(F.lit(c).alias("config"), F.lit(v).alias("variant"), F.lit(k).alias("fit_key")) for c, v, k in fits])
+    every = feats.select("segment_id").distinct().select("segment_id", F.inline(combos))
+    out = every.join(errors, [*KEYS, "variant"], "left")
     return out.select("segment_id", "config", "variant", "root_sse", "rmse",
                       F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
@@ -145,7 +167,7 @@ def _comparison(spark, tables_dir, configs, screened=True):
 def model_comparison(spark: SparkSession, tables_dir: str, growth: str = "linear",
                      seasonality_mode: str = "multiplicative", regressor_mode: str = "multiplicative") -> DataFrame:
     """Holdout error of the baseline and the regressor model per kept series."""
-    scores = _comparison(spark, tables_dir, _config(growth, seasonality_mode, regressor_mode))
+    scores = compare(features(spark, tables_dir), _config(growth, seasonality_mode, regressor_mode))
     return scores.select("segment_id", "variant", "root_sse", "rmse", "n")
 
 
@@ -174,7 +196,7 @@ def config_grid_losses(spark: SparkSession, tables_dir: str, path: str | None =
     configuration; no winner is chosen.
     """
     configs = ev.read_configs(tables.model_grid(spark, tables_dir))
-    scores = _comparison(spark, tables_dir, configs)
+    scores = compare(features(spark, tables_dir), configs)
     losses = scores.filter(F.col("root_sse").isNotNull()).groupBy("config", "variant").agg(
         F.avg("root_sse").alias("mean_error"), F.count(F.lit(1)).alias("n_series")
     )

@@ -131,9 +131,12 @@ def extract_daily_panel(spark: SparkSession, tables_dir: str, list_name: str = "
     return spd.daily_speed_panel(extract.extract_as_lines(back), split_date=SPLIT_DATE)
 
 
-def daily_speed_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dense daily panel of matched segments with train/test split."""
-    return spd.daily_speed_panel(_parsed(spark, tables_dir), split_date=SPLIT_DATE)
+def daily_speed_panel(spark: SparkSession, tables_dir: str, only: DataFrame | None = None) -> DataFrame:
+    """Dense daily panel of matched segments with train/test split; ``only`` may list the segment ids wanted."""
+    lines = _parsed(spark, tables_dir)
+    if only is not None:
+        lines = seg.select_segments(lines, only)
+    return spd.daily_speed_panel(lines, split_date=SPLIT_DATE)
 
 
 def series_cv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,10 +35,10 @@ def read_speed_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def read_segment_list_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Allow-list lines (ordinal, tab, entry) of each list as ``list_name``, ``ordinal`` and ``entry``.
 
-    An ordinal that is no integer is NULL; a line without a tab has neither.
+    An ordinal that is no integer is NULL, as is an empty entry; a line without a tab has neither.
     """
     tab = F.instr("line", "\t")
-    entry = F.when(tab > 0, F.expr("substring(line, instr(line, '\t') + 1)"))
+    entry = F.when(tab > 0, F.nullif(F.expr("substring(line, instr(line, '\t') + 1)"), F.lit("")))
     ordinal = F.when(tab > 0, F.substring_index("line", "\t", 1)).try_cast("int")
     return _lines(spark, paths, "list_name").select("list_name", ordinal.alias("ordinal"), entry.alias("entry"))
 

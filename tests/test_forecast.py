@@ -80,10 +80,10 @@ def test_degenerate_series_do_not_fail(spark, planted_panel):
     panel, split_at = planted_panel
     feats = panel.filter(F.col("segment_id").isin("constant", "empty", "single"))
     models, frame = ev.backtest(feats, [("linear", "multiplicative", "multiplicative")], str(split_at), 91)
-    status = {(r.segment_id, r.variant): r.status for r in models.collect()}
-    assert status[("constant", "baseline")] == "ok"
-    assert status[("single", "baseline")] == "too_few_rows"
-    assert ("empty", "baseline") not in status
+    fitted = {(r.segment_id, r.variant): (r.n_train, r.y_scale, r.beta) for r in models.collect()}
+    assert fitted[("constant", "baseline")][:2] == (60, 42.0)
+    assert fitted[("single", "baseline")] == (1, None, None)
+    assert ("empty", "baseline") not in fitted
     pred = fc.predict(models, frame, ["segment_id", "fit_key"], REGS)
     const = [r.yhat for r in pred.filter("segment_id = 'constant'").collect()]
     assert all(v is not None and abs(v - 42.0) < 1e-6 for v in const)

@@ -1,5 +1,4 @@
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,9 +19,9 @@ def test_text_files(spark, scratch):
     b = write(scratch + "/b.txt", "5,6\t1\n")
     rows = [tuple(r) for r in raw_files.read_speed_files(spark, {"2019": a, "2020Q1": b}).collect()]
     assert sorted(rows) == [("2019", ""), ("2019", " 1,2\tx "), ("2019", "1,2\t3.5,,NaN"), ("2020Q1", "5,6\t1")]
-    c = write(scratch + "/c.txt", "1\t 10,20 \nx\t3;4\nno tab\n\t5,6\n")
+    c = write(scratch + "/c.txt", "1\t 10,20 \nx\t3;4\nno tab\n\t5,6\n7\t\n")
     got = [tuple(r) for r in raw_files.read_segment_list_files(spark, {"validation": c}).collect()]
-    assert got == [("validation", 1, " 10,20 "), ("validation", None, "3;4"), ("validation", None, None), ("validation", None, "5,6")]
+    assert got == [("validation", 1, " 10,20 "), ("validation", None, "3;4"), ("validation", None, None), ("validation", None, "5,6"), ("validation", 7, None)]
 
 
 def test_weather_csv_keeps_quoted_commas(spark, scratch):
@@ -53,7 +52,9 @@ def test_missing_column_is_named(spark, scratch, small_dir):
 
 def test_jobs_run_without_malformed_lines(spark, scratch, small_dir):
     clean = scratch + "/clean"
-    shutil.copytree(small_dir, clean, ignore=shutil.ignore_patterns("speed_exports*", "documents*", "line*"))
+    os.makedirs(clean)
+    for name in ("weather_reports.parquet", "incidents.parquet"):
+        os.symlink(f"{small_dir}/{name}", f"{clean}/{name}")
     exports = tables.read_table(spark, small_dir, "speed_exports")
     bad = speed_jobs.speed_line_rejects(spark, small_dir, scratch + "/quarantine")
     assert bad.count() > 0 and os.path.exists(scratch + "/quarantine")
