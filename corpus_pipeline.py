@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, works on all documents its predecessor kept and
 decides with one operator of ``roadcast.llm``.  All but the last return documents with the
 columns they came with.  An id names one document: what is decided for an id holds for every
-row that repeats it, and documents without an id pass the deduplication stages.
+row that repeats it, and documents without an id pass the deduplication stages.  Null and
+empty texts are no copies of texts with words; an empty table passes every stage.
 """
 
 from __future__ import annotations
@@ -42,8 +43,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
+    """Training sequences as pieces of documents, each with its token ids and its place in a sequence.
+
+    ``ids`` holds little-endian unsigned 32-bit integers; the pieces of a ``sequence_id``, in order of
+    ``offset``, are the whole sequence.
+    """
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS, keep_ids=True)
 
 
 STAGES = [
