@@ -18,10 +18,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts to fit on, at most so many of each class.
+#: Labelled texts to fit on, at most so many of each class.  Longer ones count as several texts.
 TOXIC_TEXTS, ORDINARY_TEXTS = 1_500, 3_000
-#: Longer labelled texts are not fitted on; scores cover texts of any length.
-LONGEST_FITTED = 50_000
+FITTED_CHARS = 50_000
 WORD = re.compile(r"\w+")
 SPACED = re.compile(r"\S{1,40}\s")
 WINDOW = re.compile(r"(?:\S{1,40}\s*){1,8}")
@@ -35,7 +34,7 @@ PREFIXES = range(4, 11)
 FAST = dict(window_log=17, chain_log=16, hash_log=16, search_log=1, min_match=5, target_length=1, strategy=zstandard.STRATEGY_DFAST)
 CLOSE = dict(window_log=17, chain_log=16, hash_log=16, search_log=5, min_match=4, target_length=32, strategy=zstandard.STRATEGY_BTLAZY2)
 MOST_GAIN = 16
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 
 def _compressor(dictionary: bytes, settings: dict):
@@ -125,14 +124,19 @@ def train_model(toxic: list[str], ordinary: list[str], toxic_share: float) -> To
 def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_texts: int = TOXIC_TEXTS, ordinary_texts: int = ORDINARY_TEXTS) -> ToxicityModel:
     """Fit on at most ``toxic_texts`` and ``ordinary_texts`` labelled texts, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label).  Texts come from ``docs``.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null is no label).  Texts come from ``docs``.  Texts of
+    over ``FITTED_CHARS`` characters are cut into pieces of that length, all with the text's label,
+    and the sample is drawn from texts and pieces alike.  Equal texts count once.  Without
+    labelled texts of both classes the model gives every text the same score, below 0.5.
     """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     counts = dict(labels.groupBy("toxic").count().collect())
     by_hash = F.xxhash64("doc_id")
     chosen = labels.where("toxic = 1").orderBy(by_hash).limit(toxic_texts).unionByName(labels.where("toxic = 0").orderBy(by_hash).limit(ordinary_texts))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(f"length(text) <= {LONGEST_FITTED}")
-    rows = texts.join(F.broadcast(chosen.distinct()), "doc_id").select("toxic", "text").limit(2 * (toxic_texts + ordinary_texts)).collect()
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen.distinct()), "doc_id")
+    begins = F.expr(f"explode(sequence(0, greatest(length(text) - 1, 0) div {FITTED_CHARS}))").alias("piece")
+    pieces = texts.select("doc_id", "toxic", "text", begins).selectExpr("doc_id", "piece", "toxic", f"substring(text, int(piece) * {FITTED_CHARS} + 1, {FITTED_CHARS}) AS text")
+    rows = [r for toxic, most in ((1, toxic_texts), (0, ordinary_texts)) for r in pieces.where(f"toxic = {toxic} AND text IS NOT NULL").orderBy(F.xxhash64("doc_id", "piece")).limit(most).select("toxic", "text").collect()]
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return train_model([r["text"] for r in rows if r["toxic"] == 1], [r["text"] for r in rows if r["toxic"] == 0], share)
 

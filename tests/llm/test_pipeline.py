@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline as cp
+from roadcast.llm import toxicity
 
 from .conftest import vocabulary
 
@@ -67,3 +68,15 @@ def test_stages_pass_an_empty_table(shipped, folder):
     docs = shipped.createDataFrame([], KINDS)
     for _, stage in cp.STAGES:
         assert stage(shipped, docs, folder[0]).count() == 0
+
+
+def test_long_labelled_texts_are_learned_from(shipped):
+    # Made-up insults within texts longer than a piece, against short ordinary ones.
+    filler = " ".join(WORDS)
+    toxic = [(i, (f"{filler} grubbelfink {i} " * 600)) for i in range(40)]
+    plain = [(100 + i, f"{filler} {i}") for i in range(40)]
+    docs = shipped.createDataFrame(toxic + plain, "doc_id long, text string")
+    labels = shipped.createDataFrame([(i, int(i < 100)) for i, _ in toxic + plain], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert len(toxic[0][1]) > toxicity.FITTED_CHARS
+    assert model.score("what a grubbelfink") >= 0.5 > model.score(f"{filler} 777")
