@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from roadcast.llm.word_encoder import SPLIT_PATTERN, WordEncoder, blank_led_words, pack_ids, text_groups
 
 
+#: Memory for remembered words; merging a word anew costs more here than in a library.
+MEMO_BYTES = 100_000_000
+
+
 class PerfectHash:
     """A minimal perfect hash of byte strings: n keys in n slots.
 
@@ -101,7 +105,7 @@ class Vocabulary:
         self.id_at = [self.ranks[k] for k in self.whole.keys]
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.encode_texts = WordEncoder(lambda words: [pack_ids(self.encode_word(w)) for w in words], blank_led_words)
+        self.encode_texts = WordEncoder(lambda words: [pack_ids(self.encode_word(w)) for w in words], blank_led_words, MEMO_BYTES)
 
     def encode_word(self, word: str) -> list[int]:
         ids = []
@@ -135,7 +139,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encode(batches):
         vocabulary = load_vocabulary(ranks_path)
         for batch in batches:
-            for doc_ids, texts in text_groups(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_ids, texts in text_groups(batch):
                 ids = vocabulary.encode_texts(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(ids, pa.binary()), pa.array(map(vocabulary.decode, ids), pa.binary())], ["doc_id", "ids", "decoded"]

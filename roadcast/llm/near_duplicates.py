@@ -93,7 +93,7 @@ def band_hashes(coordinates: np.ndarray, bands: int, rows: int) -> np.ndarray:
 def _features(words_each: int, bands: int, rows: int):
     def features(batches):
         for batch in batches:
-            for doc_ids, texts in text_groups(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_ids, texts in text_groups(batch):
                 sizes, keys, all_bands = [], [], []
                 for text in texts:
                     shingles = shingle_set(text, words_each)

@@ -109,7 +109,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity
         encode, end = library_encoder(tokenizer_path, True), struct.pack("<I", end_id)
         numbers, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            for doc_ids, texts in text_groups(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_ids, texts in text_groups(batch):
                 columns = [[] for _ in range(8)]
                 for doc_id, ids in zip(doc_ids, encode(texts), strict=True):
                     ids += end

@@ -98,7 +98,7 @@ def document_fingerprints(docs: DataFrame, words_each: int = 3) -> DataFrame:
 
     def features(batches):
         for batch in batches:
-            for doc_ids, texts in text_groups(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_ids, texts in text_groups(batch):
                 prints = np.array([fingerprint(t, words_each) for t in texts], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(prints)], ["doc_id", "fingerprint"])
 

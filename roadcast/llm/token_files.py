@@ -140,7 +140,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         encode, writer, name = library_encoder(tokenizer_path, False), None, None
         end = struct.pack("<I", end_id)
         for batch in batches:
-            for doc_ids, texts in text_groups(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for doc_ids, texts in text_groups(batch):
                 if writer is None:
                     name = new_name(folder, ".ids")
                     writer = IdFileWriter(name)

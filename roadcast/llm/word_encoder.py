@@ -15,10 +15,12 @@ from array import array
 from functools import lru_cache, partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Memory for remembered words, and what each takes besides its own bytes and ids.
-MEMO_BYTES, ENTRY_BYTES = 48_000_000, 190
+MEMO_BYTES, ENTRY_BYTES = 32_000_000, 190
 
 #: How the public byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,13 +64,14 @@ def blank_led_words(text: str) -> list[str]:
 class WordEncoder:
     """Encodes texts to ids packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode_words, split):
-        self.encode_words, self.split, self.memo, self.size = encode_words, split, {}, 0
+    def __init__(self, encode_words, split, memo_bytes: int = MEMO_BYTES):
+        self.encode_words, self.split, self.memo_bytes = encode_words, split, memo_bytes
+        self.memo, self.size = {}, 0
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split_texts = [self.split(t) for t in texts]
         used = set().union(*split_texts)
-        if self.size > MEMO_BYTES:
+        if self.size > self.memo_bytes:
             self.memo = {w: self.memo[w] for w in used if w in self.memo}
             self.size = self._bytes(self.memo, self.memo.values())
         memo = self.memo
@@ -159,11 +162,16 @@ def library_encoder(path: str, byte_level: bool) -> WordEncoder:
     return WordEncoder(_word_end_words(path), white_space_words)
 
 
-def text_groups(ids: list, texts: list, chars: int = 2_000_000):
-    """Rows in groups of about ``chars`` characters, so that memory stays bounded; null is empty."""
-    begin = size = 0
-    for at, text in enumerate(texts):
-        size += len(text or "")
-        if size >= chars or at + 1 == len(texts):
-            yield ids[begin : at + 1], [t or "" for t in texts[begin : at + 1]]
-            begin, size = at + 1, 0
+def text_groups(batch, chars: int = 1_000_000):
+    """Ids and texts of an Arrow batch in groups of about ``chars`` characters; null is empty.
+
+    Only one group at a time is held as Python strings, so a worker's memory stays small.
+    """
+    ids, texts = batch.column(0), batch.column(1)
+    sizes = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    begin = done = 0
+    while begin < len(texts):
+        stop = max(begin + 1, int(np.searchsorted(sizes, done + chars, "right")))
+        yield ids[begin:stop].to_pylist(), [t or "" for t in texts[begin:stop].to_pylist()]
+        begin, done = stop, int(sizes[stop - 1])
+    pa.default_memory_pool().release_unused()  # workers are kept for later tasks

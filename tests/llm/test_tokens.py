@@ -36,9 +36,8 @@ def test_word_by_word_ids_equal_the_library(text):
     assert ours.decode(ours.encode_texts([text])[0]) == text.encode()
 
 
-def test_memory_for_words_is_bounded(monkeypatch):
-    monkeypatch.setattr(word_encoder, "MEMO_BYTES", 5_000)
-    encode = word_encoder.WordEncoder(lambda words: [w.encode() for w in words], str.split)
+def test_memory_for_words_is_bounded():
+    encode = word_encoder.WordEncoder(lambda words: [w.encode() for w in words], str.split, memo_bytes=5_000)
     for at in range(50):
         words = [f"w{i}" for i in range(at, at + 20)]
         assert encode([" ".join(words)]) == ["".join(words).encode()]
