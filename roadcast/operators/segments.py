@@ -16,6 +16,14 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+def entry_ids(entry: Column) -> Column:
+    """The ids of a typed entry as a struct of ``start_id`` and ``end_id``, both NULL if it has no two of them."""
+    parts = F.split(strip_space(entry), ",", -1)
+    start, end = (strip_space(F.get(parts, F.lit(i))) for i in (0, 1))
+    whole = (F.size(parts) == 2) & (start != "") & (end != "")
+    return F.struct(F.when(whole, start).alias("start_id"), F.when(whole, end).alias("end_id"))
+
+
 def segment_list_entries(lists: DataFrame) -> DataFrame:
     """Clean ``list_name, ordinal, start_id, end_id, segment_id`` per well-formed entry.
 
@@ -23,13 +31,8 @@ def segment_list_entries(lists: DataFrame) -> DataFrame:
     comma into two ids that are non-empty once stripped themselves.  Other entries
     (NULL, another separator, one or three ids) are dropped; repeats stay.
     """
-    parts = lists.select("list_name", "ordinal", F.split(strip_space(F.col("entry")), ",", -1).alias("_p"))
-    parts = parts.filter(F.size("_p") == 2).select(
-        "list_name", "ordinal",
-        strip_space(F.get("_p", 0)).alias("start_id"),
-        strip_space(F.get("_p", 1)).alias("end_id"),
-    )
-    parts = parts.filter((F.col("start_id") != "") & (F.col("end_id") != ""))
+    parts = lists.select("list_name", "ordinal", F.inline(F.array(entry_ids(F.col("entry")))))
+    parts = parts.filter(F.col("start_id").isNotNull())
     return parts.withColumn("segment_id", sp.segment_id(F.col("start_id"), F.col("end_id")))
 
 

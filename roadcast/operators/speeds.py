@@ -76,6 +76,26 @@ def parse_speed_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS, keep_text
     return parsed.withColumn("n_present", sp.count_present(F.col("speeds")).cast("int"))
 
 
+def split_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS) -> tuple[DataFrame, DataFrame]:
+    """Parsed lines, as ``parse_speed_lines`` gives them, and rejects, as ``speed_line_rejects`` does.
+
+    The raw lines are read and parsed once: both are written as one table, parted by the
+    reason of rejection, when this is called.
+    """
+    valid = F.col("reason").isNull()
+    speeds = F.when(valid, sp.speed_values_from_text(F.col("body")))
+    both = classify_lines(exports, periods).select(
+        "period", "reason",
+        F.when(F.col("reason") == "value_count", F.col("n_values")).alias("n_values"),
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(valid, sp.segment_id(F.col("start_id"), F.col("end_id"))).alias("segment_id"),
+        "start_id", "end_id", speeds.alias("speeds"),
+    ).withColumn("n_present", F.when(valid, sp.count_present(F.col("speeds"))).cast("int"))
+    staged = materialize(both, "speed-lines", partition_by="reason")
+    parsed = staged.filter(valid).select("period", "segment_id", "start_id", "end_id", "speeds", "n_present")
+    return parsed, staged.filter(~valid).select("period", "reason", "n_values", "line")
+
+
 def speed_line_rejects(exports: DataFrame, periods=cal.DEFAULT_PERIODS) -> DataFrame:
     """Malformed lines with the first reason that applies, raw text unchanged."""
     bad = classify_lines(exports, periods).filter(F.col("reason").isNotNull())

@@ -8,7 +8,7 @@ through the earliest and latest report times instead of an order-dependent fold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcast.functions import weather as wx
@@ -51,23 +51,24 @@ def clean_weather_reports(reports: DataFrame, year: str = "2019", keep_code: boo
     )
 
 
-def weather_report_rejects(reports: DataFrame, year: str = "2019") -> DataFrame:
-    """Measure fields of kept reports whose text is present but unreadable.
+def is_unreadable(field: str) -> Column:
+    """Whether a measure field holds text that is neither a number nor a declared gap.
 
     A temperature holding '*' is a declared missing value and a precipitation holding
-    'T' a trace; neither is a reject.
+    'T' a trace.
     """
-    kept = kept_reports(reports, year)
+    raw, declared = F.col(field), {"temp": "*", "precip": "T"}.get(field)
+    bad = (raw != "") & _CLEANERS[field](raw).isNull()
+    return bad & ~raw.contains(declared) if declared else bad
+
+
+def weather_report_rejects(reports: DataFrame, year: str = "2019") -> DataFrame:
+    """Measure fields of kept reports whose text is present but unreadable."""
     cells = F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("raw"), _CLEANERS[f](F.col(f)).alias("value"))
-        for f in MEASURE_FIELDS
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("raw"), is_unreadable(f).alias("bad")) for f in MEASURE_FIELDS
     ])
-    long = kept.select("station", "obs_time", F.inline(cells))
-    declared = ((F.col("field") == "temp") & F.col("raw").contains("*")) | (
-        (F.col("field") == "precip") & F.col("raw").contains("T")
-    )
-    bad = (F.col("raw") != "") & F.col("value").isNull() & ~declared
-    return long.filter(bad).select("station", "obs_time", "field", "raw")
+    long = kept_reports(reports, year).select("station", "obs_time", F.inline(cells))
+    return long.filter("bad").select("station", "obs_time", "field", "raw")
 
 
 _MEASURE_SOURCES = {"temp": "temp", "precipitation": "precip", "visibility": "visibility",

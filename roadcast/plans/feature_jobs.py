@@ -29,8 +29,9 @@ def daily_feature_panel(spark: SparkSession, tables_dir: str, station: str = STA
 
     Malformed speed lines are written to a quarantine folder.
     """
-    speed_jobs.write_quarantine(spark, tables_dir, quarantine)
-    return feature_panel_table(spark, tables_dir, station)
+    lines = speed_jobs.quarantined_lines(spark, tables_dir, quarantine)
+    panel = spd.daily_speed_panel(lines, split_date=speed_jobs.SPLIT_DATE)
+    return cov.feature_panel(panel, daily_covariates(spark, tables_dir, station))
 
 
 def feature_panel_table(spark: SparkSession, tables_dir: str, station: str = STATION, only: DataFrame | None = None) -> DataFrame:

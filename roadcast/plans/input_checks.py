@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.functions import speed as sp
 from roadcast.functions import weather as wx
 from roadcast.operators import incidents as inc
 from roadcast.operators import segments as seg
@@ -16,32 +17,37 @@ from roadcast.plans.weather_jobs import YEAR
 from roadcast.sources import tables
 
 
+def _speed_counts(exports: DataFrame) -> DataFrame:
+    lines = spd.classify_lines(exports)
+    valid = F.col("reason").isNull()
+    junk = F.size(F.filter("texts", lambda t: (t != "") & (t != "NaN"))) - sp.count_present(sp.speed_values_from_text(F.col("body")))
+    return lines.agg(*_pair("line", F.count(F.lit(1)), F.count_if(~valid)), *_pair("speed", F.sum(F.when(valid, F.col("n_values"))), F.sum(F.when(valid, junk))))
+
+
+def _pair(field: str, checked, unreadable):
+    return [F.coalesce(c, F.lit(0)).cast("long").alias(f"{field}_{n}") for c, n in ((checked, "n_checked"), (unreadable, "n_unreadable"))]
+
+
 def input_check(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """How many values of each raw field were checked and how many can't be read.
 
-    One row per ``source`` and ``field``, zeros for an empty table.  With ``strict`` any unreadable value
-    raises an error that names its source and field.
+    One row per ``source`` and ``field``, zeros for an empty table.  Each table is scanned once, into one
+    row of counts.  With ``strict`` any unreadable value raises an error that names its
+    source and field.
     """
-    exports, lists = tables.speed_exports(spark, tables_dir), tables.segment_lists(spark, tables_dir)
-    reports, crashes = tables.weather_reports(spark, tables_dir), tables.incidents(spark, tables_dir)
-
-    def rows(table: DataFrame) -> DataFrame:
-        return table.agg(F.count(F.lit(1)).alias("n"))
-
-    def check(source, field, checked: DataFrame, unreadable: DataFrame) -> DataFrame:
-        both = checked.toDF("n").select("n", F.lit(0).alias("bad")).unionByName(unreadable.toDF("bad").select(F.lit(0).alias("n"), "bad"))
-        sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for c, name in (("n", "n_checked"), ("bad", "n_unreadable"))]
-        return both.agg(*sums).select(F.lit(source).alias("source"), F.lit(field).alias("field"), "n_checked", "n_unreadable")
-
-    quality, kept = spd.speed_export_quality(exports), wo.kept_reports(reports, YEAR)
-    entries, bad_measures = seg.segment_list_entries(lists), wo.weather_report_rejects(reports, YEAR)
-    checks = [
-        check("speed_exports", "line", rows(exports), rows(spd.speed_line_rejects(exports))),
-        check("speed_exports", "speed", quality.agg(F.sum(F.col("n_present") + F.col("n_missing") + F.col("n_junk"))), quality.agg(F.sum("n_junk"))),
-        check("segment_lists", "entry", rows(lists), rows(lists).crossJoin(rows(entries).toDF("m")).select(F.col("n") - F.col("m"))),
-        *[check("weather_reports", f, rows(kept.filter(F.col(f) != "")), rows(bad_measures.filter(F.col("field") == f))) for f in wo.MEASURE_FIELDS],
-        check("incidents", "crash_date", rows(crashes), rows(inc.incident_date_rejects(crashes))),
-    ]
+    rows = F.count(F.lit(1))
+    lists = tables.segment_lists(spark, tables_dir)
+    reports = wo.kept_reports(tables.weather_reports(spark, tables_dir), YEAR)
+    counts = {
+        "speed_exports": (_speed_counts(tables.speed_exports(spark, tables_dir)), ["line", "speed"]),
+        "segment_lists": (lists.agg(*_pair("entry", rows, F.count_if(seg.entry_ids(F.col("entry"))["start_id"].isNull()))), ["entry"]),
+        "weather_reports": (reports.agg(*[c for f in wo.MEASURE_FIELDS for c in _pair(f, F.count_if(F.col(f) != ""), F.count_if(wo.is_unreadable(f)))]), wo.MEASURE_FIELDS),
+        "incidents": (tables.incidents(spark, tables_dir).agg(*_pair("crash_date", rows, F.count_if(inc.crash_day(F.col("crash_date")).isNull()))), ["crash_date"]),
+    }
+    checks = []
+    for source, (table, fields) in counts.items():
+        each = [F.struct(F.lit(source).alias("source"), F.lit(f).alias("field"), *[F.col(f"{f}_{n}").alias(n) for n in ("n_checked", "n_unreadable")]) for f in fields]
+        checks.append(table.select(F.inline(F.array(*each))))
     result = reduce(DataFrame.unionByName, checks)
     if strict:
         found = result.collect()  # one row per check

@@ -28,8 +28,7 @@ def _parsed(spark, tables_dir, keep_text=False):
 
 def parsed_speed_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Well-formed export lines as ids and a vector of hourly speeds; the others go to a quarantine folder."""
-    write_quarantine(spark, tables_dir, quarantine)
-    return _parsed(spark, tables_dir)
+    return quarantined_lines(spark, tables_dir, quarantine)
 
 
 def speed_line_rejects(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -37,10 +36,17 @@ def speed_line_rejects(spark: SparkSession, tables_dir: str, quarantine: str | N
     return write_quarantine(spark, tables_dir, quarantine)
 
 
-def write_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write rejected lines to a quarantine folder partitioned by reason; return them."""
+def quarantined_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Well-formed lines, once the others are in the quarantine folder; raw lines are parsed once for both."""
+    parsed, rejects = spd.split_lines(tables.speed_exports(spark, tables_dir))
+    write_quarantine(spark, tables_dir, quarantine, rejects)
+    return parsed
+
+
+def write_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None, rejects: DataFrame | None = None) -> DataFrame:
+    """Write rejected lines, found anew unless given, to a quarantine folder partitioned by reason; return them."""
     path = path or fresh_dir(spark, "speed-quarantine")
-    rejects = spd.speed_line_rejects(tables.speed_exports(spark, tables_dir))
+    rejects = spd.speed_line_rejects(tables.speed_exports(spark, tables_dir)) if rejects is None else rejects
     rejects.write.mode("errorifexists").partitionBy("reason").parquet(path)
     return spark.read.schema(rejects.schema).parquet(path).select("period", "reason", "n_values", "line")
 

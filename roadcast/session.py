@@ -50,14 +50,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/roadcast/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, partition_by: str | None = None):
     """Write ``df`` as a Parquet table below the shared folder and read it back.
 
+    With ``partition_by``, readers of some values of that column read only their files.
+
     Cuts the lineage: later steps and retries after a lost executor read the written
     files instead of recomputing the whole plan.  Computes ``df`` once (a reliable
     checkpoint would compute it twice unless it were cached first).
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from roadcast.plans import feature_jobs, incident_jobs, input_checks, speed_jobs, stream_jobs
+from roadcast.plans import feature_jobs, incident_jobs, input_checks, speed_jobs, stream_jobs, weather_jobs
 from roadcast.sources import raw_files, tables
 
 
@@ -79,6 +79,14 @@ def test_input_check(spark, small_dir):
     rows = {(r.source, r.field): (r.n_checked, r.n_unreadable) for r in input_checks.input_check(spark, small_dir).collect()}
     assert len(rows) == 9
     assert rows["speed_exports", "line"] == (tables.speed_exports(spark, small_dir).count(), speed_jobs.speed_line_rejects(spark, small_dir).count())
+    quality = speed_jobs.speed_export_quality(spark, small_dir).agg(F.sum(F.col("n_present") + F.col("n_missing") + F.col("n_junk")), F.sum("n_junk")).first()
+    assert rows["speed_exports", "speed"] == tuple(quality) and quality[1] > 0
+    rejects = weather_jobs.weather_report_rejects(spark, small_dir).groupBy("field").count().collect()
+    assert {f: bad for (source, f), (_, bad) in rows.items() if source == "weather_reports" and bad} == {r.field: r["count"] for r in rejects}
+    lists = tables.segment_lists(spark, small_dir).count()
+    assert rows["segment_lists", "entry"] == (lists, lists - speed_jobs.segment_list_entries(spark, small_dir).count())
+    plan = input_checks.input_check(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 4
     with pytest.raises(ValueError, match="speed_exports.line"):
         input_checks.input_check(spark, small_dir, strict=True)
     coverage = input_checks.weather_station_coverage(spark, small_dir)

@@ -165,3 +165,14 @@ def test_panel_fills_days_between_periods(spark):
     got = sorted((str(r.ds), r.split, r.y) for r in panel.collect())
     assert got == [("2019-01-01", "train", 10.0), ("2019-01-02", "train", 10.0), ("2019-01-03", "train", None),
                    ("2019-01-04", "train", None), ("2019-01-05", "test", 20.0)]
+
+
+def test_lines_are_split_in_one_parse(spark, odd_dir):
+    exports = spark.read.parquet(f"{odd_dir}/speed_exports.parquet")
+    parsed, rejects = spd.split_lines(exports)
+    for got, want in ((parsed, spd.parse_speed_lines(exports)), (rejects, spd.speed_line_rejects(exports))):
+        got = got.select(*want.columns)
+        assert got.dtypes == want.dtypes and got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
+    # Both come from the written table, not from the raw lines.
+    assert all("split(" not in t._jdf.queryExecution().executedPlan().toString() for t in (parsed, rejects))
