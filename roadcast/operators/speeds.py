@@ -76,7 +76,7 @@ def parse_speed_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS, keep_text
     return parsed.withColumn("n_present", sp.count_present(F.col("speeds")).cast("int"))
 
 
-def split_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS) -> tuple[DataFrame, DataFrame]:
+def split_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS, keep_text: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parsed lines, as ``parse_speed_lines`` gives them, and rejects, as ``speed_line_rejects`` does.
 
     The raw lines are read and parsed once: both are written as one table, parted by the
@@ -89,10 +89,10 @@ def split_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS) -> tuple[DataFr
         F.when(F.col("reason") == "value_count", F.col("n_values")).alias("n_values"),
         F.when(~valid, F.col("line")).alias("line"),
         F.when(valid, sp.segment_id(F.col("start_id"), F.col("end_id"))).alias("segment_id"),
-        "start_id", "end_id", speeds.alias("speeds"),
+        "start_id", "end_id", speeds.alias("speeds"), *([F.when(valid, F.col("texts")).alias("texts")] if keep_text else []),
     ).withColumn("n_present", F.when(valid, sp.count_present(F.col("speeds"))).cast("int"))
     staged = materialize(both, "speed-lines", partition_by="reason")
-    parsed = staged.filter(valid).select("period", "segment_id", "start_id", "end_id", "speeds", "n_present")
+    parsed = staged.filter(valid).drop("reason", "n_values", "line")
     return parsed, staged.filter(~valid).select("period", "reason", "n_values", "line")
 
 

@@ -28,7 +28,7 @@ def _parsed(spark, tables_dir, keep_text=False):
 
 def parsed_speed_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Well-formed export lines as ids and a vector of hourly speeds; the others go to a quarantine folder."""
-    return quarantined_lines(spark, tables_dir, quarantine)
+    return quarantined_lines(spark, tables_dir, quarantine).select("period", "segment_id", "start_id", "end_id", "speeds", "n_present")
 
 
 def speed_line_rejects(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -36,9 +36,9 @@ def speed_line_rejects(spark: SparkSession, tables_dir: str, quarantine: str | N
     return write_quarantine(spark, tables_dir, quarantine)
 
 
-def quarantined_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+def quarantined_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None, keep_text: bool = False) -> DataFrame:
     """Well-formed lines, once the others are in the quarantine folder; raw lines are parsed once for both."""
-    parsed, rejects = spd.split_lines(tables.speed_exports(spark, tables_dir))
+    parsed, rejects = spd.split_lines(tables.speed_exports(spark, tables_dir), keep_text=keep_text)
     write_quarantine(spark, tables_dir, quarantine, rejects)
     return parsed
 
@@ -88,12 +88,18 @@ def speed_extract_first_n(spark: SparkSession, tables_dir: str, n: int = 1000, p
     Malformed lines go to a quarantine folder, a new one unless given.
     """
     path = path or fresh_dir(spark, "extract-first-n")
-    write_quarantine(spark, tables_dir, quarantine)
-    pairs = spd.first_n_pairs(_parsed(spark, tables_dir, keep_text=True), n, keep_text=True)
+    if _exists(spark, path):
+        raise FileExistsError(f"the output folder {path} already exists")
+    pairs = spd.first_n_pairs(quarantined_lines(spark, tables_dir, quarantine, keep_text=True), n, keep_text=True)
     extract.write_series_extract(pairs, path)
     return extract.read_series_extract(spark, path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def segment_list_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean segment ids of every allow-list."""
     return seg.segment_list_entries(tables.segment_lists(spark, tables_dir))

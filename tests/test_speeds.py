@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from roadcast.functions import calendar as cal
 from roadcast.operators import speeds as spd
+from roadcast.plans import speed_jobs
 from roadcast.sources import extract, tables
 
 # Two tiny made-up export periods (3 and 2 values per line) for hand-checked cases.
@@ -176,3 +178,14 @@ def test_lines_are_split_in_one_parse(spark, odd_dir):
         assert got.exceptAll(want).count() == 0
     # Both come from the written table, not from the raw lines.
     assert all("split(" not in t._jdf.queryExecution().executedPlan().toString() for t in (parsed, rejects))
+
+
+def test_extract_holds_the_first_pairs_and_never_overwrites(spark, odd_dir, scratch):
+    pairs = spd.match_periods(spd.parse_speed_lines(spark.read.parquet(f"{odd_dir}/speed_exports.parquet")))
+    ids = sorted(r[0] for r in pairs.select("segment_id").collect())
+    for n in (3, 1000):
+        got = speed_jobs.speed_extract_first_n(spark, odd_dir, n, f"{scratch}/{n}")
+        assert sorted(r[0] for r in got.select("segment_id").collect()) == ids[:n]
+        assert got.exceptAll(pairs.select(*got.columns)).count() == 0
+    with pytest.raises(FileExistsError):
+        speed_jobs.speed_extract_first_n(spark, odd_dir, 3, f"{scratch}/3")
