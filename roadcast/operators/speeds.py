@@ -22,6 +22,11 @@ REJECT_REASONS = ("no_tab", "bad_ids", "value_count")
 
 FIRST, SECOND = "2019", "2020Q1"
 
+#: Tables known to hold at most so many short rows are broadcast.
+BROADCAST_ROWS = 100_000
+#: The lines of one segment are ranked in so many slices first.
+DIGEST_SLICES = 64
+
 
 def classify_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS) -> DataFrame:
     """Every export line with its parts and ``reason`` (NULL for a well-formed line).
@@ -258,11 +263,11 @@ def first_n_pairs(parsed: DataFrame, n: int = 1000, first: str = FIRST, second:
 
     The ids that hold those rows are found from key counts alone (a top-k over at most
     ``n`` ids), and each chosen id contributes exactly the pairs it needs: lines are
-    numbered per (segment, period) with a per-group limit of ``n``, and pairs are
-    enumerated by index, so a segment exported thousands of times never produces its
-    full cross product.  Which pairs of the boundary id are kept is arbitrary but
-    deterministic.  The chosen ids' lines are written below the shared folder when this
-    is called, so both sides of the pairing read them once.
+    numbered per segment and period, and pairs are enumerated by number, so a segment
+    exported a million times neither produces its full cross product nor sends its lines
+    to one task.  Which pairs of the boundary id are kept is arbitrary but deterministic.
+    The lines in use, at most ``2 * n``, are written below the shared folder when this is
+    called, so both sides of the pairing read them once.
     """
     keys = matched_segments(parsed, first, second).orderBy("segment_id").limit(n)
     before = F.coalesce(
@@ -276,16 +281,51 @@ def first_n_pairs(parsed: DataFrame, n: int = 1000, first: str = FIRST, second:
         .filter(F.col("need") > 0)
         .withColumn("b", F.least(F.col("n_2020"), F.col("need")))
         .withColumn("a", F.ceil(F.col("need") / F.col("b")))
-        .select("segment_id", "need", "a", "b")
+        .select("segment_id", "need", "a", "b", "n_2019", "n_2020")
+    )
+    in_first = F.col("period") == first
+    lines = (
+        parsed.filter(F.col("period").isin(first, second))
+        .join(_broadcast_up_to(chosen, n), "segment_id")
+        .withColumn("_wanted", F.when(in_first, F.col("a")).otherwise(F.col("b")))
+        .withColumn("_digest", F.when(F.when(in_first, F.col("n_2019")).otherwise(F.col("n_2020")) > 1,
+                                      _line_digest(keep_text)).otherwise(""))
+        .drop("n_2019", "n_2020")
+    )
+    numbered = _first_lines(lines, n)
+    return _pairs_by_index(materialize(numbered, "first-n-lines"), first, second, keep_text)
+
+
+def _broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, known to hold at most ``rows`` short rows, broadcast if those are few."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+
+
+def _line_digest(keep_text: bool):
+    values = F.array_join(F.col("texts" if keep_text else "speeds").cast("array<string>"), ",", "")
+    return F.md5(F.concat_ws(",", "start_id", "end_id", values).cast("binary"))
+
+
+def _first_lines(lines: DataFrame, n: int) -> DataFrame:
+    """The ``_wanted`` first lines of every segment and period by digest, numbered from 1 as ``_idx``.
+
+    Only digests are ranked, first within slices of a segment's lines and then across them.
+    Equal lines travel as one row and are repeated at the end.
+    """
+    group = ["segment_id", "period"]
+    digests = lines.groupBy(*group, "_digest").agg(F.count(F.lit(1)).alias("_copies"), F.max("_wanted").alias("_most"))
+    in_slice = Window.partitionBy(*group, F.crc32(F.col("_digest").cast("binary")) % DIGEST_SLICES).orderBy("_digest")
+    in_group = Window.partitionBy(*group).orderBy("_digest").rowsBetween(Window.unboundedPreceding, -1)
+    taken = (
+        digests.withColumn("_rank", F.row_number().over(in_slice))
+        .filter(F.col("_rank") <= n)
+        .withColumn("_before", F.coalesce(F.sum("_copies").over(in_group), F.lit(0)))
+        .filter(F.col("_before") < F.col("_most"))
+        .select(*group, "_digest", "_copies", "_before")
     )
-    # At most n ids: a bounded broadcast.
-    lines = parsed.join(F.broadcast(chosen), "segment_id", "inner")
-    order = F.xxhash64("start_id", "end_id", "speeds")
-    idx = F.row_number().over(Window.partitionBy("segment_id", "period").orderBy(order))
-    # The chosen ids' lines (at most n per id and period) are written once, so the two
-    # sides of the pairing read them instead of scanning the raw lines again.
-    numbered = materialize(lines.withColumn("_idx", idx).filter(F.col("_idx") <= n), "first-n-lines")
-    return _pairs_by_index(numbered, first, second, keep_text)
+    once = lines.join(_broadcast_up_to(taken, 2 * n), [*group, "_digest"]).dropDuplicates([*group, "_digest"])
+    numbers = F.sequence(F.col("_before") + 1, F.least(F.col("_before") + F.col("_copies"), F.col("_wanted")))
+    return once.withColumn("_idx", F.explode(numbers)).drop("_digest", "_copies", "_before", "_wanted")
 
 
 def _pairs_by_index(numbered: DataFrame, first: str, second: str, keep_text: bool) -> DataFrame:

@@ -9,10 +9,14 @@ any time:
   sink of their own.
 * hourly weather and daily collision counts depend on reports that may arrive days or
   weeks late.  Each micro-batch writes the mergeable partial aggregates of its rows to
-  a folder named after its batch id (a replayed batch overwrites its own folder, so
-  nothing is counted twice), and the current table merges the partials on read.  A
-  late report therefore updates its own hour or day.  A batch replayed after a stop
-  writes a second attempt folder; readers take one committed attempt per batch id.
+  a folder named after its batch id, and the current table merges the partials on read.
+  A late report therefore updates its own hour or day.  A batch replayed after a stop
+  writes a second attempt folder; readers take one committed attempt per batch id, so
+  nothing is counted twice.
+* every ``MERGE_EVERY`` batches the partials so far are merged into one snapshot, which
+  stands for all batches up to its own.  Readers take the newest committed snapshot and
+  the batches after it, so they open a bounded number of folders however long the stream
+  runs.  Older folders are no longer read and are left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -27,7 +31,8 @@ from roadcast.operators import speeds as spd
 from roadcast.operators import weather as wo
 from roadcast.sources import schemas
 
-
+#: Batches between two merged snapshots of a stream's partial aggregates.
+MERGE_EVERY = 20
 #: ``period`` is a partition folder's name; read without a schema, "2019" alone would become a number.
 HOURLY_SPEEDS = "segment_id string, slot int, ts_local timestamp_ntz, local_date date, speed double, period string"
 
@@ -67,50 +72,73 @@ def read_hourly_speeds(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(HOURLY_SPEEDS).parquet(output).select("segment_id", "period", "slot", "ts_local", "local_date", "speed")
 
 
-def _partials_writer(state: str, build):
+def _partials_writer(spark: SparkSession, state: str, build, merge, merge_every: int = MERGE_EVERY):
     """Write a micro-batch's partials to a new attempt folder of its batch id.
 
     A batch replayed after a stop holds the same rows, so any committed attempt of a
     batch id is as good as another; readers take exactly one.  Nothing is overwritten.
+    After every ``merge_every`` batches ``merge`` combines all partials into a snapshot.
+    A batch only starts once those before it are committed, so none is missing from it; a
+    stop while it is written leaves an unfinished attempt that no reader takes.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("errorifexists").parquet(f"{state}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        partials = build(batch)
+        _write_attempt(partials, f"{state}/batch_id={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            _write_attempt(merge(_read_partials(spark, state, partials.schema)), f"{state}/merged_to={batch_id}")
     return write
 
 
-def _committed_partials(spark: SparkSession, state: str) -> list:
-    """One committed attempt folder per batch id (the first in name order)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(state)
-    fs = root.getFileSystem(conf)
-    chosen = []
-    if not fs.exists(root):
-        return chosen
-    for batch in sorted(st.getPath().toString() for st in fs.listStatus(root) if st.isDirectory()):
-        attempts = sorted(st.getPath().toString() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(batch))
-                          if st.isDirectory())
-        done = [a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a + "/_SUCCESS"))]
-        if done:
-            chosen.append(done[0])
+def _write_attempt(partials: DataFrame, folder: str) -> None:
+    partials.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
+def _committed_partials(spark: SparkSession, state: str) -> list[str]:
+    """The newest committed snapshot and one committed attempt of every batch after it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(state).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(state)):
+        return []
+
+    def folders(parent: str) -> list[str]:
+        return sorted(st.getPath().getName() for st in fs.listStatus(path(parent)) if st.isDirectory())
+
+    def committed(folder: str) -> list[str]:
+        attempts = (f"{state}/{folder}/{a}" for a in folders(f"{state}/{folder}"))
+        return [a for a in attempts if fs.exists(path(a + "/_SUCCESS"))][:1]
+
+    numbered = [(kind, int(number)) for kind, _, number in (f.partition("=") for f in folders(state)) if number.isdigit()]
+    chosen, merged_to = [], -1
+    for number in sorted((n for kind, n in numbered if kind == "merged_to"), reverse=True):
+        chosen = committed(f"merged_to={number}")
+        if chosen:
+            merged_to = number
+            break
+    for number in sorted(n for kind, n in numbered if kind == "batch_id" and n > merged_to):
+        chosen += committed(f"batch_id={number}")
     return chosen
 
 
-def _read_partials(spark: SparkSession, state: str, schema: str) -> DataFrame:
+def _read_partials(spark: SparkSession, state: str, schema) -> DataFrame:
     paths = _committed_partials(spark, state)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _sum_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("ds").agg(F.sum("crashes").alias("crashes"))
 
 
 def maintain_hourly_weather(spark: SparkSession, landing: str, state: str, checkpoint: str, year: str = "2019",
-                            glob: str | None = None, max_files: int | None = None, wait: bool = True):
+                            glob: str | None = None, max_files: int | None = None, wait: bool = True,
+                            merge_every: int = MERGE_EVERY):
     """Stream weather reports into per-batch partial aggregates of station hours."""
     reports = _source(spark, landing, schemas.WEATHER_REPORTS, glob, max_files)
     def build(batch: DataFrame) -> DataFrame:
         return wo.hourly_partials(wo.clean_weather_reports(batch, year, keep_code=True))
 
-    q = (reports.writeStream.foreachBatch(_partials_writer(state, build))
+    q = (reports.writeStream.foreachBatch(_partials_writer(spark, state, build, wo.merge_hourly_partials, merge_every))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _run(q, wait)
 
@@ -122,18 +150,17 @@ def read_hourly_weather(spark: SparkSession, state: str) -> DataFrame:
 
 def maintain_crash_counts(spark: SparkSession, landing: str, state: str, checkpoint: str, min_year: int = 2019,
                           before: str | None = "2020-04-01", glob: str | None = None,
-                          max_files: int | None = None, wait: bool = True):
+                          max_files: int | None = None, wait: bool = True, merge_every: int = MERGE_EVERY):
     """Stream collision reports into per-batch counts per crash date."""
     rows = _source(spark, landing, schemas.INCIDENTS, glob, max_files)
     def build(batch: DataFrame) -> DataFrame:
         return inc.daily_crash_counts(batch, min_year, before)
 
-    q = (rows.writeStream.foreachBatch(_partials_writer(state, build))
+    q = (rows.writeStream.foreachBatch(_partials_writer(spark, state, build, _sum_counts, merge_every))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _run(q, wait)
 
 
 def read_crash_counts(spark: SparkSession, state: str) -> DataFrame:
     """The current daily counts: one attempt of every batch, counts summed per date."""
-    parts = _read_partials(spark, state, "ds date, crashes bigint")
-    return parts.groupBy("ds").agg(F.sum("crashes").alias("crashes"))
+    return _sum_counts(_read_partials(spark, state, "ds date, crashes bigint"))

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,18 @@ def test_first_n_pairs_matches_brute_force(spark):
         assert ours.distinct().count() == ours.count()
 
 
+def test_first_n_pairs_of_a_much_repeated_segment(spark):
+    # Made-up lines: one segment exported 400 times in A, 300 of them alike and some with a missing value.
+    rows = [("A", "1,2\t7,7,7")] * 300 + [("A", f"1,2\t{i},,{i}") for i in range(50)] + [("A", f"1,2\t,{i},{i}") for i in range(50)]
+    rows += [("B", "1,2\t1,1"), ("B", "1,2\t1,1"), ("B", "1,2\t,1"), ("C", "1,2\t1,1")]
+    parsed = spd.parse_speed_lines(lines(spark, rows), TINY)
+    possible = Counter((str(r.speeds_2019), str(r.speeds_2020)) for r in spd.match_periods(parsed, "A", "B").collect())
+    for n in (1, 2, 3, 7, 350, 1199, 1200, 5000):
+        got = Counter((str(r.speeds_2019), str(r.speeds_2020)) for r in spd.first_n_pairs(parsed, n, "A", "B").collect())
+        assert sum(got.values()) == min(n, 1200)
+        assert not got - possible
+
+
 def test_extract_round_trip_and_layout(spark, scratch):
     df = lines(spark, [("A", "9,10\t20.0,,26.0"), ("B", "9,10\t21.0,22.0"), ("A", "10,9\t30.0,err,34.0"),
                        ("B", "10,9\t31.0,")])

@@ -63,7 +63,7 @@ def test_weather_stream_takes_late_reports(spark, small_dir, scratch):
     src = tables.read_table(spark, small_dir, "weather_reports").filter("station = 'ZZW00010001'")
     state, ckpt = scratch + "/state", scratch + "/ckpt"
     _two_runs(spark, src, scratch, "received_at",
-              lambda landing: ingest.maintain_hourly_weather(spark, landing, state, ckpt, max_files=1))
+              lambda landing: ingest.maintain_hourly_weather(spark, landing, state, ckpt, max_files=1, merge_every=3))
     assert same(ingest.read_hourly_weather(spark, state), wo.hourly_weather(src))
 
 
@@ -78,9 +78,35 @@ def test_crash_stream_takes_late_reports(spark, small_dir, scratch):
 def test_replayed_batch_counts_once(spark, small_dir, scratch):
     src = tables.read_table(spark, small_dir, "incidents")
     state = scratch + "/state"
-    write = ingest._partials_writer(state, lambda b: inc.daily_crash_counts(b))
+    write = ingest._partials_writer(spark, state, inc.daily_crash_counts, ingest._sum_counts)
     halves = src.randomSplit([0.5, 0.5], seed=3)
     write(halves[0], 0)
     write(halves[1], 1)
     write(halves[1], 1)  # the same batch again, as after a stop before its commit
     assert same(ingest.read_crash_counts(spark, state), inc.daily_crash_counts(src))
+
+
+def test_merged_snapshots_bound_what_is_read(spark, small_dir, scratch):
+    src = tables.read_table(spark, small_dir, "incidents").limit(300)
+    state = scratch + "/state"
+    write = ingest._partials_writer(spark, state, inc.daily_crash_counts, ingest._sum_counts, merge_every=3)
+    parts = src.randomSplit([1.0] * 8, seed=5)
+    for number, part in enumerate(parts):
+        write(part, number)
+        assert len(ingest._committed_partials(spark, state)) <= 3
+    write(parts[5], 5)  # the batch that merged runs again, as after a stop before its commit
+    assert same(ingest.read_crash_counts(spark, state), inc.daily_crash_counts(src))
+
+
+def test_stop_while_merging_loses_nothing(spark, small_dir, scratch):
+    src = tables.read_table(spark, small_dir, "incidents").limit(300)
+    state = scratch + "/state"
+    write = ingest._partials_writer(spark, state, inc.daily_crash_counts, ingest._sum_counts, merge_every=2)
+    parts = src.randomSplit([1.0] * 4, seed=5)
+    for number, part in enumerate(parts):
+        write(part, number)
+    for attempt in os.listdir(f"{state}/merged_to=3"):
+        os.remove(f"{state}/merged_to=3/{attempt}/_SUCCESS")  # as if the last merge had not finished
+    assert [p.rpartition("/attempt=")[0].rpartition("/")[2] for p in ingest._committed_partials(spark, state)] == [
+        "merged_to=1", "batch_id=2", "batch_id=3"]
+    assert same(ingest.read_crash_counts(spark, state), inc.daily_crash_counts(src))
