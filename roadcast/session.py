@@ -50,6 +50,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/roadcast/{name}-{uuid.uuid4().hex}"
 
 
+#: Copies that ``materialize`` wrote in this process and that still exist.
+_staged: list[str] = []
+
+
+def remove_staged_copies(spark: SparkSession) -> int:
+    """Delete every copy that ``materialize`` wrote in this process; return their number.
+
+    For long-lived sessions, once the results are saved: DataFrames that jobs returned read
+    these copies and fail without them.  Files that jobs write as output stay.
+    """
+    removed = 0
+    while _staged:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staged.pop())
+        removed += folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return removed
+
+
 def materialize(df, name: str, partition_by: str | None = None):
     """Write ``df`` as a Parquet table below the shared folder and read it back.
 
@@ -61,6 +78,7 @@ def materialize(df, name: str, partition_by: str | None = None):
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
+    _staged.append(path)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
