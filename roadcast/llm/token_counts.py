@@ -5,7 +5,7 @@ white space, which the tokenizer drops and never joins across.  Three steps:
 
 1. Each block of documents becomes one row: its distinct words, spread over buckets by
    hash, and per document how often each occurs.
-2. The words go to their buckets, where each distinct word is counted once.
+2. The words go to their buckets, where each task counts a distinct word once.
 3. The counts come back to the block, are joined to the frequencies and summed.
 
 Only distinct words travel, packed as one string per block and bucket, so a very common
@@ -29,6 +29,8 @@ from roadcast.session import materialize
 
 #: Characters of text in a block; bounds a task's memory.
 BLOCK_CHARS = 8_000_000
+#: Parts of a block's distinct words.
+WORD_BUCKETS = 64
 #: Words whose counts a task remembers before it starts anew.
 REMEMBERED_WORDS = 1_500_000
 
@@ -137,16 +139,18 @@ def _sum_pieces(batches):
             )
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, buckets: int | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, buckets: int = WORD_BUCKETS, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of each row's whole ``text``.
 
     The counts equal ``len(tokenizer.encode(text, add_special_tokens=False))`` for a
     tokenizer that drops white space.  Each input row gives one row, repeated rows and
     null ids too; a null or empty text has 0 bytes and tokens; other columns are ignored.
-    ``buckets`` (the session's shuffle partitions by default) divides the distinct words.
+    ``buckets`` divides each block's distinct words.  Where there are more shuffle partitions
+    than buckets, several tasks share a bucket, each with its own blocks, so that blocks do not
+    break into ever smaller rows as the cluster grows.
     """
-    spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = -(-tasks // buckets)
     blocks = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _profile_blocks(buckets, block_chars),
         "block long, doc_ids array<long>, n_bytes array<long>, sizes binary, gaps binary, counts binary, words array<string>",
@@ -155,7 +159,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, buckets: int | None = Non
     counted = (
         blocks.select("block", F.posexplode("words").alias("bucket", "word"))
         .where("word != ''")
-        .repartition(buckets, "bucket")
+        .repartition(max(tasks, buckets), "bucket", F.pmod(F.hash("block"), F.lit(shares)))
         .mapInArrow(_count_pieces(tokenizer_path), "block long, bucket int, pieces binary")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "pieces"))).alias("pieces"))

@@ -53,8 +53,8 @@ def test_perfect_hash_has_one_slot_a_key():
 
 def test_counts(odd_docs, no_docs):
     want = sorted((i, len((t or "").encode()), len(ids)) for (i, t), ids in zip(ODD_TEXTS, library_ids(WORD, [t for _, t in ODD_TEXTS])))
-    for block_chars in (100, 10**6):
-        got = token_counts.count_tokens(odd_docs, WORD, block_chars=block_chars)
+    for block_chars, buckets in ((100, 64), (10**6, 64), (100, 3)):  # 3: fewer buckets than shuffle partitions
+        got = token_counts.count_tokens(odd_docs, WORD, buckets, block_chars)
         assert sorted(map(tuple, got.collect())) == want
     assert token_counts.count_tokens(no_docs, WORD).count() == 0
 
