@@ -81,23 +81,27 @@ def parse_speed_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS, keep_text
     return parsed.withColumn("n_present", sp.count_present(F.col("speeds")).cast("int"))
 
 
-def split_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS, keep_text: bool = False) -> tuple[DataFrame, DataFrame]:
+def split_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS, packed: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parsed lines, as ``parse_speed_lines`` gives them, and rejects, as ``speed_line_rejects`` does.
 
-    The raw lines are read and parsed once: both are written as one table, parted by the
-    reason of rejection, when this is called.
+    The raw lines are read and checked once: both are written as one table, parted by the
+    reason of rejection, when this is called.  Values are stored as text, as readers hold
+    thousands of rows at a time and arrays take several times the memory.  With ``packed``
+    the lines keep that text as ``body`` instead of ``speeds`` and ``n_present``.
     """
     valid = F.col("reason").isNull()
-    speeds = F.when(valid, sp.speed_values_from_text(F.col("body")))
     both = classify_lines(exports, periods).select(
         "period", "reason",
         F.when(F.col("reason") == "value_count", F.col("n_values")).alias("n_values"),
         F.when(~valid, F.col("line")).alias("line"),
         F.when(valid, sp.segment_id(F.col("start_id"), F.col("end_id"))).alias("segment_id"),
-        "start_id", "end_id", speeds.alias("speeds"), *([F.when(valid, F.col("texts")).alias("texts")] if keep_text else []),
-    ).withColumn("n_present", F.when(valid, sp.count_present(F.col("speeds"))).cast("int"))
+        "start_id", "end_id", F.when(valid, F.col("body")).alias("body"),
+    )
     staged = materialize(both, "speed-lines", partition_by="reason")
-    parsed = staged.filter(valid).drop("reason", "n_values", "line")
+    parsed = staged.filter(valid).select("period", "segment_id", "start_id", "end_id", "body")
+    if not packed:
+        parsed = parsed.withColumn("speeds", sp.speed_values_from_text(F.col("body"))).drop("body")
+        parsed = parsed.withColumn("n_present", sp.count_present(F.col("speeds")).cast("int"))
     return parsed, staged.filter(~valid).select("period", "reason", "n_values", "line")
 
 
@@ -258,7 +262,7 @@ def match_periods(parsed: DataFrame, first: str = FIRST, second: str = SECOND,
 
 
 def first_n_pairs(parsed: DataFrame, n: int = 1000, first: str = FIRST, second: str = SECOND,
-                  keep_text: bool = False) -> DataFrame:
+                  packed: bool = False) -> DataFrame:
     """The first ``n`` rows of ``match_periods`` in segment_id order, without a global sort.
 
     The ids that hold those rows are found from key counts alone (a top-k over at most
@@ -267,7 +271,8 @@ def first_n_pairs(parsed: DataFrame, n: int = 1000, first: str = FIRST, second:
     exported a million times neither produces its full cross product nor sends its lines
     to one task.  Which pairs of the boundary id are kept is arbitrary but deterministic.
     The lines in use, at most ``2 * n``, are written below the shared folder when this is
-    called, so both sides of the pairing read them once.
+    called, so both sides of the pairing read them once.  ``packed`` lines (see ``split_lines``)
+    are unpacked at the end, with their cell texts.
     """
     keys = matched_segments(parsed, first, second).orderBy("segment_id").limit(n)
     before = F.coalesce(
@@ -289,11 +294,19 @@ def first_n_pairs(parsed: DataFrame, n: int = 1000, first: str = FIRST, second:
         .join(_broadcast_up_to(chosen, n), "segment_id")
         .withColumn("_wanted", F.when(in_first, F.col("a")).otherwise(F.col("b")))
         .withColumn("_digest", F.when(F.when(in_first, F.col("n_2019")).otherwise(F.col("n_2020")) > 1,
-                                      _line_digest(keep_text)).otherwise(""))
+                                      _line_digest(packed)).otherwise(""))
         .drop("n_2019", "n_2020")
     )
     numbered = _first_lines(lines, n)
-    return _pairs_by_index(materialize(numbered, "first-n-lines"), first, second, keep_text)
+    pairs = _pairs_by_index(materialize(numbered, "first-n-lines"), first, second, "body" if packed else "speeds")
+    if not packed:
+        return pairs
+    bodies = {suffix: F.col(f"body_{suffix}") for suffix in ("2019", "2020")}
+    return pairs.select(
+        "segment_id", "start_id", "end_id",
+        *[sp.speed_values_from_text(body).alias(f"speeds_{suffix}") for suffix, body in bodies.items()],
+        *[F.split(body, ",", -1).alias(f"texts_{suffix}") for suffix, body in bodies.items()],
+    )
 
 
 def _broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
@@ -301,8 +314,8 @@ def _broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-def _line_digest(keep_text: bool):
-    values = F.array_join(F.col("texts" if keep_text else "speeds").cast("array<string>"), ",", "")
+def _line_digest(packed: bool):
+    values = F.col("body") if packed else F.array_join(F.col("speeds").cast("array<string>"), ",", "")
     return F.md5(F.concat_ws(",", "start_id", "end_id", values).cast("binary"))
 
 
@@ -328,20 +341,14 @@ def _first_lines(lines: DataFrame, n: int) -> DataFrame:
     return once.withColumn("_idx", F.explode(numbers)).drop("_digest", "_copies", "_before", "_wanted")
 
 
-def _pairs_by_index(numbered: DataFrame, first: str, second: str, keep_text: bool) -> DataFrame:
+def _pairs_by_index(numbered: DataFrame, first: str, second: str, values: str) -> DataFrame:
     a_cols = ["segment_id", "start_id", "end_id", "need", "b", F.col("_idx").alias("_i"),
-              F.col("speeds").alias("speeds_2019")]
-    b_cols = ["segment_id", F.col("_idx").alias("_j"), F.col("speeds").alias("speeds_2020")]
-    if keep_text:
-        a_cols.append(F.col("texts").alias("texts_2019"))
-        b_cols.append(F.col("texts").alias("texts_2020"))
+              F.col(values).alias(f"{values}_2019")]
+    b_cols = ["segment_id", F.col("_idx").alias("_j"), F.col(values).alias(f"{values}_2020")]
     a = numbered.filter((F.col("period") == first) & (F.col("_idx") <= F.col("a"))).select(*a_cols)
     b = numbered.filter((F.col("period") == second) & (F.col("_idx") <= F.col("b"))).select(*b_cols)
     pairs = a.join(b, "segment_id").filter((F.col("_i") - 1) * F.col("b") + (F.col("_j") - 1) < F.col("need"))
-    out = ["segment_id", "start_id", "end_id", "speeds_2019", "speeds_2020"]
-    if keep_text:
-        out += ["texts_2019", "texts_2020"]
-    return pairs.select(*out)
+    return pairs.select("segment_id", "start_id", "end_id", f"{values}_2019", f"{values}_2020")
 
 
 def _periods_tile(periods) -> bool:

@@ -36,9 +36,9 @@ def speed_line_rejects(spark: SparkSession, tables_dir: str, quarantine: str | N
     return write_quarantine(spark, tables_dir, quarantine)
 
 
-def quarantined_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None, keep_text: bool = False) -> DataFrame:
+def quarantined_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None, packed: bool = False) -> DataFrame:
     """Well-formed lines, once the others are in the quarantine folder; raw lines are parsed once for both."""
-    parsed, rejects = spd.split_lines(tables.speed_exports(spark, tables_dir), keep_text=keep_text)
+    parsed, rejects = spd.split_lines(tables.speed_exports(spark, tables_dir), packed=packed)
     write_quarantine(spark, tables_dir, quarantine, rejects)
     return parsed
 
@@ -90,7 +90,7 @@ def speed_extract_first_n(spark: SparkSession, tables_dir: str, n: int = 1000, p
     path = path or fresh_dir(spark, "extract-first-n")
     if _exists(spark, path):
         raise FileExistsError(f"the output folder {path} already exists")
-    pairs = spd.first_n_pairs(quarantined_lines(spark, tables_dir, quarantine, keep_text=True), n, keep_text=True)
+    pairs = spd.first_n_pairs(quarantined_lines(spark, tables_dir, quarantine, packed=True), n, packed=True)
     extract.write_series_extract(pairs, path)
     return extract.read_series_extract(spark, path)
 

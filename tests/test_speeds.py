@@ -203,3 +203,11 @@ def test_extract_holds_the_first_pairs_and_never_overwrites(spark, odd_dir, scra
         assert got.exceptAll(pairs.select(*got.columns)).count() == 0
     with pytest.raises(FileExistsError):
         speed_jobs.speed_extract_first_n(spark, odd_dir, 3, f"{scratch}/3")
+
+
+def test_staged_lines_hold_no_arrays(spark, small_dir):
+    exports = tables.speed_exports(spark, small_dir)
+    packed, _ = spd.split_lines(exports, packed=True)
+    assert not [t for _, t in packed.dtypes if t.startswith("array")]
+    pairs, want = spd.first_n_pairs(packed, 5, packed=True), spd.first_n_pairs(spd.parse_speed_lines(exports), 5)
+    assert pairs.count() == 5 and pairs.select("segment_id").exceptAll(want.select("segment_id")).count() == 0
