@@ -1,7 +1,7 @@
 """Panel forecasting on Spark: one grouped fit per series, forecasts from stored model rows.
 
 ``fit_models`` groups training rows by series (and configuration and variant) and runs
-``seasonal_fit.fit_series`` on each group with ``applyInPandas``; a group is one
+``seasonal_fit.fit_series`` on each group with ``applyInArrow``; a group is one
 series' training days, so its size is bounded by the training window whatever the
 panel size.  The result is a table of model rows.  ``predict``, ``forecast_intervals``
 and ``forecast_components`` cogroup dated frames with stored model rows and evaluate
@@ -33,6 +33,17 @@ def model_schema(keys) -> str:
     return ", ".join(names + [f"{name} {dtype}" for name, dtype in MODEL_FIELDS])
 
 
+def _dealt(df: DataFrame, keys) -> DataFrame:
+    """``df`` hash-partitioned by series into a fixed number of tasks.
+
+    Fits and forecasts are CPU-heavy but their input is small: a fixed count keeps adaptive
+    execution from coalescing all series into a few tasks.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(parts, *keys)
+
+
 def fit_models(train: DataFrame, keys, regressors_by_variant: dict, **options) -> DataFrame:
     """One model row per group of ``keys + variant``.
 
@@ -45,13 +56,9 @@ def fit_models(train: DataFrame, keys, regressors_by_variant: dict, **options) -
     keys = list(keys)
     regs = sorted({r for names in regressors_by_variant.values() for r in names})
     cols = keys + ["variant"] + SETTING_FIELDS + ["ds", "y"] + regs
-    spark = train.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    # Fits are CPU-heavy but their input is small: a fixed partition count keeps
-    # adaptive execution from coalescing all series into a few tasks.
-    data = train.select(*cols).repartition(parts, *keys, "variant")
+    data = _dealt(train.select(*cols), [*keys, "variant"])
     fn = seasonal_fit.fit_group(keys, {k: list(v) for k, v in regressors_by_variant.items()}, options)
-    return data.groupBy(*keys, "variant").applyInPandas(fn, model_schema(keys))
+    return data.groupBy(*keys, "variant").applyInArrow(fn, model_schema(keys))
 
 
 def _evaluate(models: DataFrame, frame: DataFrame, keys, regressors, output: str, width: float = 0.95) -> DataFrame:
@@ -73,9 +80,10 @@ def _evaluate(models: DataFrame, frame: DataFrame, keys, regressors, output: str
         extra = [("yhat", "double")] + ([("yhat_lower", "double"), ("yhat_upper", "double")] if output == "intervals" else [])
         base = [(c, fields[c]) for c in frame_cols]
     schema = ", ".join(f"`{c}` {t}" for c, t in base + extra)
-    fn = seasonal_fit.evaluate_group(keys, regressors, frame_cols, output, width)
+    fn = seasonal_fit.evaluate_group(regressors, frame_cols, output, width)
     model_cols = [c for c in models.columns if c not in ("growth",)]
-    return frame.groupBy(*keys).cogroup(models.select(*model_cols).groupBy(*keys)).applyInPandas(fn, schema)
+    series = _dealt(models.select(*model_cols), keys).groupBy(*keys)
+    return _dealt(frame, keys).groupBy(*keys).cogroup(series).applyInArrow(fn, schema)
 
 
 def predict(models: DataFrame, frame: DataFrame, keys, regressors=()) -> DataFrame:

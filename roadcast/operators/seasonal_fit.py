@@ -19,7 +19,7 @@ updated in closed form after each step.  It is deterministic.  Everything a fore
 needs is returned as one flat model row; ``evaluate_model`` forecasts from such a row
 with the same feature code, so a stored model predicts exactly as fitted.
 
-This module only needs NumPy and pandas, so it can be shipped to workers by value.
+This module only needs NumPy, pandas and Arrow, so it can be shipped to workers by value.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 EPOCH = pd.Timestamp("1970-01-01")
 WEEK, YEAR = 7.0, 365.25
@@ -123,12 +124,11 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, seasonality_mo
         g = m + k * t + hinge @ delta
         return g, g * (1.0 + xm @ bm) + xa @ ba
 
-    def objective(p, sigma):
-        _, f = predict(p)
-        sse = float(np.sum((ys - f) ** 2))
-        m, k, delta, bm, ba = unpack(p)
-        pen = 0.5 * float(np.sum(prior_prec[~is_delta] * p[~is_delta] ** 2)) + float(np.sum(np.abs(delta))) / changepoint_prior
-        return sse / (2 * sigma ** 2) + n * math.log(sigma) + pen + sigma ** 2 / (2 * sigma_prior ** 2), sse
+    def penalty(p):
+        return 0.5 * float(np.sum(prior_prec[~is_delta] * p[~is_delta] ** 2)) + float(np.sum(np.abs(p[2:n_trend]))) / changepoint_prior
+
+    def objective(sse, pen, sigma):
+        return sse / (2 * sigma ** 2) + n * math.log(sigma) + pen + sigma ** 2 / (2 * sigma_prior ** 2)
 
     def sigma_mode(sse):
         # Stationary point of n log s + sse / (2 s^2) + s^2 / (2 q^2) in s^2.
@@ -141,37 +141,46 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, seasonality_mo
     line = np.linalg.lstsq(a, ys, rcond=None)[0]
     p = np.zeros(len(prior_prec))
     p[0], p[1] = line[0], (line[1] if growth == "linear" else 0.0)
-    _, f = predict(p)
-    sigma = sigma_mode(float(np.sum((ys - f) ** 2)))
-    obj, sse = objective(p, sigma)
+    g, f = predict(p)
+    sse = float(np.sum((ys - f) ** 2))
+    sigma = sigma_mode(sse)
+    obj = objective(sse, penalty(p), sigma)
+    jac = np.empty((n, len(p)))
+    jac[:, n_trend + nm:] = xa
+    diagonal = np.diag_indices(len(p))
     damping = 1e-6
     eps = 1e-5
     for _ in range(max_iter):
-        m, k, delta, bm, ba = unpack(p)
-        g, f = predict(p)
+        _, _, delta, bm, _ = unpack(p)
         s = 1.0 + xm @ bm
-        jac = np.hstack([s[:, None], (s * t)[:, None], hinge * s[:, None], g[:, None] * xm, xa])
+        jac[:, 0], jac[:, 1] = s, s * t
+        np.multiply(hinge, s[:, None], out=jac[:, 2:n_trend])
+        np.multiply(xm, g[:, None], out=jac[:, n_trend:n_trend + nm])
         weights = prior_prec.copy()
         weights[is_delta] = 1.0 / (changepoint_prior * np.maximum(np.abs(delta), eps))
         resid = ys - f
-        lhs = jac.T @ jac + sigma ** 2 * np.diag(weights)
+        lhs = jac.T @ jac
+        lhs[diagonal] += sigma ** 2 * weights
+        ridge = lhs[diagonal]
         rhs = jac.T @ resid - sigma ** 2 * weights * p
         improved = False
         for _try in range(12):
-            step = np.linalg.solve(lhs + damping * np.diag(np.diag(lhs) + 1e-12), rhs)
+            lhs[diagonal] = ridge + damping * (ridge + 1e-12)
+            step = np.linalg.solve(lhs, rhs)
             step[fixed_zero] = 0.0
             cand = p + step
-            c_obj, c_sse = objective(cand, sigma)
-            if c_obj <= obj:
+            c_g, c_f = predict(cand)
+            c_sse, c_pen = float(np.sum((ys - c_f) ** 2)), penalty(cand)
+            if objective(c_sse, c_pen, sigma) <= obj:
                 improved = True
                 break
             damping *= 10.0
         if not improved:
             break
         damping = max(damping / 10.0, 1e-9)
-        p = cand
+        p, g, f = cand, c_g, c_f
         sigma = sigma_mode(c_sse)
-        new_obj, sse = objective(p, sigma)
+        new_obj = objective(c_sse, c_pen, sigma)
         done = np.max(np.abs(step)) < tol or abs(obj - new_obj) < tol * (1.0 + abs(new_obj))
         obj = new_obj
         if done:
@@ -218,25 +227,34 @@ MODEL_FIELDS = [
 SETTING_FIELDS = ["growth", "seasonality_mode", "regressor_mode"]
 
 
+_ARROW_TYPES = {"bigint": pa.int64(), "date": pa.date32(), "double": pa.float64(), "array<double>": pa.list_(pa.float64())}
+
+
+def _days(table: pa.Table) -> np.ndarray:
+    """``ds`` as days since 1970-01-01."""
+    return table["ds"].cast(pa.int32()).to_numpy()
+
+
+def _regressors(table: pa.Table, names: list) -> np.ndarray:
+    """The named columns as doubles, NaN where missing."""
+    return np.column_stack([table[r].to_numpy().astype(float) for r in names]) if names else np.zeros((len(table), 0))
+
+
 def fit_group(keys: list, regressors_by_variant: dict, options: dict):
-    """A function for ``applyInPandas``: one model row per group of training rows.
+    """A function for ``applyInArrow``: one model row per group of training rows.
 
     Each group holds the key columns, ``variant``, the three settings, ``ds``, ``y``
     and the regressor columns.
     """
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        variant = first["variant"]
-        names = list(regressors_by_variant.get(variant, ()))
-        days = (pd.to_datetime(pdf["ds"]) - EPOCH).dt.days.to_numpy()
-        regs = pdf[names].to_numpy(dtype=float) if names else np.zeros((len(pdf), 0))
-        res = fit_series(days, pdf["y"].to_numpy(dtype=float), regs, first["seasonality_mode"],
+    def run(rows: pa.Table) -> pa.Table:
+        head = rows.slice(0, 1).select(keys + ["variant"] + SETTING_FIELDS)
+        first = head.to_pylist()[0]
+        regs = _regressors(rows, list(regressors_by_variant.get(first["variant"], ())))
+        res = fit_series(_days(rows), rows["y"].to_numpy().astype(float), regs, first["seasonality_mode"],
                          first["regressor_mode"], first["growth"], **options)
-        row = {c: first[c] for c in keys + ["variant"] + SETTING_FIELDS}
-        for name, _ in MODEL_FIELDS:
-            row[name] = res.get(name)
-        return pd.DataFrame([row])
+        fields = [pa.array([res.get(name)], _ARROW_TYPES[dtype]) for name, dtype in MODEL_FIELDS]
+        return pa.table(head.columns + fields, names=head.column_names + [name for name, _ in MODEL_FIELDS])
 
     return run
 
@@ -296,8 +314,8 @@ def _normal_quantile(p: float) -> float:
     return NormalDist().inv_cdf(p)
 
 
-def evaluate_group(keys: list, regressors: list, frame_columns: list, output: str, width: float):
-    """A function for cogrouped ``applyInPandas``: frame rows of one series and variant
+def evaluate_group(regressors: list, frame_columns: list, output: str, width: float):
+    """A function for cogrouped ``applyInArrow``: frame rows of one series and variant
     with its model row, returned with forecast columns.
 
     ``output``: 'predict' adds ``yhat``; 'intervals' adds ``yhat``, ``yhat_lower``,
@@ -306,41 +324,25 @@ def evaluate_group(keys: list, regressors: list, frame_columns: list, output: st
     to the trend, additive ones in speed units.
     """
 
-    def run(frame: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-        if frame.empty:
-            return pd.DataFrame(columns=_output_columns(frame_columns, regressors, output))
-        model = models.iloc[0] if len(models) else None
-        days = (pd.to_datetime(frame["ds"]) - EPOCH).dt.days.to_numpy()
-        regs = frame[regressors].to_numpy(dtype=float) if regressors else np.zeros((len(frame), 0))
-        res = evaluate_model(model, days, regs, width)
-        out = frame[[c for c in frame_columns if output != "components" or c not in regressors]].copy()
-        yhat = pd.Series(res["yhat"], index=frame.index)
+    def run(frame: pa.Table, models: pa.Table) -> pa.Table:
+        model = models.slice(0, 1).to_pylist()[0] if len(models) else None
+        res = evaluate_model(model, _days(frame), _regressors(frame, regressors), width)
+        yhat = res["yhat"]
         if output == "predict":
-            out["yhat"] = yhat
+            added = {"yhat": yhat}
         elif output == "intervals":
-            out["yhat"] = yhat
-            out["yhat_lower"] = yhat - res["half"]
-            out["yhat_upper"] = yhat + res["half"]
+            added = {"yhat": yhat, "yhat_lower": yhat - res["half"], "yhat_upper": yhat + res["half"]}
         else:
             rel_s = model is not None and model["seasonality_mode"] == "multiplicative"
             rel_r = model is not None and model["regressor_mode"] == "multiplicative"
             y_scale = model["y_scale"] if is_fitted(model) else np.nan
-            out["trend"] = res["trend"]
-            out["weekly"] = res["weekly"] if rel_s else y_scale * res["weekly"]
-            out["yearly"] = res["yearly"] if rel_s else y_scale * res["yearly"]
+            added = {"trend": res["trend"], **{k: res[k] if rel_s else y_scale * res[k] for k in ("weekly", "yearly")}}
             for i, r in enumerate(regressors):
                 e = res["effects"][:, i]
-                out[r] = e if rel_r else y_scale * e
-            out["yhat"] = yhat
-        return out[_output_columns(frame_columns, regressors, output)]
+                added[r] = e if rel_r else y_scale * e
+            added["yhat"] = yhat
+        kept = [c for c in frame_columns if c not in added]
+        values = [pa.array(v, pa.float64(), from_pandas=True) for v in added.values()]
+        return pa.table([frame[c] for c in kept] + values, names=kept + list(added))
 
     return run
-
-
-def _output_columns(frame_columns, regressors, output):
-    if output == "predict":
-        return list(frame_columns) + ["yhat"]
-    if output == "intervals":
-        return list(frame_columns) + ["yhat", "yhat_lower", "yhat_upper"]
-    kept = [c for c in frame_columns if c not in regressors]
-    return kept + ["trend", "weekly", "yearly"] + list(regressors) + ["yhat"]

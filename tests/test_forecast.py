@@ -137,3 +137,10 @@ def test_grid_shares_baseline(spark, planted_panel):
     pred = fc.predict(models, frame, ["segment_id", "fit_key"], REGS)
     base = pred.filter("variant = 'baseline'").groupBy("ds").agg(F.countDistinct("yhat").alias("k"))
     assert base.filter("k > 1").count() == 0
+
+
+def test_forecasts_are_spread_over_tasks(spark, planted_panel):
+    panel, split_at = planted_panel
+    models, frame = ev.backtest(panel, [("linear", "additive", "additive")], str(split_at), 91)
+    pred = fc.predict(models, frame, ["segment_id", "fit_key"], REGS)
+    assert pred.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
