@@ -26,6 +26,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadcast.functions import calendar as cal
 from roadcast.operators import incidents as inc
 from roadcast.operators import speeds as spd
 from roadcast.operators import weather as wo
@@ -33,6 +34,8 @@ from roadcast.sources import schemas
 
 #: Batches between two merged snapshots of a stream's partial aggregates.
 MERGE_EVERY = 20
+#: Spark's setting for how many partition files a task may write at once without sorting its rows.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 #: ``period`` is a partition folder's name; read without a schema, "2019" alone would become a number.
 HOURLY_SPEEDS = "segment_id string, slot int, ts_local timestamp_ntz, local_date date, speed double, period string"
 
@@ -57,12 +60,25 @@ def _run(query, wait: bool = True):
 def load_speed_exports(spark: SparkSession, landing: str, output: str, quarantine: str, checkpoint: str,
                        glob: str | None = None, max_files: int | None = None, wait: bool = True):
     """Stream export lines into the hourly table (partitioned by period) and the
-    quarantine.  Runs until the landing folder is drained (``availableNow``)."""
+    quarantine.  Runs until the landing folder is drained (``availableNow``).
+
+    A task keeps one file open per period, so its hourly rows needn't be sorted by period,
+    which would spill them to disk; with ``wait=False`` they are sorted."""
     lines = _source(spark, landing, schemas.SPEED_EXPORTS, glob, max_files)
     hourly = spd.unpivot_hours(spd.parse_speed_lines(lines))
+    before = spark.conf.get(OPEN_FILES)
+    if wait:
+        spark.conf.set(OPEN_FILES, len(cal.DEFAULT_PERIODS))
+    try:
+        return _load(hourly, spd.speed_line_rejects(lines), output, quarantine, checkpoint, wait)
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
+def _load(hourly: DataFrame, rejects: DataFrame, output: str, quarantine: str, checkpoint: str, wait: bool):
     q1 = (hourly.writeStream.format("parquet").partitionBy("period")
           .option("checkpointLocation", f"{checkpoint}/hourly").trigger(availableNow=True).start(output))
-    q2 = (spd.speed_line_rejects(lines).writeStream.format("parquet")
+    q2 = (rejects.writeStream.format("parquet")
           .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start(quarantine))
     return _run(q1, wait), _run(q2, wait)
 
