@@ -84,24 +84,25 @@ def parse_speed_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS, keep_text
 def split_lines(exports: DataFrame, periods=cal.DEFAULT_PERIODS, packed: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parsed lines, as ``parse_speed_lines`` gives them, and rejects, as ``speed_line_rejects`` does.
 
-    The raw lines are read and checked once: both are written as one table, parted by the
-    reason of rejection, when this is called.  Values are stored as text, as readers hold
-    thousands of rows at a time and arrays take several times the memory.  With ``packed``
-    the lines keep that text as ``body`` instead of ``speeds`` and ``n_present``.
+    The raw lines are read and parsed once: both are written as one table, parted by the
+    reason of rejection, when this is called.  With ``packed`` the lines keep the text of their
+    values as ``body`` instead of ``speeds`` and ``n_present``: readers hold thousands of rows
+    at a time, and arrays with their cell texts take several times the memory.
     """
     valid = F.col("reason").isNull()
+    body = F.col("body")
+    values = F.when(valid, body).alias("body") if packed else F.when(valid, sp.speed_values_from_text(body)).alias("speeds")
     both = classify_lines(exports, periods).select(
         "period", "reason",
         F.when(F.col("reason") == "value_count", F.col("n_values")).alias("n_values"),
         F.when(~valid, F.col("line")).alias("line"),
         F.when(valid, sp.segment_id(F.col("start_id"), F.col("end_id"))).alias("segment_id"),
-        "start_id", "end_id", F.when(valid, F.col("body")).alias("body"),
+        "start_id", "end_id", values,
     )
-    staged = materialize(both, "speed-lines", partition_by="reason")
-    parsed = staged.filter(valid).select("period", "segment_id", "start_id", "end_id", "body")
     if not packed:
-        parsed = parsed.withColumn("speeds", sp.speed_values_from_text(F.col("body"))).drop("body")
-        parsed = parsed.withColumn("n_present", sp.count_present(F.col("speeds")).cast("int"))
+        both = both.withColumn("n_present", F.when(valid, sp.count_present(F.col("speeds"))).cast("int"))
+    staged = materialize(both, "speed-lines", partition_by="reason")
+    parsed = staged.filter(valid).drop("reason", "n_values", "line")
     return parsed, staged.filter(~valid).select("period", "reason", "n_values", "line")
 
 
