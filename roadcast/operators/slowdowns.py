@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +52,77 @@ def weather_speed_effect(hourly: DataFrame, weather: DataFrame) -> DataFrame:
     return out.withColumn("ratio", F.try_divide("mean_speed", "usual_speed"))
 
 
+def _slots(periods) -> pd.DataFrame:
+    """Every hour slot of the periods in order: ``period``, ``hour``, ``ts_local`` and ``week_hour``, a number per period, weekday and local hour."""
+    parts = []
+    for number, p in enumerate(periods):
+        slot = np.arange(cal.n_slots(p))
+        shift = np.zeros(len(slot), "int64")
+        for first, minutes in cal.offset_changes(p):
+            shift[first:] = minutes
+        start = np.datetime64(p.start, "m")
+        local = start + slot * 60 + shift
+        week_hour = local.astype("datetime64[h]").astype("int64") % 168 + 168 * number
+        parts.append(pd.DataFrame({"period": p.name, "hour": (start + slot * 60).astype("datetime64[us]"), "ts_local": local.astype("datetime64[us]"), "week_hour": week_hour}))
+    return pd.concat(parts, ignore_index=True)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(data, kind: str, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, codec="zstd"), kind)
+
+
+def segment_speeds(parsed: DataFrame, periods=cal.DEFAULT_PERIODS) -> DataFrame:
+    """One row per segment: its mean speed in every hour slot of the periods, packed as ``speeds``.
+
+    Repeated lines are averaged hour by hour.  Lines travel packed, and those of one segment
+    are summed before the shuffle, so a segment exported many times doesn't gather in one task.
+    """
+    size = {p.name: cal.n_slots(p) for p in periods}
+
+    def add_up(batches):
+        for batch in batches:
+            lines = batch.column("speeds")
+            values, at = lines.values.to_numpy(zero_copy_only=False), lines.offsets.to_numpy()
+            sums = {}
+            for i, key in enumerate(zip(batch.column("segment_id").to_pylist(), batch.column("period").to_pylist(), strict=True)):
+                speeds = values[at[i] : at[i + 1]][: size[key[1]]]
+                known = ~np.isnan(speeds)
+                total, n = sums.get(key, (0.0, 0))
+                sums[key] = total + np.where(known, speeds, 0.0), n + known.astype("int32")
+            rows = [(*key, _pack(total), _pack(n)) for key, (total, n) in sums.items()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["segment_id", "period", "total", "n"])
+
+    def average(rows: pa.Table) -> pa.Table:
+        total, n = ({p: np.zeros(k, kind) for p, k in size.items()} for kind in ("float64", "int64"))
+        for row in rows.to_pylist():
+            p = row["period"]
+            total[p] += _unpack(row["total"], "float64", size[p])
+            n[p] += _unpack(row["n"], "int32", size[p])
+        total, n = (np.concatenate(list(v.values())) for v in (total, n))
+        speeds = np.divide(total, n, out=np.full(len(n), np.nan), where=n > 0)
+        return pa.table({"segment_id": rows["segment_id"][:1], "speeds": [_pack(speeds)]})
+
+    sums = parsed.select("segment_id", "period", "speeds").mapInArrow(add_up, "segment_id string, period string, total binary, n binary")
+    return sums.groupBy("segment_id").applyInArrow(average, "segment_id string, speeds binary")
+
+
+def _with_usual(data, week_hour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A segment's speeds (NaN where there is none) and what is usual in each slot.
+
+    Usual is the mean over the same period's hours with the same weekday and local hour.
+    """
+    speeds = _unpack(data, "float64", len(week_hour))
+    known = ~np.isnan(speeds)
+    n = np.bincount(week_hour[known], minlength=week_hour.max() + 1)
+    total = np.bincount(week_hour[known], speeds[known], minlength=len(n))
+    return speeds, np.divide(total, n, out=np.full(len(n), np.nan), where=n > 0)[week_hour]
+
+
 def usual_speeds(hourly: DataFrame) -> DataFrame:
     """One row per segment and hour with a speed: ``hour``, ``ts_local``, ``speed`` and ``usual``.
 
@@ -92,27 +164,33 @@ def describe_spells(hours: DataFrame, weather: DataFrame, crashes: DataFrame) ->
     return out.select(*keys, "n_hours", "mean_speed", "mean_usual", F.coalesce("crashes", F.lit(0).cast("long")).alias("crashes"), *KINDS)
 
 
-def _correlate(max_lag: int, n_hours: int):
-    def series(places, values) -> list[np.ndarray]:
-        out = []
-        for at, off in zip(places, values, strict=True):
-            hours = np.full(n_hours, np.nan)
-            if at is not None:
-                hours[at] = off
-            out.append(hours)
-        return out
+def _correlate(max_lag: int, periods):
+    slots = _slots(periods)
+    week_hour, hour = slots["week_hour"].to_numpy(), slots["hour"].to_numpy()
+    at = (hour - hour.min()) // np.timedelta64(1, "h")
+    n_hours = int(at.max()) + 1
+
+    def deviations(data) -> np.ndarray:
+        speeds, usual = _with_usual(data.as_buffer(), week_hour)
+        hours = np.full(n_hours, np.nan)
+        hours[at] = speeds - usual
+        return hours
 
     def correlate(batches):
-        for pairs in batches:
-            rows, behind, ahead = [], series(pairs["at"], pairs["off"]), series(pairs["next_at"], pairs["next_off"])
-            for segment, following, late, early in zip(pairs["segment_id"], pairs["next_segment_id"], behind, ahead, strict=True):
+        for batch in batches:
+            rows = []
+            for segment, following, behind, ahead in zip(*(batch.column(c) for c in ("segment_id", "next_segment_id", "speeds", "next_speeds")), strict=True):
+                late, early = deviations(behind), deviations(ahead)
                 for lag in range(max_lag + 1):
                     x, y = early[: n_hours - lag], late[lag:]
                     both = ~(np.isnan(x) | np.isnan(y))
                     x, y = x[both], y[both]
                     varied = len(x) > 1 and min(x.std(), y.std()) >= LEAST_SPREAD
-                    rows.append((segment, following, lag, len(x), float(np.clip(np.corrcoef(x, y)[0, 1], -1, 1)) if varied else None))
-            yield pd.DataFrame(rows, columns=["segment_id", "next_segment_id", "lag", "n", "correlation"])
+                    rows.append((segment.as_py(), following.as_py(), lag, len(x), float(np.clip(np.corrcoef(x, y)[0, 1], -1, 1)) if varied else None))
+            if rows:
+                kinds = (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.float64())
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["segment_id", "next_segment_id", "lag", "n", "correlation"])
 
     return correlate
 
@@ -128,17 +206,11 @@ def following_pairs(lines: DataFrame) -> DataFrame:
 def slowdown_spread(speeds: DataFrame, pairs: DataFrame, max_lag: int = 3, periods=cal.DEFAULT_PERIODS) -> DataFrame:
     """How closely each segment's deviation from its usual speed follows that of the segment ahead, hours before.
 
-    ``speeds`` is that of ``usual_speeds``, ``pairs`` that of ``following_pairs``.  One row per pair
+    ``speeds`` is that of ``segment_speeds``, ``pairs`` that of ``following_pairs``.  One row per pair
     and lag with the number of hours both have and their Pearson correlation, NULL with
-    under two hours or a flat series.  A segment's deviations are gathered as one array,
-    bounded by the hours of the periods.
+    under two hours or a flat series.  Segments meet their pairs as packed speeds; deviations
+    are only worked out where two of them are compared.
     """
-    start, end = min(p.start for p in periods), max(p.end for p in periods)
-    n_hours = int((pd.Timestamp(end) - pd.Timestamp(start)) / pd.Timedelta(hours=1))
-    at = (F.datediff("hour", F.lit(start[:10])) * 24 + F.hour("hour")).cast("int")
-    entry = F.struct(at.alias("at"), (F.col("speed") - F.col("usual")).alias("off"))
-    series = speeds.groupBy("segment_id").agg(F.collect_list(entry).alias("all")).select("segment_id", "all.at", "all.off")
-    ahead = series.toDF("next_segment_id", "next_at", "next_off")
-    both = pairs.join(series, "segment_id", "left").join(ahead, "next_segment_id", "left")
+    both = pairs.join(speeds, "segment_id").join(speeds.toDF("next_segment_id", "next_speeds"), "next_segment_id")
     kinds = "segment_id string, next_segment_id string, lag int, n long, correlation double"
-    return both.select("segment_id", "next_segment_id", "at", "off", "next_at", "next_off").mapInPandas(_correlate(max_lag, n_hours), kinds)
+    return both.select("segment_id", "next_segment_id", "speeds", "next_speeds").mapInArrow(_correlate(max_lag, periods), kinds)

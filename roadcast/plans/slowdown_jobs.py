@@ -48,4 +48,4 @@ def slowdown_spread(spark: SparkSession, tables_dir: str, max_lag: int = 3) -> D
     """How slowdowns spread along roads: each segment's deviations against those of the segment ahead, by lag."""
     ship_package(spark)
     lines = spd.parse_speed_lines(tables.speed_exports(spark, tables_dir))
-    return slow.slowdown_spread(slow.usual_speeds(_hourly(spark, tables_dir)), slow.following_pairs(lines), max_lag)
+    return slow.slowdown_spread(slow.segment_speeds(lines), slow.following_pairs(lines), max_lag)

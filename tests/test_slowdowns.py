@@ -116,3 +116,12 @@ def test_spells_and_spread_equal_plain_python(spark, small_dir):
         assert r.n == len(both)
         spread = np.std(both, axis=0).min() if len(both) > 1 else 0
         assert r.correlation is None if spread < 0.001 else np.isclose(r.correlation, np.corrcoef(np.array(both).T)[0, 1])
+
+
+def test_a_segment_is_one_row_however_often_it_is_exported(spark):
+    # Made-up speeds: eight lines of one segment, whose hours are averaged over those that have a speed.
+    lines = [("2019", export_line("1,2", {5: 10.0 * i, 9: 40.0} if i else {9: 48.0})) for i in range(8)]
+    exports = spark.createDataFrame(lines, "period string, line string").repartition(3)
+    (row,) = slow.segment_speeds(spd.parse_speed_lines(exports)).collect()
+    speeds = slow._unpack(row.speeds, "float64", 8760 + 2183)
+    assert {int(i): speeds[i] for i in np.flatnonzero(~np.isnan(speeds))} == {5: 40.0, 9: 41.0}
