@@ -123,29 +123,28 @@ def _with_usual(data, week_hour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return speeds, np.divide(total, n, out=np.full(len(n), np.nan), where=n > 0)[week_hour]
 
 
-def usual_speeds(hourly: DataFrame) -> DataFrame:
-    """One row per segment and hour with a speed: ``hour``, ``ts_local``, ``speed`` and ``usual``.
-
-    Repeated lines are averaged first.  ``usual`` is the mean over the same period's hours
-    with the same weekday and local hour.
-    """
-    speeds = hourly.groupBy("segment_id", "period", "slot", "ts_local").agg(F.avg("speed").alias("speed")).filter(F.col("speed").isNotNull())
-    rows = speeds.select("segment_id", "period", "ts_local", "speed", standard_hour().alias("hour"), *_local_week_hour())
-    usual = F.avg("speed").over(Window.partitionBy("segment_id", "period", "weekday", "local_hour"))
-    return rows.select("segment_id", "hour", "ts_local", "speed", usual.alias("usual"))
-
-
-def slow_spells(speeds: DataFrame, ratio: float = 0.7) -> DataFrame:
+def slow_spells(speeds: DataFrame, ratio: float = 0.7, periods=cal.DEFAULT_PERIODS) -> DataFrame:
     """The hours in which a segment ran below ``ratio`` of its usual speed, with the ``first_hour`` of their spell.
 
-    Consecutive slow hours form a spell.
+    ``speeds`` is that of ``segment_speeds``.  Consecutive slow hours form a spell.
     """
-    slow = speeds.filter(F.col("speed") < F.lit(ratio) * F.col("usual") - 0.000001)
-    by_hour = Window.partitionBy("segment_id").orderBy("hour")
-    # Within a run of hours, the hour less its rank stays the same.
-    number = F.datediff("hour", F.lit("1970-01-01")) * 24 + F.hour("hour") - F.row_number().over(by_hour)
-    run = Window.partitionBy("segment_id", "run")
-    return slow.withColumn("run", number).withColumn("first_hour", F.min("hour").over(run)).drop("run")
+    slots = _slots(periods).sort_values("hour", kind="stable")
+    order, week_hour = slots.index.to_numpy(), slots["week_hour"].sort_index().to_numpy()
+    hour, local = slots["hour"].to_numpy(), slots["ts_local"].to_numpy()
+
+    def find(batches):
+        for batch in batches:
+            for segment, data in zip(batch.column("segment_id").to_pylist(), batch.column("speeds"), strict=True):
+                speed, usual = (v[order] for v in _with_usual(data.as_buffer(), week_hour))
+                slow = np.flatnonzero(speed < ratio * usual - 0.000001)
+                if len(slow):
+                    begins = np.diff(hour[slow], prepend=hour[slow[0]] - np.timedelta64(2, "h")) > np.timedelta64(1, "h")
+                    first = hour[slow][begins][np.cumsum(begins) - 1]
+                    columns = [pa.array([segment] * len(slow)), *map(pa.array, (hour[slow], local[slow], speed[slow], usual[slow], first))]
+                    yield pa.RecordBatch.from_arrays(columns, ["segment_id", "hour", "ts_local", "speed", "usual", "first_hour"])
+
+    kinds = "segment_id string, hour timestamp_ntz, ts_local timestamp_ntz, speed double, usual double, first_hour timestamp_ntz"
+    return speeds.mapInArrow(find, kinds)
 
 
 def describe_spells(hours: DataFrame, weather: DataFrame, crashes: DataFrame) -> DataFrame:

@@ -14,10 +14,8 @@ from roadcast.session import materialize, ship_package
 from roadcast.sources import tables
 
 
-def _hourly(spark: SparkSession, tables_dir: str, period: str | None = None) -> DataFrame:
-    exports = tables.speed_exports(spark, tables_dir)
-    if period:
-        exports = exports.filter(F.col("period") == period)
+def _hourly(spark: SparkSession, tables_dir: str, period: str) -> DataFrame:
+    exports = tables.speed_exports(spark, tables_dir).filter(F.col("period") == period)
     return spd.unpivot_hours(spd.parse_speed_lines(exports))
 
 
@@ -36,7 +34,9 @@ def weather_speed_effect(spark: SparkSession, tables_dir: str, station: str = ST
 
 def unusual_slowdowns(spark: SparkSession, tables_dir: str, ratio: float = 0.7, station: str = STATION) -> DataFrame:
     """Every spell in which a segment ran far below its usual speed, with the crashes and the weather of its hours."""
-    hours = materialize(slow.slow_spells(slow.usual_speeds(_hourly(spark, tables_dir)), ratio), "slow-hours")
+    ship_package(spark)
+    speeds = slow.segment_speeds(spd.parse_speed_lines(tables.speed_exports(spark, tables_dir)))
+    hours = materialize(slow.slow_spells(speeds, ratio), "slow-hours")
     log = tables.incidents(spark, tables_dir)
     hour = F.regexp_extract(F.trim("crash_time"), r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$", 1).try_cast("int")
     crash_hour = F.expr("timestampadd(HOUR, hour, CAST(ds AS TIMESTAMP_NTZ))")

@@ -125,3 +125,13 @@ def test_a_segment_is_one_row_however_often_it_is_exported(spark):
     (row,) = slow.segment_speeds(spd.parse_speed_lines(exports)).collect()
     speeds = slow._unpack(row.speeds, "float64", 8760 + 2183)
     assert {int(i): speeds[i] for i in np.flatnonzero(~np.isnan(speeds))} == {5: 40.0, 9: 41.0}
+
+
+def test_slow_hours_form_spells_across_new_year(spark):
+    # Made-up speeds: 50 mph, but 10 in the last hour of 2019 and the first two of 2020.
+    year, quarter = dict.fromkeys(range(8760), 50.0) | {8759: 10.0}, dict.fromkeys(range(2184), 50.0) | {0: 10.0, 1: 10.0}
+    lines = [("2019", export_line("1,2", year)), ("2020Q1", export_line("1,2", quarter, 2184))]
+    speeds = slow.segment_speeds(spd.parse_speed_lines(spark.createDataFrame(lines, "period string, line string")))
+    rows = slow.slow_spells(speeds).orderBy("hour").collect()
+    last = dt.datetime(2019, 12, 31, 23)
+    assert [(r.hour, r.first_hour, r.speed) for r in rows] == [(last + i * HOUR, last, 10.0) for i in range(3)]
