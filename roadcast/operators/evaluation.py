@@ -3,8 +3,8 @@
 A backtest fits every series on its training days and forecasts its training days and
 the holdout quarter, for each configuration of a grid and for two variants: the
 baseline (trend and seasonality) and the regressor model (plus the daily covariates).
-All configurations and variants run in one grouped fit, keyed by series and fit, so the
-grid is a single Spark job with no driver loop.  The baseline does not depend on the
+All configurations and variants of a series are fitted in one group, so the grid is a
+single Spark job that moves each series once.  The baseline does not depend on the
 regressor mode, so it is fitted once per growth and seasonality mode and shared.
 """
 
@@ -54,11 +54,6 @@ def fits_of(configs, variant: str):
     return out
 
 
-def _explode(df: DataFrame, items, names) -> DataFrame:
-    arr = F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(item, names)]) for item in items])
-    return df.select("*", F.inline(arr))
-
-
 def forecast_rows(features: DataFrame, split_date: str, horizon_days: int, regressors) -> DataFrame:
     """The days to forecast of every series with a training value: those days and the horizon."""
     split = F.lit(split_date).cast("date")
@@ -70,38 +65,21 @@ def forecast_rows(features: DataFrame, split_date: str, horizon_days: int, regre
 
 
 def backtest(features: DataFrame, configs, split_date: str = "2020-01-01", horizon_days: int = 91,
-             regressors=REGRESSORS, variants=("baseline", "regressors"), **options):
+             regressors=REGRESSORS, variants=("baseline", "regressors"), left_out=None, **options):
     """Fit and forecast every series of ``features`` for each configuration and variant.
 
     ``features``: ``segment_id, ds, split, y`` and the regressor columns.  Returns
     ``(models, frame)``: the model rows keyed by ``segment_id, fit_key, variant`` and the
     forecast frame (each series' training days with y plus the ``horizon_days`` days from
-    ``split_date``, with ``variant``, ``fit_key``, ``split``, ``y`` and the regressors, once per
-    fit), ready for ``forecast.predict`` and friends.
+    ``split_date``, with ``split``, ``y`` and the regressors), ready for ``forecast.predict`` and
+    friends, which forecast it by every model of the series.  ``left_out`` names sets of regressors:
+    the regressor model is then fitted without each set, under the set's name as ``fit_key``.
     """
     check_configs(configs)
-    split = F.lit(split_date).cast("date")
-    base = features.filter((F.col("ds") < split) & F.col("y").isNotNull())
-    reg_ok = F.lit(True)
-    for r in regressors:
-        reg_ok = reg_ok & F.col(r).isNotNull()
-    names = ["fit_key", "growth", "seasonality_mode", "regressor_mode"]
-    parts = []
+    fits = []
     for v in variants:
-        rows = base if v == "baseline" else base.filter(reg_ok)
-        fits = sorted({f[1:] for f in fits_of(configs, v)})
-        parts.append(_explode(rows.withColumn("variant", F.lit(v)), fits, names))
-    train = parts[0]
-    for p in parts[1:]:
-        train = train.unionByName(p)
-    models = fc.fit_models(train, ["segment_id", "fit_key"], {"baseline": [], "regressors": list(regressors)}, **options)
-
-    frame = forecast_rows(features, split_date, horizon_days, regressors)
-    per_variant = [
-        _explode(frame.withColumn("variant", F.lit(v)), sorted({f[1:2] for f in fits_of(configs, v)}), ["fit_key"])
-        for v in variants
-    ]
-    out = per_variant[0]
-    for p in per_variant[1:]:
-        out = out.unionByName(p)
-    return models, out
+        for fit_key, *settings in sorted({f[1:] for f in fits_of(configs, v)}):
+            cases = left_out if left_out and v != "baseline" else {fit_key: ()}
+            fits += [(name, v, *settings, tuple(gone)) for name, gone in cases.items()]
+    train = features.filter((F.col("ds") < F.lit(split_date).cast("date")) & F.col("y").isNotNull())
+    return fc.fit_all(train, fits, regressors, **options), forecast_rows(features, split_date, horizon_days, regressors)

@@ -61,14 +61,27 @@ def fit_models(train: DataFrame, keys, regressors_by_variant: dict, **options) -
     return data.groupBy(*keys, "variant").applyInArrow(fn, model_schema(keys))
 
 
+def fit_all(train: DataFrame, fits, regressors=(), **options) -> DataFrame:
+    """The model rows of every fit (see ``seasonal_fit.fit_all``) of each ``segment_id``.
+
+    A series' training rows reach Python once, whatever the number of fits.
+    """
+    regressors = list(regressors)
+    data = _dealt(train.select("segment_id", "ds", "y", *regressors), ["segment_id"])
+    fn = seasonal_fit.fit_all(list(fits), regressors, options)
+    return data.groupBy("segment_id").applyInArrow(fn, model_schema(["segment_id", "fit_key"]))
+
+
 def _evaluate(models: DataFrame, frame: DataFrame, keys, regressors, output: str, width: float = 0.95) -> DataFrame:
     """Frame rows with forecast columns, from the model rows of their series and variant.
 
     Frame and models are cogrouped by ``keys + variant`` and each group is evaluated
     with NumPy using the same feature code as the fit, so stored models forecast
-    exactly as fitted.  A group is one series' dates, bounded by the calendar.
+    exactly as fitted.  A group is one series' dates, bounded by the calendar.  Keys that the
+    frame lacks are the models': each of its rows is then forecast by every model of the series.
     """
-    keys = list(keys) + ["variant"]
+    told = [k for k in [*keys, "variant"] if k not in frame.columns]
+    keys = [k for k in [*keys, "variant"] if k in frame.columns]
     regressors = list(regressors)
     frame_cols = frame.columns
     fields = {f.name: f.dataType.simpleString() for f in frame.schema.fields}
@@ -79,8 +92,8 @@ def _evaluate(models: DataFrame, frame: DataFrame, keys, regressors, output: str
     else:
         extra = [("yhat", "double")] + ([("yhat_lower", "double"), ("yhat_upper", "double")] if output == "intervals" else [])
         base = [(c, fields[c]) for c in frame_cols]
-    schema = ", ".join(f"`{c}` {t}" for c, t in base + extra)
-    fn = seasonal_fit.evaluate_group(regressors, frame_cols, output, width)
+    schema = ", ".join(f"`{c}` {t}" for c, t in base + [(k, "string") for k in told] + extra)
+    fn = seasonal_fit.evaluate_group(regressors, frame_cols, output, width, told)
     model_cols = [c for c in models.columns if c not in ("growth",)]
     series = _dealt(models.select(*model_cols), keys).groupBy(*keys)
     return _dealt(frame, keys).groupBy(*keys).cogroup(series).applyInArrow(fn, schema)
@@ -88,7 +101,7 @@ def _evaluate(models: DataFrame, frame: DataFrame, keys, regressors, output: str
 
 def predict(models: DataFrame, frame: DataFrame, keys, regressors=()) -> DataFrame:
     """Every frame row (keys, variant, ds, the regressor columns and any others) with
-    ``yhat``.  ``yhat`` is NULL without a fitted model or with a NULL regressor the
+    ``yhat``, once per model of its series where the frame has no ``variant`` or ``fit_key``.  ``yhat`` is NULL without a fitted model or with a NULL regressor the
     model uses."""
     return _evaluate(models, frame, keys, regressors, "predict")
 

@@ -46,6 +46,11 @@ def fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols) if cols else np.zeros((len(days), 0))
 
 
+def season_columns(days: np.ndarray) -> np.ndarray:
+    """The weekly and yearly columns of the given days, which all fits of a series share."""
+    return np.hstack([fourier(days, WEEK, WEEKLY_ORDER), fourier(days, YEAR, YEARLY_ORDER)])
+
+
 def changepoint_positions(t: np.ndarray, n_changepoints: int, changepoint_range: float) -> np.ndarray:
     """Changepoints at evenly spaced training rows within the first part of the history."""
     hist = int(math.floor(len(t) * changepoint_range))
@@ -70,8 +75,8 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, seasonality_mo
                regressor_mode: str, growth: str = "linear", n_changepoints: int = 25,
                changepoint_range: float = 0.8, changepoint_prior: float = 0.05,
                seasonality_prior: float = 10.0, regressor_prior: float = 10.0, trend_prior: float = 5.0, sigma_prior: float = 0.5,
-               max_iter: int = 200, tol: float = 1e-7) -> dict:
-    """Fit one series; ``days`` are days since 1970-01-01, ``regs`` is n x R."""
+               max_iter: int = 200, tol: float = 1e-7, season: np.ndarray | None = None) -> dict:
+    """Fit one series; ``days`` are days since 1970-01-01, ``regs`` is n x R, ``season`` the days' ``season_columns``."""
     n, r = len(y), regs.shape[1]
     if n < 2:
         return {"n_train": n}
@@ -84,7 +89,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, seasonality_mo
     t = (days - d0) / span
     cps = changepoint_positions(t, n_changepoints, changepoint_range) if growth == "linear" else np.zeros(0)
     hinge = np.maximum(t[:, None] - cps[None, :], 0.0)
-    season = np.hstack([fourier(days, WEEK, WEEKLY_ORDER), fourier(days, YEAR, YEARLY_ORDER)])
+    season = season_columns(days) if season is None else season[order]
     stats = [_standardise(regs[:, i]) for i in range(r)]
     reg_mean = np.array([s[0] for s in stats])
     reg_scale = np.array([s[1] for s in stats])
@@ -259,11 +264,38 @@ def fit_group(keys: list, regressors_by_variant: dict, options: dict):
     return run
 
 
+def fit_all(fits: list, regressors: list, options: dict):
+    """A function for ``applyInArrow``: the model rows of all ``fits`` of one series.
+
+    A fit is ``fit_key, variant, growth, seasonality_mode, regressor_mode, left_out``.  The baseline
+    is fitted on every row, others on those with all regressors; ``left_out`` regressors are
+    held constant, which gives them no coefficient.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        days, y, regs = _days(rows), rows["y"].to_numpy().astype(float), _regressors(rows, regressors)
+        season, complete = season_columns(days.astype(float)), ~np.isnan(regs).any(axis=1)
+        models = []
+        for fit_key, variant, growth, seasonality_mode, regressor_mode, left_out in fits:
+            names = [] if variant == "baseline" else regressors
+            used = complete if names else np.ones(len(y), bool)
+            x = regs[used][:, : len(names)]
+            x[:, [r in left_out for r in names]] = 0.0
+            res = fit_series(days[used], y[used], x, seasonality_mode, regressor_mode, growth, season=season[used], **options)
+            models.append([fit_key, variant, growth, seasonality_mode, regressor_mode, *(res.get(name) for name, _ in MODEL_FIELDS)])
+        kinds = [pa.string()] * 5 + [_ARROW_TYPES[dtype] for _, dtype in MODEL_FIELDS]
+        columns = [pa.array(c, k) for c, k in zip(zip(*models), kinds)]
+        key = pa.array(rows["segment_id"][:1].to_pylist() * len(models), pa.string())
+        return pa.table([key, *columns], names=["segment_id", "fit_key", "variant", *SETTING_FIELDS, *[name for name, _ in MODEL_FIELDS]])
+
+    return run
+
+
 def is_fitted(model) -> bool:
     return model is not None and model["n_train"] >= 2
 
 
-def evaluate_model(model, days: np.ndarray, regs: np.ndarray, width: float = 0.95) -> dict:
+def evaluate_model(model, days: np.ndarray, regs: np.ndarray, width: float = 0.95, season: np.ndarray | None = None) -> dict:
     """Terms of a stored model at the given days (days since 1970-01-01).
 
     ``model`` is a model row (mapping); ``regs`` is n x R in the model's regressor order
@@ -283,8 +315,8 @@ def evaluate_model(model, days: np.ndarray, regs: np.ndarray, width: float = 0.9
     delta = np.asarray(model["delta"], float)
     trend = model["m"] + model["k"] * t + np.maximum(t[:, None] - cps[None, :], 0.0) @ delta
     bw, by, br = np.split(np.asarray(model["beta"], float), [2 * WEEKLY_ORDER, 2 * (WEEKLY_ORDER + YEARLY_ORDER)])
-    weekly = fourier(days, WEEK, WEEKLY_ORDER) @ bw
-    yearly = fourier(days, YEAR, YEARLY_ORDER) @ by
+    season = season_columns(days) if season is None else season
+    weekly, yearly = season[:, : len(bw)] @ bw, season[:, len(bw) :] @ by
     if len(br):
         mean = np.asarray(model["reg_mean"], float)
         scale = np.asarray(model["reg_scale"], float)
@@ -314,10 +346,13 @@ def _normal_quantile(p: float) -> float:
     return NormalDist().inv_cdf(p)
 
 
-def evaluate_group(regressors: list, frame_columns: list, output: str, width: float):
+def evaluate_group(regressors: list, frame_columns: list, output: str, width: float, told: list = ()):
     """A function for cogrouped ``applyInArrow``: frame rows of one series and variant
     with its model row, returned with forecast columns.
 
+    With ``told``, key columns that only the models have, the rows are returned once per
+    model of the series, under its keys.
+
     ``output``: 'predict' adds ``yhat``; 'intervals' adds ``yhat``, ``yhat_lower``,
     ``yhat_upper``; 'components' replaces the regressor values by their effects and adds
     ``trend``, ``weekly``, ``yearly`` and ``yhat``.  Multiplicative terms are relative
@@ -325,16 +360,23 @@ def evaluate_group(regressors: list, frame_columns: list, output: str, width: fl
     """
 
     def run(frame: pa.Table, models: pa.Table) -> pa.Table:
-        model = models.slice(0, 1).to_pylist()[0] if len(models) else None
-        res = evaluate_model(model, _days(frame), _regressors(frame, regressors), width)
+        found = models.to_pylist() if told else models.slice(0, 1).to_pylist() or [None]
+        days, regs = _days(frame), _regressors(frame, regressors)
+        season = season_columns(days.astype(float))
+        if not found:
+            return forecast(frame.slice(0, 0), dict.fromkeys(told) | {"n_train": 0}, days[:0], regs[:0], season[:0])
+        return pa.concat_tables([forecast(frame, model, days, regs, season) for model in found])
+
+    def forecast(frame: pa.Table, model, days, regs, season) -> pa.Table:
+        res = evaluate_model(model, days, regs, width, season)
         yhat = res["yhat"]
         if output == "predict":
             added = {"yhat": yhat}
         elif output == "intervals":
             added = {"yhat": yhat, "yhat_lower": yhat - res["half"], "yhat_upper": yhat + res["half"]}
         else:
-            rel_s = model is not None and model["seasonality_mode"] == "multiplicative"
-            rel_r = model is not None and model["regressor_mode"] == "multiplicative"
+            rel_s = is_fitted(model) and model["seasonality_mode"] == "multiplicative"
+            rel_r = is_fitted(model) and model["regressor_mode"] == "multiplicative"
             y_scale = model["y_scale"] if is_fitted(model) else np.nan
             added = {"trend": res["trend"], **{k: res[k] if rel_s else y_scale * res[k] for k in ("weekly", "yearly")}}
             for i, r in enumerate(regressors):
@@ -343,6 +385,7 @@ def evaluate_group(regressors: list, frame_columns: list, output: str, width: fl
             added["yhat"] = yhat
         kept = [c for c in frame_columns if c not in added]
         values = [pa.array(v, pa.float64(), from_pandas=True) for v in added.values()]
-        return pa.table([frame[c] for c in kept] + values, names=kept + list(added))
+        keys = [pa.array([model[c]] * len(frame), pa.string()) for c in told]
+        return pa.table([frame[c] for c in kept] + keys + values, names=kept + list(told) + list(added))
 
     return run

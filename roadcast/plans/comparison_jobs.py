@@ -96,7 +96,7 @@ def observed_weather_backtest(spark: SparkSession, tables_dir: str, growth: str
     start, end = (F.lit(day).cast("date") for day in (mj.SPLIT_DATE, mj.SCORE_UNTIL))
     days = frame.filter((F.col("ds") >= start) & (F.col("ds") < end)).join(seen, "ds").dropna(subset=["y", *REGRESSORS, *[f"seen_{c}" for c in WEATHER]])
     kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), *[F.col(f"{prefix}{c}").cast("double").alias(c) for c in WEATHER]) for kind, prefix in (("replayed", ""), ("observed", "seen_"))])
-    both = days.select("segment_id", "fit_key", "variant", "ds", "y", "crashes", F.inline(kinds))
+    both = days.select("segment_id", "ds", "y", "crashes", F.inline(kinds))
     pred = fc.predict(models, both, mj.KEYS, REGRESSORS).filter(F.col("yhat").isNotNull())
     squares = {kind: F.when(F.col("kind") == kind, F.pow(F.col("yhat") - F.col("y"), 2)) for kind in ("replayed", "observed")}
     errors = pred.groupBy("segment_id").agg(F.count(squares["observed"]).alias("n"), *[F.sqrt(F.avg(v)).alias(f"rmse_{k}") for k, v in squares.items()])

@@ -144,3 +144,12 @@ def test_forecasts_are_spread_over_tasks(spark, planted_panel):
     models, frame = ev.backtest(panel, [("linear", "additive", "additive")], str(split_at), 91)
     pred = fc.predict(models, frame, ["segment_id", "fit_key"], REGS)
     assert pred.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_day_is_moved_once_however_many_models_forecast_it(spark, planted_panel):
+    panel, split_at = planted_panel
+    configs = [("linear", s, r) for s in fc.MODES for r in fc.MODES]
+    models, frame = ev.backtest(panel.filter("segment_id = 'additive_additive'"), configs, str(split_at), 91)
+    assert frame.count() == frame.select("segment_id", "ds").distinct().count() == 3 * 365
+    pred = fc.predict(models, frame, ["segment_id", "fit_key"], REGS)
+    assert pred.filter("yhat IS NOT NULL").count() == 6 * 3 * 365
