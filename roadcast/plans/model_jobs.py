@@ -155,7 +155,8 @@ def compare(feats: DataFrame, configs) -> DataFrame:
     that several configurations share is scored once, so their errors are equal to the last bit.
     """
     models, frame = ev.backtest(feats, configs, SPLIT_DATE, HORIZON_DAYS, REGRESSORS)
-    errors = scoring.forecast_errors(fc.predict(models, frame, KEYS, REGRESSORS), [*KEYS, "variant"], SPLIT_DATE, SCORE_UNTIL)
+    scored = frame.filter((F.col("ds") >= SPLIT_DATE) & (F.col("ds") < SCORE_UNTIL))
+    errors = scoring.forecast_errors(fc.predict(models, scored, KEYS, REGRESSORS), [*KEYS, "variant"], SPLIT_DATE, SCORE_UNTIL)
     fits = sorted({(fit[0], v, fit[1]) for v in fc.VARIANTS for fit in ev.fits_of(configs, v)})
     combos = F.array(*[F.struct(F.lit(c).alias("config"), F.lit(v).alias("variant"), F.lit(k).alias("fit_key")) for c, v, k in fits])
     every = feats.select("segment_id").distinct().select("segment_id", F.inline(combos))
