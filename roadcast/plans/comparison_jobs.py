@@ -109,21 +109,16 @@ def regressor_value(spark: SparkSession, tables_dir: str, growth: str = "linear"
     """How much the mean holdout error rises when the regressor model does without a data source.
 
     Every model is fitted and scored on the days that have all regressors.  What is left out
-    is set to a constant, which gets no coefficient.  All refits are one grouped job.
+    is held constant, which gives it no coefficient.  All refits of a series run in one group.
     """
     left_out = {"none": (), **{r: (r,) for r in REGRESSORS}, "weather": WEATHER}
     feats = mj.features(spark, tables_dir)
     complete = feats.dropna(subset=list(REGRESSORS))
-    kinds = F.array(*[
-        F.struct(F.lit(name).alias("left_out"), *[(F.lit(0.0) if r in gone else F.col(r).cast("double")).alias(r) for r in REGRESSORS])
-        for name, gone in left_out.items()
-    ])
-    # Each refit is a series of its own.
-    cases = complete.select(F.col("segment_id").alias("id"), "ds", "split", "y", F.inline(kinds))
-    cases = cases.select(F.concat_ws("|", "left_out", "id").alias("segment_id"), "ds", "split", "y", *REGRESSORS)
-    models, frame = ev.backtest(cases, [(growth, seasonality_mode, regressor_mode)], mj.SPLIT_DATE, mj.HORIZON_DAYS, REGRESSORS, ("regressors",))
-    errors = mj.scoring.forecast_errors(fc.predict(models, frame, mj.KEYS, REGRESSORS), "segment_id", mj.SPLIT_DATE, mj.SCORE_UNTIL)
-    means = errors.groupBy(F.substring_index("segment_id", "|", 1).alias("left_out")).agg(F.avg("root_sse").alias("mean_error"), F.count("root_sse").alias("n_series"))
+    config = [(growth, seasonality_mode, regressor_mode)]
+    models, frame = ev.backtest(complete, config, mj.SPLIT_DATE, mj.HORIZON_DAYS, REGRESSORS, ("regressors",), left_out)
+    scored = frame.filter((F.col("ds") >= mj.SPLIT_DATE) & (F.col("ds") < mj.SCORE_UNTIL))
+    errors = mj.scoring.forecast_errors(fc.predict(models, scored, mj.KEYS, REGRESSORS), mj.KEYS, mj.SPLIT_DATE, mj.SCORE_UNTIL)
+    means = errors.groupBy(F.col("fit_key").alias("left_out")).agg(F.avg("root_sse").alias("mean_error"), F.count("root_sse").alias("n_series"))
     every = spark.range(1).select(F.explode(F.array(*map(F.lit, left_out))).alias("left_out"))
     means = materialize(every.join(means, "left_out", "left"), "regressor-value")
     whole = F.broadcast(means.filter("left_out = 'none'").select(F.col("mean_error").alias("_whole"), F.lit(1).alias("_one")))

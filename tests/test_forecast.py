@@ -153,3 +153,12 @@ def test_a_day_is_moved_once_however_many_models_forecast_it(spark, planted_pane
     assert frame.count() == frame.select("segment_id", "ds").distinct().count() == 3 * 365
     pred = fc.predict(models, frame, ["segment_id", "fit_key"], REGS)
     assert pred.filter("yhat IS NOT NULL").count() == 6 * 3 * 365
+
+
+def test_a_left_out_regressor_gets_no_coefficient(spark, planted_panel):
+    panel, split_at = planted_panel
+    left_out = {"none": (), "snow": ("snow",)}
+    models, _ = ev.backtest(panel.filter("segment_id = 'additive_additive'"), [("linear", "additive", "additive")], str(split_at), 91,
+                            variants=("regressors",), left_out=left_out)
+    snow = {r.fit_key: r.beta[-4] for r in models.collect()}
+    assert snow["snow"] == 0 and snow["none"] < 0
