@@ -33,15 +33,20 @@ def model_schema(keys) -> str:
     return ", ".join(names + [f"{name} {dtype}" for name, dtype in MODEL_FIELDS])
 
 
-def _dealt(df: DataFrame, keys) -> DataFrame:
-    """``df`` hash-partitioned by series into a fixed number of tasks.
+#: Daily rows that one task sorts at most, on average, to fit or forecast its series.
+ROWS_PER_TASK = 500_000
 
-    Fits and forecasts are CPU-heavy but their input is small: a fixed count keeps adaptive
-    execution from coalescing all series into a few tasks.
+
+def _tasks(days: DataFrame) -> int:
+    """In how many tasks to fit or forecast the series of ``days``.
+
+    Fits and forecasts are CPU-heavy but their input is small: a stated number keeps adaptive
+    execution from coalescing all series into a few tasks.  It grows with the rows, so a
+    task's memory doesn't.
     """
-    spark = df.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(parts, *keys)
+    spark = days.sparkSession
+    least = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(least, -(-days.count() // ROWS_PER_TASK))
 
 
 def fit_models(train: DataFrame, keys, regressors_by_variant: dict, **options) -> DataFrame:
@@ -50,13 +55,13 @@ def fit_models(train: DataFrame, keys, regressors_by_variant: dict, **options) -
     ``train`` holds the keys, ``variant``, the three settings, ``ds``, ``y`` and the
     regressor columns; rows must already be the ones to fit on (no NULL ``y`` or
     regressor).  Only the needed columns reach Python, hash-partitioned by series into
-    ``spark.sql.shuffle.partitions`` tasks.  A group with fewer than two
+    ``spark.sql.shuffle.partitions`` tasks or more.  A group with fewer than two
     rows yields a row with ``n_train`` and NULL coefficients.
     """
     keys = list(keys)
     regs = sorted({r for names in regressors_by_variant.values() for r in names})
     cols = keys + ["variant"] + SETTING_FIELDS + ["ds", "y"] + regs
-    data = _dealt(train.select(*cols), [*keys, "variant"])
+    data = train.select(*cols).repartition(_tasks(train), *keys, "variant")
     fn = seasonal_fit.fit_group(keys, {k: list(v) for k, v in regressors_by_variant.items()}, options)
     return data.groupBy(*keys, "variant").applyInArrow(fn, model_schema(keys))
 
@@ -67,7 +72,7 @@ def fit_all(train: DataFrame, fits, regressors=(), **options) -> DataFrame:
     A series' training rows reach Python once, whatever the number of fits.
     """
     regressors = list(regressors)
-    data = _dealt(train.select("segment_id", "ds", "y", *regressors), ["segment_id"])
+    data = train.select("segment_id", "ds", "y", *regressors).repartition(_tasks(train), "segment_id")
     fn = seasonal_fit.fit_all(list(fits), regressors, options)
     return data.groupBy("segment_id").applyInArrow(fn, model_schema(["segment_id", "fit_key"]))
 
@@ -95,8 +100,9 @@ def _evaluate(models: DataFrame, frame: DataFrame, keys, regressors, output: str
     schema = ", ".join(f"`{c}` {t}" for c, t in base + [(k, "string") for k in told] + extra)
     fn = seasonal_fit.evaluate_group(regressors, frame_cols, output, width, told)
     model_cols = [c for c in models.columns if c not in ("growth",)]
-    series = _dealt(models.select(*model_cols), keys).groupBy(*keys)
-    return _dealt(frame, keys).groupBy(*keys).cogroup(series).applyInArrow(fn, schema)
+    tasks = _tasks(frame)
+    series = models.select(*model_cols).repartition(tasks, *keys).groupBy(*keys)
+    return frame.repartition(tasks, *keys).groupBy(*keys).cogroup(series).applyInArrow(fn, schema)
 
 
 def predict(models: DataFrame, frame: DataFrame, keys, regressors=()) -> DataFrame:

@@ -162,3 +162,10 @@ def test_a_left_out_regressor_gets_no_coefficient(spark, planted_panel):
                             variants=("regressors",), left_out=left_out)
     snow = {r.fit_key: r.beta[-4] for r in models.collect()}
     assert snow["snow"] == 0 and snow["none"] < 0
+
+
+def test_more_rows_are_fitted_in_more_tasks(spark, planted_panel, monkeypatch):
+    monkeypatch.setattr(fc, "ROWS_PER_TASK", 50)
+    panel, split_at = planted_panel
+    models, frame = ev.backtest(panel, [("linear", "additive", "additive")], str(split_at), 91, variants=("baseline",))
+    assert fc.predict(models, frame, ["segment_id", "fit_key"], REGS).rdd.getNumPartitions() == -(-frame.count() // 50)
