@@ -34,12 +34,18 @@ HEAD = struct.Struct("<IIBI")
 TRAILER = struct.Struct("<QQQ8s")
 
 
+def _lane(width: int) -> int:
+    """Bytes of the smallest integer that holds ``width`` bits; narrow ones have fewer bits to go through."""
+    return 1 if width <= 8 else 2 if width <= 16 else 4
+
+
 def pack_block(ids: np.ndarray) -> bytes:
     low = int(ids.min())
     values = (ids - low).astype(np.uint32)
     width = int(np.partition(values, k := int(PACKED_SHARE * (len(values) - 1)))[k]).bit_length()
     over = np.flatnonzero(values >> width) if width < 32 else np.empty(0, np.int64)
-    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    lane = _lane(width)
+    bits = np.unpackbits(values.astype(f"<u{lane}").view(np.uint8), bitorder="little").reshape(-1, 8 * lane)[:, :width]
     packed = np.packbits(bits, bitorder="little").tobytes()
     patches = over.astype("<u4").tobytes() + (values[over] >> width).astype("<u4").tobytes()
     return HEAD.pack(low, len(values), width, len(over)) + packed + patches
@@ -48,10 +54,11 @@ def pack_block(ids: np.ndarray) -> bytes:
 def unpack_block(data) -> np.ndarray:
     low, count, width, n_over = HEAD.unpack_from(data)
     n_packed = (count * width + 7) // 8
-    bits = np.zeros((count, 32), np.uint8)
+    lane = _lane(width)
+    bits = np.zeros((count, 8 * lane), np.uint8)
     packed = np.frombuffer(data, np.uint8, n_packed, HEAD.size)
     bits[:, :width] = np.unpackbits(packed, count=count * width, bitorder="little").reshape(count, width)
-    values = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    values = np.packbits(bits, bitorder="little").view(f"<u{lane}").astype("<u4")
     patches = np.frombuffer(data, "<u4", 2 * n_over, HEAD.size + n_packed)
     values[patches[:n_over]] |= patches[n_over:] << width
     return values + np.uint32(low)
