@@ -55,13 +55,22 @@ def fits_of(configs, variant: str):
 
 
 def forecast_rows(features: DataFrame, split_date: str, horizon_days: int, regressors) -> DataFrame:
-    """The days to forecast of every series with a training value: those days and the horizon."""
+    """The days to forecast of every series: those with a training value and the horizon.
+
+    A series without any training value has no model, so ``backtest``'s models forecast none of its days.
+    """
     split = F.lit(split_date).cast("date")
-    trained = features.filter((F.col("ds") < split) & F.col("y").isNotNull())
     horizon = (F.col("ds") >= split) & (F.col("ds") < F.date_add(split, horizon_days))
     rows = features.filter((F.col("split") == "train") & F.col("y").isNotNull() & (F.col("ds") < split) | horizon)
-    series = trained.select("segment_id").distinct()
-    return rows.join(series, "segment_id", "left_semi").select("segment_id", "ds", "split", "y", *regressors)
+    return rows.filter(F.col("segment_id").isNotNull()).select("segment_id", "ds", "split", "y", *regressors)
+
+
+def trained_series(features: DataFrame, split_date: str, horizon_days: int, regressors) -> DataFrame:
+    """``forecast_rows`` of the series that have a training value, for models fitted elsewhere."""
+    rows = forecast_rows(features, split_date, horizon_days, regressors)
+    series = features.filter((F.col("ds") < F.lit(split_date).cast("date")) & F.col("y").isNotNull()).select("segment_id").distinct()
+    # Dealt by number of rows: keys alone pack so small that Spark would join all rows in a few tasks.
+    return rows.repartition(fc.tasks_for(rows), "segment_id").join(series, "segment_id", "left_semi")
 
 
 def backtest(features: DataFrame, configs, split_date: str = "2020-01-01", horizon_days: int = 91,

@@ -37,7 +37,7 @@ def model_schema(keys) -> str:
 ROWS_PER_TASK = 500_000
 
 
-def _tasks(days: DataFrame) -> int:
+def tasks_for(days: DataFrame) -> int:
     """In how many tasks to fit or forecast the series of ``days``.
 
     Fits and forecasts are CPU-heavy but their input is small: a stated number keeps adaptive
@@ -61,7 +61,7 @@ def fit_models(train: DataFrame, keys, regressors_by_variant: dict, **options) -
     keys = list(keys)
     regs = sorted({r for names in regressors_by_variant.values() for r in names})
     cols = keys + ["variant"] + SETTING_FIELDS + ["ds", "y"] + regs
-    data = train.select(*cols).repartition(_tasks(train), *keys, "variant")
+    data = train.select(*cols).repartition(tasks_for(train), *keys, "variant")
     fn = seasonal_fit.fit_group(keys, {k: list(v) for k, v in regressors_by_variant.items()}, options)
     return data.groupBy(*keys, "variant").applyInArrow(fn, model_schema(keys))
 
@@ -72,7 +72,7 @@ def fit_all(train: DataFrame, fits, regressors=(), **options) -> DataFrame:
     A series' training rows reach Python once, whatever the number of fits.
     """
     regressors = list(regressors)
-    data = train.select("segment_id", "ds", "y", *regressors).repartition(_tasks(train), "segment_id")
+    data = train.select("segment_id", "ds", "y", *regressors).repartition(tasks_for(train), "segment_id")
     fn = seasonal_fit.fit_all(list(fits), regressors, options)
     return data.groupBy("segment_id").applyInArrow(fn, model_schema(["segment_id", "fit_key"]))
 
@@ -100,7 +100,7 @@ def _evaluate(models: DataFrame, frame: DataFrame, keys, regressors, output: str
     schema = ", ".join(f"`{c}` {t}" for c, t in base + [(k, "string") for k in told] + extra)
     fn = seasonal_fit.evaluate_group(regressors, frame_cols, output, width, told)
     model_cols = [c for c in models.columns if c not in ("growth",)]
-    tasks = _tasks(frame)
+    tasks = tasks_for(frame)
     series = models.select(*model_cols).repartition(tasks, *keys).groupBy(*keys)
     return frame.repartition(tasks, *keys).groupBy(*keys).cogroup(series).applyInArrow(fn, schema)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,19 +12,36 @@ def series_cv(panel: DataFrame, key: str = "segment_id") -> DataFrame:
     train = panel.filter(F.col("split") == "train")
     return train.groupBy(key).agg(
         F.count("y").alias("n_train"),
-        F.try_divide(F.stddev_pop("y"), F.when(F.avg("y") != 0, F.avg("y"))).alias("cv"),
+        _variation(F.stddev_pop("y"), F.avg("y")).alias("cv"),
     )
 
 
+def _variation(deviation, mean):
+    return F.try_divide(deviation, F.when(mean != 0, mean))
+
+
+def _passes(cv, min_cv: float):
+    return ~F.coalesce(cv < min_cv, F.lit(False))
+
+
 def flat_series_screen(cv: DataFrame, min_cv: float = 0.01, key: str = "segment_id") -> DataFrame:
     """``kept`` is false only for a cv below ``min_cv``; an undefined cv is kept."""
-    return cv.select(key, "cv", (~F.coalesce(F.col("cv") < min_cv, F.lit(False))).alias("kept"))
+    return cv.select(key, "cv", _passes(F.col("cv"), min_cv).alias("kept"))
 
 
 def kept_series(panel: DataFrame, min_cv: float = 0.01, key: str = "segment_id") -> DataFrame:
-    """Panel rows of the series that pass the flatness screen (a semi join on keys)."""
-    keep = flat_series_screen(series_cv(panel, key), min_cv, key).filter("kept").select(key)
-    return panel.join(keep, key, "left_semi")
+    """Panel rows of the series that pass the flatness screen, as ``flat_series_screen`` tells them.
+
+    A series is screened where its rows are, so a panel that is already dealt by series isn't
+    moved or sorted again.  Screen before storing a panel: readers then need no join.
+    """
+    series, train = Window.partitionBy(key), F.col("split") == "train"
+    y = F.when(train, F.col("y"))
+    screened = panel.select(
+        "*", F.count_if(train).over(series).alias("_n"),
+        _variation(F.stddev_pop(y).over(series), F.avg(y).over(series)).alias("_cv"),
+    )
+    return screened.filter(F.col(key).isNotNull() & (F.col("_n") > 0) & _passes(F.col("_cv"), min_cv)).drop("_n", "_cv")
 
 
 def forecast_frame(panel: DataFrame, split_date: str = "2020-01-01", horizon_days: int = 91,

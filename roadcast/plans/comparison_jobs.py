@@ -129,7 +129,7 @@ def regressor_value(spark: SparkSession, tables_dir: str, growth: str = "linear"
 def weekly_refit_forecasts(spark: SparkSession, tables_dir: str, growth: str = "linear",
                            seasonality_mode: str = "multiplicative") -> DataFrame:
     """Forecast each holdout week from a baseline model refitted on all days before it, as a live service would."""
-    panel = pnl.kept_series(materialize(speed_jobs.daily_speed_panel(spark, tables_dir), "speed-panel"), mj.MIN_CV)
+    panel = materialize(pnl.kept_series(speed_jobs.daily_speed_panel(spark, tables_dir), mj.MIN_CV), "speed-panel")
     start = F.lit(mj.SPLIT_DATE).cast("date")
     last = mj.HORIZON_DAYS // 7 - 1
     week = F.floor(F.datediff("ds", start) / 7).cast("int")

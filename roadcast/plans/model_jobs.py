@@ -33,10 +33,8 @@ KEYS = ["segment_id", "fit_key"]
 def features(spark: SparkSession, tables_dir: str, screened: bool = True, only: DataFrame | None = None) -> DataFrame:
     """The feature panel, optionally restricted to series that pass the flatness screen and
     to the segment ids of ``only``, materialised in the checkpoint folder."""
-    feats = materialize(feature_jobs.feature_panel_table(spark, tables_dir, only=only), "features")
-    if screened:
-        feats = pnl.kept_series(feats, MIN_CV)
-    return feats
+    feats = feature_jobs.feature_panel_table(spark, tables_dir, only=only)
+    return materialize(pnl.kept_series(feats, MIN_CV) if screened else feats, "features")
 
 
 def _backtest(spark, tables_dir, configs, variants=fc.VARIANTS):
@@ -61,7 +59,7 @@ def _model_rows(series: DataFrame, models: DataFrame, config, variants) -> DataF
 def baseline_fit(spark: SparkSession, tables_dir: str, growth: str = "linear", seasonality_mode: str = "multiplicative",
                  regressor_mode: str = "multiplicative") -> DataFrame:
     """One baseline model row (trend, weekly and yearly seasonality) per kept series; reads speed exports only."""
-    panel = pnl.kept_series(materialize(speed_jobs.daily_speed_panel(spark, tables_dir), "speed-panel"), MIN_CV)
+    panel = materialize(pnl.kept_series(speed_jobs.daily_speed_panel(spark, tables_dir), MIN_CV), "speed-panel")
     config = (growth, seasonality_mode, regressor_mode)
     models, _ = ev.backtest(panel, [config], SPLIT_DATE, HORIZON_DAYS, [], ("baseline",))
     return _model_rows(panel, models, config, ("baseline",))
@@ -98,7 +96,7 @@ def predict_from_models(spark: SparkSession, tables_dir: str, path: str | None =
     path = path or fresh_dir(spark, "models")
     if not _committed(spark, path):
         stored_models(spark, tables_dir, path=path)
-    frame = ev.forecast_rows(features(spark, tables_dir), SPLIT_DATE, HORIZON_DAYS, REGRESSORS)
+    frame = ev.trained_series(features(spark, tables_dir), SPLIT_DATE, HORIZON_DAYS, REGRESSORS)
     frame = frame.withColumn("variant", F.explode(F.array(*map(F.lit, fc.VARIANTS))))
     return fc.predict(spark.read.parquet(path), frame, ["segment_id"], REGRESSORS).select("segment_id", "variant", "ds", "yhat")
 

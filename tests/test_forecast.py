@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadcast.operators import evaluation as ev
 from roadcast.operators import forecast as fc
+from roadcast.operators import panel as pnl
 from roadcast.operators.seasonal_fit import fourier
 
 REGS = ["rain", "snow", "freezing", "visibility", "crashes"]
@@ -169,3 +170,21 @@ def test_more_rows_are_fitted_in_more_tasks(spark, planted_panel, monkeypatch):
     panel, split_at = planted_panel
     models, frame = ev.backtest(panel, [("linear", "additive", "additive")], str(split_at), 91, variants=("baseline",))
     assert fc.predict(models, frame, ["segment_id", "fit_key"], REGS).rdd.getNumPartitions() == -(-frame.count() // 50)
+
+
+def test_series_are_screened_where_their_rows_are(spark, planted_panel):
+    panel, split_at = planted_panel
+    late = panel.filter("segment_id = 'constant'").selectExpr("'late' AS segment_id", "ds", "'test' AS split", *panel.columns[3:])
+    dealt = panel.unionByName(late).repartition(7, "segment_id")
+    kept = pnl.kept_series(dealt)
+    assert {r[0] for r in kept.select("segment_id").distinct().collect()} == {
+        r[0] for r in panel.select("segment_id").distinct().collect()} - {"constant", "single"}
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_rows_to_forecast_need_no_join(spark, planted_panel):
+    panel, split_at = planted_panel
+    models, frame = ev.backtest(panel, [("linear", "additive", "additive")], str(split_at), 91)
+    assert "Join" not in frame._jdf.queryExecution().executedPlan().toString()
+    assert fc.predict(models, frame, ["segment_id", "fit_key"], REGS).filter("segment_id = 'empty'").count() == 0
