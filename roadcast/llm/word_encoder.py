@@ -25,6 +25,9 @@ MEMO_BYTES, ENTRY_BYTES = 32_000_000, 190
 #: How the public byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The same pieces without backtracking.
+FAST_SPLIT_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
 #: White space by Unicode; Python's own split also takes four control characters for it.
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 ODD_CONTROLS = re.compile(r"[\x1c-\x1f]")
@@ -102,20 +105,20 @@ def _read_settings(path: str) -> tuple[dict, dict[str, int]]:
     return settings, {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def _byte_level_words(path: str):
-    """Encode words by a byte-level tokenizer file through ``tiktoken``, which gives the same ids sooner."""
+def _byte_level_texts(path: str):
+    """Encode texts by a byte-level tokenizer file."""
     import tiktoken
 
     settings, byte_of = _read_settings(path)
     special = {t["content"]: t["id"] for t in settings["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in settings["model"]["vocab"].items() if token not in special}
-    encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    encoding = tiktoken.Encoding(path, pat_str=FAST_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     marks = re.compile("|".join(map(re.escape, special)) or r"(?!)")
 
-    def encode_words(words):
-        return [pack_ids(encoding.encode(w, allowed_special="all") if marks.search(w) else encoding.encode_ordinary(w)) for w in words]
+    def encode(texts):
+        return [pack_ids(encoding.encode(t, allowed_special="all") if marks.search(t) else encoding.encode_ordinary(t)) for t in texts]
 
-    return encode_words
+    return encode
 
 
 def _word_end_words(path: str):
@@ -151,14 +154,14 @@ def _word_end_words(path: str):
 
 
 @lru_cache(maxsize=4)
-def library_encoder(path: str, byte_level: bool) -> WordEncoder:
+def library_encoder(path: str, byte_level: bool):
     """An encoder with the ids of the ``tokenizers`` library, kept for the worker's later tasks.
 
     Special strings inside a text get their special id, as the library does by default;
     no tokens are added around a text.
     """
     if byte_level:
-        return WordEncoder(_byte_level_words(path), blank_led_words)
+        return _byte_level_texts(path)
     return WordEncoder(_word_end_words(path), white_space_words)
 
 
