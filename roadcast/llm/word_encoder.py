@@ -1,9 +1,10 @@
-"""Token ids of whole texts, encoding each distinct word once.
+"""Token ids of whole texts.
 
-Both tokenizers here decide every token within a stretch of text that a blank can end, so
-the ids of a text are those of its stretches in a row.  Words repeat, so a worker keeps
-the ids of those it has seen (up to ``MEMO_BYTES``, then only those of the latest texts) and the library encodes the
-others in batches.
+``tiktoken`` merges bytes by the ranks of a tokenizer file and gives the ids of the
+``tokenizers`` library sooner.  Where it can't, a text is taken word by word: both tokenizers here
+decide every token within a stretch of text that a blank can end, so the ids of a text are
+those of its stretches in a row.  Words repeat, so a worker keeps the ids of those it has seen
+(up to ``MEMO_BYTES``, then only those of the latest texts) and the library encodes the others.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from array import array
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 #: Memory for remembered words, and what each takes besides its own bytes and ids.
 MEMO_BYTES, ENTRY_BYTES = 32_000_000, 190
@@ -28,12 +29,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: The same pieces without backtracking.
 FAST_SPLIT_PATTERN = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: How vocabularies with word ends normalise a text and split it before merging.
+WORD_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
+#: Characters that plain texts don't hold, and the beginning of a special string.  Plain are Latin, Greek
+#: and Cyrillic ones and general punctuation.
+NOT_PLAIN = re.compile(r"[^\t-\r -~\xa1-\u052f\u2010-\u2027\u2030-\u205e]|<\|")
+#: The pieces of ``WORD_PATTERN`` in a plain text; Python counts some numbers among the letters.
+PLAIN_PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\s]|_)+")
+
 #: White space by Unicode; Python's own split also takes four control characters for it.
 WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 ODD_CONTROLS = re.compile(r"[\x1c-\x1f]")
 LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
-#: Latin, Greek and Cyrillic words without the beginning of a special string.
-PLAIN_WORD = re.compile(r"(?:[!-;=-~\xa1-\u052f]|<(?!\|))+")
 BLANK_BEFORE_WORD = re.compile(r"(?= \S)")
 
 
@@ -121,12 +129,12 @@ def _byte_level_texts(path: str):
     return encode
 
 
-def _word_end_words(path: str):
-    """Encode words by a file whose tokens mark word ends, many at once.
+def _word_end_texts(path: str):
+    """Encode texts by a file whose tokens mark word ends.
 
-    The end mark becomes a zero byte, which such words never hold, so ``tiktoken`` merges
-    them by the same ranks; the id of a lone blank parts the words.  Words with other
-    characters than those of ``PLAIN_WORD`` go to the ``tokenizers`` library.
+    The end mark becomes a zero byte, which plain texts never hold.  The words of other texts
+    that aren't plain go to the ``tokenizers`` library, and so do all words if the file
+    prepares texts in another way.
     """
     import tiktoken
 
@@ -137,32 +145,41 @@ def _word_end_words(path: str):
     for token, i in settings["model"]["vocab"].items():
         body = token.removesuffix(mark)
         ranks[bytes(byte_of[c] for c in body) + b"\0" * (body != token)] = i
-    encoding = tiktoken.Encoding(path, pat_str=r"[^ \x00]+\x00| ", mergeable_ranks=ranks, special_tokens={})
-    end_pieces = partial(regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).sub, "\\g<0>\0")
+    encoding = tiktoken.Encoding(path, pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+    normalizers = [n["type"] for n in settings["normalizer"]["normalizers"]]
+    known = normalizers == WORD_NORMALIZERS and settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] == WORD_PATTERN
+
+    def is_plain(text):
+        return known and not NOT_PLAIN.search(text)
+
+    def encode_plain(text):
+        # Python writes a capital sigma at the end of a word in another way than elsewhere.
+        pieces = PLAIN_PIECES.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        return pack_ids(encoding.encode_ordinary("\0".join([*pieces, ""])))
 
     def encode_words(words):
-        plain = [w for w in words if PLAIN_WORD.fullmatch(w)]
-        ids = np.array(encoding.encode_ordinary(end_pieces(tokenizer.normalizer.normalize_str(" ".join(plain)))), "<u4")
-        cuts = 4 * np.flatnonzero(ids == ranks[b" "])
-        data = ids.tobytes()
-        of = {w: data[a:b] for w, a, b in zip(plain, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)], strict=bool(plain))}
-        others = [w for w in words if w not in of]
-        of |= zip(others, (pack_ids(e.ids) for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True)
-        return [of[w] for w in words]
+        others = [w for w in words if not is_plain(w)]
+        of = dict(zip(others, (pack_ids(e.ids) for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)), strict=True))
+        return [of[w] if w in of else encode_plain(w) for w in words]
+
+    by_word = WordEncoder(encode_words, white_space_words)
 
-    return encode_words
+    def encode(texts):
+        plain = [is_plain(t) for t in texts]
+        others = iter(by_word([t for t, p in zip(texts, plain, strict=True) if not p]))
+        return [encode_plain(t) if p else next(others) for t, p in zip(texts, plain, strict=True)]
+
+    return encode
 
 
 @lru_cache(maxsize=4)
 def library_encoder(path: str, byte_level: bool):
-    """An encoder with the ids of the ``tokenizers`` library, kept for the worker's later tasks.
+    """A function from texts to their packed ids in the ``tokenizers`` library, kept for the worker's later tasks.
 
     Special strings inside a text get their special id, as the library does by default;
     no tokens are added around a text.
     """
-    if byte_level:
-        return _byte_level_texts(path)
-    return WordEncoder(_word_end_words(path), white_space_words)
+    return _byte_level_texts(path) if byte_level else _word_end_texts(path)
 
 
 def text_groups(batch, chars: int = 1_000_000):

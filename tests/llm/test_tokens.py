@@ -123,7 +123,17 @@ def test_packing(odd_docs, no_docs):
 
 
 def test_every_plain_character_encodes_as_the_library_does():
-    characters = map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x530)])
+    characters = map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x530), *range(0x2010, 0x205F)])
     texts = [text for c in characters for text in (c, f"a{c}B", f"Σ{c}'LL1")]
     texts += ["<|endoftext|>", "a<|endoftext|>b", "<|ENDOFTEXT|>", "a<", "<<|", "a\0b", "语言"]
     assert library_encoder(WORD, False)(texts) == [packed(ids) for ids in library_ids(WORD, texts)]
+
+
+def test_plain_texts_are_encoded_whole(monkeypatch):
+    by_word, encode = [], word_encoder.WordEncoder.__call__
+    monkeypatch.setattr(word_encoder.WordEncoder, "__call__", lambda self, texts: by_word.extend(texts) or encode(self, texts))
+    texts = ["Plain words, “quoted” – and\nÉtÉ ΣΑΣ 12", "语言 and words", "", "a <|endoftext|> b"]
+    for path, byte_level, odd in ((WORD, False, [texts[1], texts[3]]), (BYTE, True, [])):
+        by_word.clear()
+        assert library_encoder(path, byte_level)(texts) == [packed(ids) for ids in library_ids(path, texts)]
+        assert by_word == odd
