@@ -182,19 +182,35 @@ def daily_line_sums(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = ca
     """Per line and local day: the sum and number of present values, from the arrays.
 
     Each local day is a contiguous slot range, so a line yields one row per day instead
-    of one per hour: 24 times fewer rows to shuffle than exploding hours first.
+    of one per hour: 24 times fewer rows to shuffle than exploding hours first.  Lines are dealt
+    to tasks before their days become rows.
     """
-    def day_values(s):
-        return F.struct(s["ds"].alias("ds"), F.array_compact(F.slice("speeds", s["start"], s["len"])).alias("_v"))
-
-    # One row per line and day holding that day's present values, each slice compacted
-    # once; the sum and count are then plain projections of the row.
-    days = parsed.select("segment_id", "period", F.inline(F.transform(_day_spans_column(periods, tz, clock), day_values)))
-    return days.select(
-        "segment_id", "period", "ds",
-        F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + x).alias("total"),
-        F.size("_v").cast("long").alias("n"),
-    )
+    def day_sums(speeds):
+        def values(s):
+            return F.struct(s["ds"].alias("ds"), F.array_compact(F.slice(speeds, s["start"], s["len"])).alias("_v"))
+
+        def sums(day):
+            total = F.aggregate(day["_v"], F.lit(0.0), lambda acc, x: acc + x)
+            return F.struct(day["ds"].alias("ds"), total.alias("total"), F.size(day["_v"]).cast("long").alias("n"))
+
+        # Each day's slice is compacted once, for its sum and its count.
+        return F.transform(F.transform(_day_spans_column(periods, tz, clock), values), sums)
+
+    # Speeds are handed over as a value: the days would otherwise each parse the line's text again.
+    days = F.transform(F.array("speeds"), day_sums)[0]
+    lines = parsed.select("segment_id", "period", days.alias("_days"))
+    return _deal_lines(lines).select("segment_id", "period", F.inline("_days"))
+
+
+def _deal_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` dealt evenly to as many tasks as a shuffle has.
+
+    A file can hold tens of thousands of lines in one block, which one task reads.  If that task also
+    summed their days, it would hold hundreds of rows for each of them.  A segment's lines stay
+    apart if different tasks read them, so one exported very often doesn't end up in one task.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(tasks, F.spark_partition_id(), "segment_id")
 
 
 def daily_mean_speed(parsed: DataFrame, periods=cal.DEFAULT_PERIODS, tz: str = cal.DEFAULT_TZ,

@@ -67,6 +67,15 @@ def test_packed_daily_means_equal_exploded_hours(spark, small_dir):
     assert bad.count() == 0
 
 
+def test_lines_read_by_one_task_are_summed_by_several(spark):
+    day = (cal.ExportPeriod("A", "2019-01-01 00:00:00", "2019-01-02 00:00:00", 24),)
+    rows = [("A", f"{i},7\t1.0,2.0" + "," * 22) for i in range(40)]
+    parsed = spd.parse_speed_lines(lines(spark, rows).coalesce(1), day)
+    sums = spd.daily_line_sums(parsed, day).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.segment_id, r.total, r.n) for r in sums) == sorted((f"{i}-7", 3.0, 2) for i in range(40))
+    assert max(Counter(r.task for r in sums).values()) < 20
+
+
 def test_hourly_row_counts_per_clock(spark):
     df = lines(spark, [("2019", "1,2\t" + ",".join(["1.0"] * 8760)), ("2020Q1", "1,2\t" + ",".join(["2.0"] * 2184))])
     parsed = spd.parse_speed_lines(df)
